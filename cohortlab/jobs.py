@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import config as C
+from cohortlab.operators.codes import match_exact, match_prefix, select_codelists
 from cohortlab.plans import biomarkers as B
+from cohortlab.plans import causes as CA
 from cohortlab.plans import cohorts as K
 from cohortlab.plans import demographics as D
+from cohortlab.plans import frailty as FR
+from cohortlab.plans import history as H
 from cohortlab.plans import kidney as S
+from cohortlab.plans import quality as Q
+from cohortlab.plans import risk as R
+from cohortlab.plans import smoking as SM
+from cohortlab.plans import snapshots as SN
 from cohortlab.sources.extract import Extract
 
 
@@ -41,7 +49,8 @@ def egfr_series(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_biomarkers(spark: SparkSession, root: str) -> DataFrame:
     """Nearest baseline reading per biomarker and index date (17-date grid)."""
-    return B.baseline_biomarkers(_ex(spark, root), C.GRID_17)
+    return B.baseline_biomarkers(_ex(spark, root), C.GRID_17).select(
+        "patid", "index_date", "biomarker", "value", "date", "datediff")
 
 
 def baseline_height(spark: SparkSession, root: str) -> DataFrame:
@@ -133,3 +142,201 @@ def active_at(spark: SparkSession, root: str) -> DataFrame:
 def ckd_stage_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Active CKD patients per index date and stage."""
     return K.ckd_stage_distribution(_ex(spark, root), C.GRID_11)
+
+
+def hf_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Heart-failure cohort, one row per patient (stored)."""
+    return K.hf_cohort(_ex(spark, root))
+
+
+def diabetes_ckd_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 diabetes patients with CKD (stored)."""
+    return K.diabetes_ckd_cohort(_ex(spark, root))
+
+
+# Code matching ------------------------------------------------------------
+
+def codelist_select(spark: SparkSession, root: str) -> DataFrame:
+    """The frailty-deficit codelists (features matching ^efi_.*) of the current release."""
+    return select_codelists(_ex(spark, root).table("codes"), version=C.CODELIST_VERSION, pattern="efi_.*")
+
+
+def match_codes_exact(spark: SparkSession, root: str) -> DataFrame:
+    """GP observations tagged with every medical-code list they belong to."""
+    ex = _ex(spark, root)
+    lists = select_codelists(ex.codes(), systems=["medcode"]).select("code", "feature", "category").distinct()
+    obs = ex.table("observation").select("patid", "obsdate", "medcodeid", "testvalue", "numunitid")
+    return match_exact(obs, "medcodeid", lists, ["feature", "category"], ex.codes_bounded())
+
+
+def match_codes_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital diagnoses matched to ICD-10 codelist prefixes, one row per matching prefix."""
+    ex = _ex(spark, root)
+    lists = select_codelists(ex.codes(), systems=["icd10"]).select("code", "feature").distinct()
+    hd = ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order")
+    out = match_prefix(hd, "ICD", lists.withColumn("prefix", F.col("code")), ["feature", "prefix"],
+                       ex.codes_bounded())
+    return out.select("patid", "epistart", "ICD", "d_order", "feature", "prefix")
+
+
+def valid_events_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Coded events inside valid follow-up under the GP, history and staging rules."""
+    ex = _ex(spark, root)
+    return H.valid_events_by_rule(ex.table("observation"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
+                                  ex.table("valid_dates"))
+
+
+# Histories ----------------------------------------------------------------
+
+def comorbidity_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid dated events of the 53 comorbidities (stored)."""
+    return H.comorbidity_events(_ex(spark, root))
+
+
+def comorbidity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Comorbidity history per patient, index date (17-date grid) and condition."""
+    return H.comorbidity_history(_ex(spark, root), C.GRID_17).select(
+        "patid", "index_date", "condition", "pre_index_date_earliest", "pre_index_date_latest",
+        "pre_index_date_flag", "post_index_date_first")
+
+
+def medication_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid prescription dates of the 13 drug groups."""
+    return H.medication_events(_ex(spark, root), C.NONDM_DRUG_GROUPS)
+
+
+def medication_history(spark: SparkSession, root: str) -> DataFrame:
+    """Prescription history per patient, index date (11-date grid) and drug group."""
+    return H.medication_history(_ex(spark, root), C.GRID_11, C.NONDM_DRUG_GROUPS).select(
+        "patid", "index_date", "drug_group", "pre_index_date_earliest", "pre_index_date_latest",
+        "post_index_date_first")
+
+
+def bp_treatment(spark: SparkSession, root: str) -> DataFrame:
+    """Current, repeated blood-pressure treatment per patient and index date."""
+    return R.bp_treatment_from_history(H.medication_history(_ex(spark, root), C.GRID_11, C.NONDM_DRUG_GROUPS))
+
+
+def ckd_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Primary kidney disease causes per patient."""
+    return CA.ckd_causes(_ex(spark, root))
+
+
+# Smoking ------------------------------------------------------------------
+
+def smoking_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, distinct smoking records in both smoking codelists."""
+    return SM.smoking_events(_ex(spark, root))
+
+
+def smoking_status(spark: SparkSession, root: str) -> DataFrame:
+    """Smoking status per patient and index date (17-date grid)."""
+    return SM.smoking_status(_ex(spark, root), C.GRID_17)
+
+
+def smoking_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Five-level smoking intensity per patient and index date (17-date grid)."""
+    return SM.smoking_intensity(_ex(spark, root), C.GRID_17)
+
+
+# Frailty ------------------------------------------------------------------
+
+def frailty_deficits(spark: SparkSession, root: str) -> DataFrame:
+    """Frailty deficits recorded by each index date (17-date grid)."""
+    ex = _ex(spark, root)
+    return FR.deficits_at_dates(FR.first_deficits(ex), D.demographics(ex), C.GRID_17)
+
+
+def _frailty_index(ex: Extract) -> DataFrame:
+    return ex.stage("frailty_index", lambda: FR.frailty_at_dates(FR.first_deficits(ex), D.demographics(ex),
+                                                                 C.GRID_17),
+                    D.DEMOGRAPHIC_INPUTS)
+
+
+def frailty_index(spark: SparkSession, root: str) -> DataFrame:
+    """Standalone frailty index per patient and index date (stored)."""
+    return _frailty_index(_ex(spark, root))
+
+
+def frailty_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per index date and frailty category."""
+    return FR.frailty_distribution(_frailty_index(_ex(spark, root)))
+
+
+def diabetes_frailty_index(spark: SparkSession, root: str) -> DataFrame:
+    """Frailty of the diabetes cohort on 2013-01-01 with polypharmacy and diabetes forced."""
+    ex = _ex(spark, root)
+    return FR.frailty_at_dates(FR.first_deficits(ex), ex.table("diabetes_cohort"), C.DM_FRAILTY_INDEX_DATE,
+                               forced=C.DM_CKD_STUDY.forced_deficits)
+
+
+# Risk ---------------------------------------------------------------------
+
+def risk_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Cardiovascular risk inputs per active CKD patient and index date."""
+    return R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11))
+
+
+def risk_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a 10-year risk may be reported per active CKD patient and index date."""
+    return R.eligibility(R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11)))
+
+
+# Counts and checks --------------------------------------------------------
+
+def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
+    """CKD prevalence and baseline test coverage per index date (stored)."""
+    ex = _ex(spark, root)
+    return ex.stage("prevalence_counts", lambda: Q.prevalence(
+        spark, D.demographics(ex), K.ckd_cohort(ex), Q.baseline_coverage(ex, C.GRID_11), C.GRID_11),
+        K.CKD_COHORT_INPUTS)
+
+
+def diabetes_prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
+    """CKD prevalence among active type 2 diabetes patients per index date."""
+    ex = _ex(spark, root)
+    return Q.diabetes_prevalence(spark, ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
+
+
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Patient counts at each cohort-building step."""
+    ex = _ex(spark, root)
+    return Q.attrition(ex.table("patient"), D.patient_exclusions(ex),
+                       {"ckd_cohort": K.ckd_cohort(ex), "hf_cohort": K.hf_cohort(ex)})
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Pipeline invariant checks."""
+    ex = _ex(spark, root)
+    return Q.integrity(ex.codes(), S.stage_episodes(ex), B.egfr_series(ex), K.ckd_cohort(ex))
+
+
+def comorbidity_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    """Active CKD patients with each comorbidity recorded, per index date."""
+    ex = _ex(spark, root)
+    active = K.active_at(ex, C.GRID_11)
+    events = SN.restrict(H.comorbidity_events(ex), K.ckd_cohort(ex).select("patid"))
+    return Q.condition_prevalence(active, H.comorbidity_history(ex, C.GRID_11, events))
+
+
+# Snapshots ----------------------------------------------------------------
+
+def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
+                        townsend: DataFrame | None = None) -> DataFrame:
+    """Final CKD table, written partitioned by index date (risk columns need a model)."""
+    ex = _ex(spark, root)
+    return SN.export_snapshot(ex, "ckd_snapshot", SN.ckd_snapshot(ex, C.GRID_11, model, townsend))
+
+
+def diabetes_ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
+                                 extra_medications: DataFrame | None = None) -> DataFrame:
+    """Final type 2 diabetes CKD table, written partitioned by index date."""
+    ex = _ex(spark, root)
+    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, model, extra_medications)
+    return SN.export_snapshot(ex, "diabetes_ckd_snapshot", snap)
+
+
+def hf_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Final heart-failure table on 2024-03-01, written partitioned by index date."""
+    ex = _ex(spark, root)
+    return SN.export_snapshot(ex, "hf_snapshot", SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE))

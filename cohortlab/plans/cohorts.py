@@ -75,3 +75,45 @@ def stage_distribution(active: DataFrame, stages: DataFrame) -> DataFrame:
 
 def ckd_stage_distribution(ex, grid: Sequence[_dt.date] = C.GRID_11) -> DataFrame:
     return stage_distribution(active_at(ex, grid), stage_at_dates(gated_stage_onsets(ex), grid))
+
+
+def hf_from_events(events: DataFrame, demo: DataFrame) -> DataFrame:
+    """Demographics patients with a valid heart-failure record; first_hf_date is the earliest."""
+    first = (events.filter(F.col("condition") == "heartfailure")
+             .groupBy("patid").agg(F.min("date").alias("first_hf_date")))
+    return first.join(demo, "patid", "inner").select("patid", "first_hf_date", *DEMOGRAPHIC_COLUMNS)
+
+
+def hf_cohort(ex) -> DataFrame:
+    """Stored heart-failure cohort keyed by patid."""
+    from cohortlab.plans.history import EVENT_INPUTS, coded_condition_events
+    from cohortlab.operators.codes import select_codelists
+
+    def build():
+        lists = select_codelists(ex.codes(), names=["heartfailure"], systems=["medcode", "icd10", "opcs4"])
+        events = coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
+                                        ex.table("hes_procedure"), ex.table("valid_dates"), lists,
+                                        ex.codes_bounded())
+        return hf_from_events(events, demographics(ex))
+    return ex.stage("hf_cohort", build, sorted(set(EVENT_INPUTS + DEMOGRAPHIC_INPUTS)))
+
+
+DIABETES_COLUMNS = ["diabetes_type", "dm_diag_date_all", "dm_dur_all", "gender", "dob", "ethnicity_qrisk2",
+                    "regstartdate", "gp_end_date", "death_date"]
+TYPE_2 = "type 2"
+
+
+def diabetes_cohort_from_onsets(onsets: DataFrame, exclusions: DataFrame, diabetes: DataFrame) -> DataFrame:
+    """CKD patients, not excluded, whose diabetes type is exactly 'type 2'."""
+    first = first_onset(onsets)
+    t2 = diabetes.filter(F.col("diabetes_type") == TYPE_2).select("patid", *DIABETES_COLUMNS)
+    return (first.join(exclusions.select("patid"), "patid", "left_anti")
+            .join(t2, "patid", "inner")
+            .select("patid", "first_ckd_date", *DIABETES_COLUMNS))
+
+
+def diabetes_ckd_cohort(ex) -> DataFrame:
+    """Stored type 2 diabetes CKD cohort keyed by patid."""
+    return ex.stage("diabetes_ckd_cohort", lambda: diabetes_cohort_from_onsets(
+        gated_stage_onsets(ex), patient_exclusions(ex), ex.table("diabetes_cohort")),
+        sorted(set(STAGE_INPUTS + ["diabetes_cohort"])))
