@@ -340,3 +340,84 @@ def hf_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Final heart-failure table on 2024-03-01, written partitioned by index date."""
     ex = _ex(spark, root)
     return SN.export_snapshot(ex, "hf_snapshot", SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE))
+
+
+# Ingest, reruns and refreshes ----------------------------------------------
+
+def source_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the twelve raw tables, stage accepted rows, quarantine the rest.
+
+    Returns (table_name, outcome, row_count) per table and outcome present.
+    """
+    from cohortlab.sources.ingest import ingest_extract
+    return ingest_extract(spark, root)
+
+
+def staged_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """CKD cohort rebuilt reusing every complete stored stage made from the same inputs.
+
+    Stages left half-written by a run that stopped have no commit record and
+    are recomputed into a fresh folder; matching committed stages are read.
+    """
+    return K.ckd_cohort(_ex(spark, root, reuse=True))
+
+
+def risk_score(spark: SparkSession, root: str, model: DataFrame) -> DataFrame:
+    """Ten-year risk and linear predictor per active CKD patient and index date.
+
+    ``model`` is the sex-specific coefficient table described in
+    :func:`cohortlab.plans.risk.apply_risk_model`; scores are NULL where the
+    inputs are not eligible.
+    """
+    inputs = R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11))
+    return R.masked_risk(inputs, model)
+
+
+def townsend_scores(spark: SparkSession, root: str, imd_lsoa: DataFrame, townsend_lsoa: DataFrame) -> DataFrame:
+    """Median area Townsend score of each patient's deprivation decile."""
+    return D.townsend_by_decile(_ex(spark, root).table("patient_imd"), imd_lsoa, townsend_lsoa)
+
+
+def drug_class_events(oha: DataFrame, insulin: DataFrame) -> DataFrame:
+    """Glucose-lowering prescriptions by class, combinations in both, insulin merged."""
+    return H.drug_class_events(oha, insulin)
+
+
+def refresh_demographics(spark: SparkSession, root: str, stage: str = "demographics_current",
+                         initial: DataFrame | None = None) -> DataFrame:
+    """Merge the demographics of the extract at ``root`` into the stored table.
+
+    Patients are upserted by patid and those no longer qualifying are
+    deleted; ``initial`` seeds the stored table when it has no version yet.
+    """
+    from cohortlab.plans.refresh import merge_into_store
+    ex = _ex(spark, root)
+    merged, _ = merge_into_store(ex.store, stage, D.demographics(ex), "patid", initial=initial)
+    return merged
+
+
+def codelist_load(spark: SparkSession, folders: dict[str, str], version: str) -> DataFrame:
+    """Codes table from folders of tab-separated codelists, one folder per code system."""
+    from cohortlab.sources.loaders import load_codelists
+    return load_codelists(spark, folders, version)
+
+
+def area_lookup_load(spark: SparkSession, imd_csv: str, townsend_csv: str) -> DataFrame:
+    """Area lookups joined into one table: lsoa_2011, imd_decile, tds_2011."""
+    from cohortlab.sources.loaders import load_area_lookups
+    imd, tds = load_area_lookups(spark, imd_csv, townsend_csv)
+    return imd.join(tds, "lsoa_2011", "full")
+
+
+def incremental_clean_biomarkers(spark: SparkSession, root: str, source_dir: str,
+                                 files_per_batch: int = 1, name: str = "incremental_series") -> DataFrame:
+    """Bring the stored clean series up to date with new observation files.
+
+    ``source_dir`` holds observation files arriving over time; files already
+    processed (per the stream checkpoint) are skipped.
+    """
+    from cohortlab.streaming.incremental import IncrementalSeries
+    ex = _ex(spark, root)
+    inc = IncrementalSeries(spark, ex.store, ex.codes(), name=name)
+    inc.run(source_dir, files_per_batch=files_per_batch)
+    return inc.series(ex.table("valid_dates"))
