@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.config import CODELIST_VERSION
 from cohortlab.functions.expressions import decimal_code
 
 # A codelist release larger than this is joined without a broadcast.
@@ -97,3 +98,13 @@ def match_prefix(events: DataFrame, code_col: str, lists: DataFrame, keep: list[
     if prefix_alias:
         return out.withColumnRenamed("_prefix", prefix_alias)
     return out.drop("_prefix")
+
+
+# GP observations tagged with every medical-code list of the current release, as plain SQL.
+MATCHED_OBSERVATIONS_SQL = f"""
+SELECT o.patid, o.obsdate, o.medcodeid, o.testvalue, o.numunitid, l.feature, l.category
+FROM observation o
+JOIN (SELECT DISTINCT code, feature, category FROM codes
+      WHERE version = '{CODELIST_VERSION}' AND system = 'medcode') l
+  ON CAST(o.medcodeid AS VARCHAR) = l.code
+"""

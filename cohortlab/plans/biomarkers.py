@@ -168,3 +168,39 @@ def baseline_height(ex: Extract, grid: Sequence[_dt.date] = C.GRID_17) -> DataFr
     """Mean of the heights dated on or after each index date."""
     h = clean_biomarkers(ex).filter(F.col("biomarker") == "height")
     return grid_mean_after(h, ["patid"], "date", "testvalue", grid, "height")
+
+
+# The clean daily biomarker series, as plain SQL over observation, codes and valid_dates.
+CLEAN_BIOMARKERS_SQL = f"""
+WITH lists AS (
+  SELECT DISTINCT code, feature AS biomarker FROM codes
+  WHERE version = '{C.CODELIST_VERSION}' AND system = 'medcode'
+    AND feature IN ({", ".join(f"'{b}'" for b in C.BIOMARKERS)})
+), raw AS (
+  SELECT o.patid, o.obsdate, l.biomarker, o.numunitid AS unit, o.testvalue AS v
+  FROM observation o JOIN lists l ON CAST(o.medcodeid AS VARCHAR) = l.code
+  WHERE o.testvalue IS NOT NULL AND o.obsdate IS NOT NULL
+), harmonised AS (
+  SELECT patid, obsdate, biomarker,
+         CASE WHEN biomarker = 'haemoglobin' AND v < 30 THEN v * 10
+              WHEN biomarker = 'hba1c' AND v <= 20 THEN (v - 2.152) / 0.09148
+              WHEN biomarker = 'creatinine_urine' AND unit = 285 THEN v / 1000
+              ELSE v END AS v
+  FROM raw
+  WHERE (biomarker <> 'albumin_urine' OR unit = 183)
+    AND (biomarker <> 'creatinine_urine' OR unit IN (218, 285))
+), daily AS (
+  SELECT patid, biomarker, obsdate AS date, AVG(v) AS testvalue FROM harmonised GROUP BY 1, 2, 3
+)
+SELECT d.patid, d.biomarker, d.date, d.testvalue
+FROM daily d JOIN valid_dates vd ON d.patid = vd.patid
+WHERE vd.min_dob <= d.date AND d.date <= vd.gp_end_date
+"""
+
+# Same-day urine albumin / creatinine ratio, as plain SQL over the clean series.
+ACR_FROM_SEPARATE_SQL = f"""
+WITH clean AS ({CLEAN_BIOMARKERS_SQL})
+SELECT a.patid, a.date, a.testvalue / c.testvalue AS acr
+FROM clean a JOIN clean c ON a.patid = c.patid AND a.date = c.date
+WHERE a.biomarker = 'albumin_urine' AND c.biomarker = 'creatinine_urine' AND c.testvalue <> 0
+"""

@@ -200,3 +200,35 @@ def townsend_by_decile(patient_imd: DataFrame, imd_lsoa: DataFrame, townsend_lso
            .select("imd_decile", F.when(F.col("_n") == F.col("_all"), F.bround("_m", 3)).alias("tds_2011")))
     return (patient_imd.filter(F.col("imd_decile").isNotNull()).select("patid", "imd_decile")
             .join(med, "imd_decile", "inner").select("patid", "imd_decile", "tds_2011"))
+
+
+# Excluded patients with their reasons, as plain SQL over ``patient``.
+PATIENT_EXCLUSIONS_SQL = f"""
+SELECT DISTINCT patid,
+       CAST(pracid IN ({", ".join(str(p) for p in C.EXCLUDED_PRACTICES)}) AS INTEGER) AS merged_practice,
+       CAST(gender = {C.INDETERMINATE_GENDER} AS INTEGER) AS gender_indeterminate
+FROM patient
+WHERE pracid IN ({", ".join(str(p) for p in C.EXCLUDED_PRACTICES)}) OR gender = {C.INDETERMINATE_GENDER}
+"""
+
+
+def _death_causes_sql() -> str:
+    underlying = [f"underlying_cause_{i}" for i in range(1, 4)]
+    every = underlying + [f"cause_{i}" for i in range(1, 18)]
+
+    def matches(feature: str, cols: list[str]) -> str:
+        tests = " OR ".join(f"starts_with(upper(d.{c}), l.code)" for c in cols)
+        return (f"CASE WHEN EXISTS (SELECT 1 FROM lists l WHERE l.feature = '{feature}' AND ({tests})) "
+                f"THEN 1 END")
+
+    flags = []
+    for prefix, feature in C.DEATH_CAUSE_LISTS:
+        flags.append(f"{matches(feature, underlying)} AS {prefix}_death_primary_cause")
+        flags.append(f"{matches(feature, every)} AS {prefix}_death_any_cause")
+    return (f"WITH lists AS (SELECT DISTINCT feature, upper(code) AS code FROM codes "
+            f"WHERE version = '{C.CODELIST_VERSION}' AND system = 'icd10')\n"
+            f"SELECT d.patid, d.reg_date_of_death AS death_date,\n  " + ",\n  ".join(flags) + "\nFROM death d")
+
+
+# Death cause flags per death row, as plain SQL over ``death`` and ``codes``.
+DEATH_CAUSES_SQL = _death_causes_sql()

@@ -185,3 +185,44 @@ def first_onset(onsets: DataFrame) -> DataFrame:
     """Earliest non-NULL onset of the six stages as first_ckd_date."""
     return onsets.select("patid", F.least(*[F.col(s) for s in C.STAGES]).alias("first_ckd_date")).filter(
         F.col("first_ckd_date").isNotNull())
+
+
+# Earliest valid end-stage kidney disease code per patient, as plain SQL.
+CODED_STAGE5_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT system, upper(code) AS code FROM codes
+  WHERE version = '{C.CODELIST_VERSION}' AND feature = 'ckd5_code'
+), ev AS (
+  SELECT o.patid, o.obsdate AS d, 'gp' AS src FROM observation o
+  JOIN c ON c.system = 'medcode' AND CAST(o.medcodeid AS VARCHAR) = c.code
+  UNION ALL
+  SELECT h.patid, h.epistart, 'hes' FROM hes_diagnosis h
+  JOIN c ON c.system = 'icd10' AND starts_with(upper(h.ICD), c.code)
+  UNION ALL
+  SELECT p.patid, p.evdate, 'hes' FROM hes_procedure p
+  JOIN c ON c.system = 'opcs4' AND starts_with(upper(p.OPCS), c.code)
+)
+SELECT ev.patid, MIN(ev.d) AS stage5_code_date
+FROM ev JOIN valid_dates v ON ev.patid = v.patid
+WHERE ev.d IS NOT NULL AND v.min_dob <= ev.d
+  AND CASE WHEN ev.src = 'gp' THEN ev.d <= v.gp_end_date
+           ELSE v.gp_end_date IS NULL OR ev.d <= v.gp_end_date END
+GROUP BY ev.patid
+"""
+
+
+def _albuminuria_sql() -> str:
+    from cohortlab.plans.biomarkers import ACR_FROM_SEPARATE_SQL, CLEAN_BIOMARKERS_SQL
+    return f"""
+WITH readings AS (
+  SELECT patid, date, testvalue AS v FROM ({CLEAN_BIOMARKERS_SQL}) WHERE biomarker = 'acr'
+  UNION ALL
+  SELECT patid, date, acr AS v FROM ({ACR_FROM_SEPARATE_SQL})
+), high AS (SELECT * FROM readings WHERE v >= {C.ALBUMINURIA_ACR})
+SELECT patid, MIN(date) AS albuminuria_date FROM high GROUP BY patid
+HAVING COUNT(*) >= 2 AND date_diff('day', MIN(date), MAX(date)) >= {C.ALBUMINURIA_MIN_DAYS}
+"""
+
+
+# Confirmed raised urine albumin per patient, as plain SQL.
+CONFIRMED_ALBUMINURIA_SQL = _albuminuria_sql()

@@ -71,3 +71,23 @@ def ingest_extract(spark: SparkSession, root: str, store: Store | None = None,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.select("table_name", "outcome", F.col("row_count").cast("bigint").alias("row_count"))
+
+
+def _ingest_count_sql() -> str:
+    parts = []
+    for name in INGEST_TABLES:
+        date = EVENT_DATES.get(name)
+        outcome = "'accepted'"
+        join = ""
+        if name in PATIENT_KEYED:
+            join = " t LEFT JOIN (SELECT DISTINCT patid AS _p FROM patient) k ON t.patid = k._p"
+            outcome = "CASE WHEN k._p IS NULL THEN 'unknown_patient' ELSE 'accepted' END"
+        if date is not None:
+            outcome = f"CASE WHEN {date} IS NULL THEN 'null_date' ELSE {outcome} END"
+        parts.append(f"SELECT '{name}' AS table_name, {outcome} AS outcome FROM {name}{join}")
+    return ("SELECT table_name, outcome, COUNT(*) AS row_count FROM (\n  "
+            + "\n  UNION ALL ".join(parts) + "\n) GROUP BY table_name, outcome")
+
+
+# Row count per table and ingest outcome, as plain SQL over the raw tables.
+INGEST_COUNTS_SQL = _ingest_count_sql()
