@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import config as C
 from cohortlab.operators.grid import grid_history, grid_mean_after, grid_nearest
+from cohortlab.operators.pivot import pivot_wide
 from cohortlab.plans import biomarkers as B
 from cohortlab.plans import history as H
 from cohortlab.plans import risk as R
@@ -38,15 +39,12 @@ ALL_TABLES = ["patient", "practice", "valid_dates", "observation", "drug_issue",
 
 def wide_history(history: DataFrame, key_col: str, names: Sequence[str], with_flag: bool) -> DataFrame:
     """Long history rows pivoted to one column per feature and measure."""
-    aggs = []
-    for n in names:
-        on = F.col(key_col) == n
-        aggs.append(F.max(F.when(on, F.col("pre_index_date_earliest"))).alias(f"pre_index_date_earliest_{n}"))
-        aggs.append(F.max(F.when(on, F.col("pre_index_date_latest"))).alias(f"pre_index_date_latest_{n}"))
-        if with_flag:
-            aggs.append(F.max(F.when(on, F.col("pre_index_date_flag"))).alias(f"pre_index_date_{n}"))
-        aggs.append(F.max(F.when(on, F.col("post_index_date_first"))).alias(f"post_index_date_first_{n}"))
-    return history.groupBy(*KEYS).agg(*aggs)
+    measures = [("pre_index_date_earliest", "pre_index_date_earliest_{n}"),
+                ("pre_index_date_latest", "pre_index_date_latest_{n}")]
+    if with_flag:
+        measures.append(("pre_index_date_flag", "pre_index_date_{n}"))
+    measures.append(("post_index_date_first", "post_index_date_first_{n}"))
+    return pivot_wide(history, KEYS, key_col, names, measures)
 
 
 def history_columns(names: Sequence[str], with_flag: bool) -> list[str]:
