@@ -204,3 +204,26 @@ SELECT a.patid, a.date, a.testvalue / c.testvalue AS acr
 FROM clean a JOIN clean c ON a.patid = c.patid AND a.date = c.date
 WHERE a.biomarker = 'albumin_urine' AND c.biomarker = 'creatinine_urine' AND c.testvalue <> 0
 """
+
+
+def _egfr_sql() -> str:
+    from cohortlab.plans.demographics import BIRTH_DATES_SQL
+    return f"""
+WITH clean AS ({CLEAN_BIOMARKERS_SQL}), birth AS ({BIRTH_DATES_SQL}),
+tests AS (
+  SELECT c.patid, c.date, c.testvalue / 88.4 AS s, p.gender,
+         date_diff('day', b.dob, c.date) / {C.DAYS_PER_YEAR} AS age,
+         CASE WHEN p.gender = 2 THEN 0.7 ELSE 0.9 END AS k,
+         CASE WHEN p.gender = 2 THEN -0.241 ELSE -0.302 END AS a
+  FROM clean c JOIN birth b ON c.patid = b.patid JOIN patient p ON c.patid = p.patid
+  WHERE c.biomarker = 'creatinine_blood' AND p.gender IN (1, 2) AND c.testvalue > 0
+)
+SELECT patid, date,
+       142 * pow(least(s / k, 1), a) * pow(greatest(s / k, 1), -1.2) * pow(0.9938, age)
+           * CASE WHEN gender = 2 THEN 1.012 ELSE 1 END AS egfr
+FROM tests
+"""
+
+
+# CKD-EPI 2021 eGFR per clean blood-creatinine day, as plain SQL.
+EGFR_SERIES_SQL = _egfr_sql()

@@ -232,3 +232,22 @@ def _death_causes_sql() -> str:
 
 # Death cause flags per death row, as plain SQL over ``death`` and ``codes``.
 DEATH_CAUSES_SQL = _death_causes_sql()
+
+
+# Imputed birth date per patient with an observation on or after min_dob, as plain SQL.
+BIRTH_DATES_SQL = """
+WITH first_obs AS (
+  SELECT o.patid, MIN(o.obsdate) AS first_obs
+  FROM observation o JOIN valid_dates v ON o.patid = v.patid
+  WHERE o.obsdate >= v.min_dob GROUP BY o.patid
+), start AS (
+  SELECT p.patid, p.regstartdate, v.min_dob, f.first_obs,
+         CASE WHEN p.mob IS NULL THEN make_date(p.yob, 6, 30) ELSE make_date(p.yob, p.mob, 15) END AS s
+  FROM patient p JOIN first_obs f ON p.patid = f.patid JOIN valid_dates v ON p.patid = v.patid
+), moved AS (
+  SELECT patid, regstartdate, min_dob, CASE WHEN first_obs < s THEN first_obs ELSE s END AS d FROM start
+)
+SELECT patid,
+       CASE WHEN min_dob <= regstartdate AND regstartdate < d THEN regstartdate ELSE d END AS dob
+FROM moved
+"""

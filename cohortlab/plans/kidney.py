@@ -226,3 +226,71 @@ HAVING COUNT(*) >= 2 AND date_diff('day', MIN(date), MAX(date)) >= {C.ALBUMINURI
 
 # Confirmed raised urine albumin per patient, as plain SQL.
 CONFIRMED_ALBUMINURIA_SQL = _albuminuria_sql()
+
+
+def _staging_sql() -> dict[str, str]:
+    from cohortlab.plans.biomarkers import EGFR_SERIES_SQL
+    bands = " ".join(f"WHEN egfr < {cut} THEN '{name}'" for cut, name in C.STAGE_BANDS)
+    episodes = f"""
+WITH e AS ({EGFR_SERIES_SQL}),
+s AS (SELECT patid, date, CASE {bands} ELSE '{C.STAGE_TOP}' END AS st FROM e),
+m AS (SELECT *, LAG(st) OVER w AS prev, LEAD(date) OVER w AS nxt
+      FROM s WINDOW w AS (PARTITION BY patid ORDER BY date)),
+g AS (SELECT *, SUM(CASE WHEN prev IS NULL OR prev <> st THEN 1 ELSE 0 END)
+               OVER (PARTITION BY patid ORDER BY date ROWS UNBOUNDED PRECEDING) AS ep FROM m)
+SELECT patid, MIN(st) AS ckd_stage, MIN(date) AS first_test_date, MAX(date) AS last_test_date,
+       COALESCE(arg_max(nxt, date), MAX(date)) AS maximum_date, COUNT(*) AS test_count,
+       CASE WHEN COUNT(*) > 1 AND date_diff('day', MIN(date), MAX(date)) >= {C.CONFIRM_MIN_DAYS}
+            THEN 1 ELSE 0 END AS confirmed
+FROM g GROUP BY patid, ep
+"""
+    raw_cols = ", ".join(f"MIN(d) FILTER (WHERE ckd_stage = '{s}') AS {s}" for s in C.STAGES)
+    kept = []
+    for i, s in enumerate(C.STAGES):
+        worse = C.STAGES[i + 1:]
+        if worse:
+            kept.append(f"CASE WHEN {s} > LEAST({', '.join(worse)}) THEN NULL ELSE {s} END AS {s}")
+        else:
+            kept.append(s)
+    onsets = f"""
+WITH ep AS ({episodes}), c5 AS ({CODED_STAGE5_SQL}),
+cand AS (SELECT patid, ckd_stage, first_test_date AS d FROM ep WHERE confirmed = 1
+         UNION ALL SELECT patid, 'stage_5', stage5_code_date FROM c5),
+raw AS (SELECT patid, {raw_cols} FROM cand GROUP BY patid)
+SELECT patid, {", ".join(kept)} FROM raw
+"""
+    gated_cols = []
+    for s in C.STAGES:
+        if s in ("stage_1", "stage_2"):
+            gated_cols.append(f"CASE WHEN o.{s} IS NOT NULL AND a.albuminuria_date IS NOT NULL "
+                              f"THEN GREATEST(o.{s}, a.albuminuria_date) END AS {s}")
+        else:
+            gated_cols.append(f"o.{s}")
+    gated = f"""
+WITH o AS ({onsets}), a AS ({CONFIRMED_ALBUMINURIA_SQL}),
+g AS (SELECT o.patid, {", ".join(gated_cols)} FROM o LEFT JOIN a ON o.patid = a.patid)
+SELECT * FROM g WHERE COALESCE({", ".join(C.STAGES)}) IS NOT NULL
+"""
+    dates = ", ".join(f"DATE '{d.isoformat()}'" for d in C.GRID_17)
+    longs = " UNION ALL ".join(f"SELECT patid, '{s}' AS st, {i} AS sev, {s} AS d FROM o WHERE {s} IS NOT NULL"
+                               for i, s in enumerate(C.STAGES))
+    at_index = f"""
+WITH o AS ({gated}), l AS ({longs}),
+c AS (SELECT patid, st, sev, d, unnest([{dates}]) AS index_date FROM l),
+k AS (SELECT * FROM c WHERE date_diff('day', index_date, d) <= {C.STAGE_LOOKAHEAD_DAYS})
+SELECT patid, index_date, arg_max(st, sev) AS preckdstage, arg_max(d, sev) AS preckdstagedate,
+       date_diff('day', index_date, arg_max(d, sev)) AS preckdstagedatediff
+FROM k GROUP BY patid, index_date
+"""
+    return {"episodes": episodes, "onsets": onsets, "gated": gated, "at_index": at_index}
+
+
+_STAGING = _staging_sql()
+# Stage episodes with the 90-day confirmation flag, as plain SQL.
+STAGE_EPISODES_SQL = _STAGING["episodes"]
+# First date of each stage per patient, later milder stages blanked, as plain SQL.
+CKD_STAGE_ONSETS_SQL = _STAGING["onsets"]
+# Onsets with stages 1 and 2 gated by confirmed albuminuria, as plain SQL.
+GATED_STAGE_ONSETS_SQL = _STAGING["gated"]
+# Most severe stage reached by each date of the 17-date grid, as plain SQL.
+STAGE_AT_INDEX_SQL = _STAGING["at_index"]
