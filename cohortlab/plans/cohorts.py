@@ -117,3 +117,19 @@ def diabetes_ckd_cohort(ex) -> DataFrame:
     return ex.stage("diabetes_ckd_cohort", lambda: diabetes_cohort_from_onsets(
         gated_stage_onsets(ex), patient_exclusions(ex), ex.table("diabetes_cohort")),
         sorted(set(STAGE_INPUTS + ["diabetes_cohort"])))
+
+
+def _ckd_cohort_sql() -> str:
+    from cohortlab.plans.demographics import DEMOGRAPHICS_SQL, PATIENT_EXCLUSIONS_SQL
+    from cohortlab.plans.kidney import GATED_STAGE_ONSETS_SQL
+    return f"""
+WITH g AS ({GATED_STAGE_ONSETS_SQL}), x AS ({PATIENT_EXCLUSIONS_SQL}), dm AS ({DEMOGRAPHICS_SQL})
+SELECT g.patid, LEAST({", ".join("g." + s for s in C.STAGES)}) AS first_ckd_date,
+       {", ".join("dm." + c for c in DEMOGRAPHIC_COLUMNS)}
+FROM g JOIN dm ON g.patid = dm.patid
+WHERE g.patid NOT IN (SELECT patid FROM x)
+"""
+
+
+# The CKD cohort with first CKD date and demographics, as plain SQL.
+CKD_COHORT_SQL = _ckd_cohort_sql()

@@ -251,3 +251,83 @@ SELECT patid,
        CASE WHEN min_dob <= regstartdate AND regstartdate < d THEN regstartdate ELSE d END AS dob
 FROM moved
 """
+
+
+def _ethnicity_sql() -> dict[str, str]:
+    schemes = C.ETHNICITY_SCHEMES
+    unknown = " OR ".join(f"(l.feature = '{f}' AND l.cat = {unk})" for f, _, unk in schemes)
+    gp = f"""
+WITH l0 AS (
+  SELECT DISTINCT code, feature, category FROM codes
+  WHERE version = '{C.CODELIST_VERSION}' AND system = 'medcode'
+    AND feature IN ({", ".join(f"'{f}'" for f, _, _ in schemes)})
+), l AS (SELECT code, feature, TRY_CAST(category AS INTEGER) AS cat FROM l0),
+r AS (
+  SELECT o.patid, o.obsdate, l.feature, l.cat
+  FROM observation o JOIN l ON CAST(o.medcodeid AS VARCHAR) = l.code
+  WHERE NOT COALESCE({unknown}, FALSE)
+), cnt AS (
+  SELECT patid, feature, cat, COUNT(*) AS n, MAX(obsdate) AS latest FROM r GROUP BY patid, feature, cat
+), ranked AS (
+  SELECT *, RANK() OVER (PARTITION BY patid, feature ORDER BY n DESC, latest DESC NULLS LAST) AS rk FROM cnt
+), top AS (
+  SELECT patid, feature, CASE WHEN COUNT(*) = 1 THEN MIN(cat) END AS v
+  FROM ranked WHERE rk = 1 GROUP BY patid, feature
+)
+SELECT patid, {", ".join(f"MAX(v) FILTER (WHERE feature = '{f}') AS gp_{s}" for f, s, _ in schemes)}
+FROM top GROUP BY patid
+"""
+
+    def mapped(values: list[int]) -> str:
+        return "CASE gen_ethnicity " + " ".join(f"WHEN {i + 1} THEN {v}" for i, v in enumerate(values)) + " END"
+
+    hes = (f"SELECT patid, {mapped(C.HES_ETHNICITY_5CAT)} AS hes_5cat, {mapped(C.HES_ETHNICITY_16CAT)} AS hes_16cat, "
+           f"{mapped(C.HES_ETHNICITY_QRISK2)} AS hes_qrisk2 FROM hes_patient")
+
+    def blank(col: str, conflicts: dict, keep: list[int]) -> str:
+        parts = [f"(gp_5cat = {k} AND {col} IN ({', '.join(map(str, v))}))" for k, v in conflicts.items()]
+        parts.append(f"(gp_5cat IS NULL AND {col} NOT IN ({', '.join(map(str, keep))}))")
+        return f"CASE WHEN COALESCE({' OR '.join(parts)}, FALSE) THEN NULL ELSE {col} END"
+
+    final = f"""
+WITH gp AS ({gp}), hes AS ({hes}),
+j AS (
+  SELECT p.patid, gp.gp_5cat, gp.gp_16cat, gp.gp_qrisk2, h.hes_5cat, h.hes_16cat, h.hes_qrisk2
+  FROM patient p LEFT JOIN gp ON p.patid = gp.patid LEFT JOIN hes h ON p.patid = h.patid
+), b AS (
+  SELECT *, COALESCE(gp_5cat, hes_5cat) AS e5,
+         {blank("gp_16cat", C.ETHNICITY_CONFLICT_16CAT, C.ETHNICITY_KEEP_WITHOUT_5CAT_16CAT)} AS g16,
+         {blank("gp_qrisk2", C.ETHNICITY_CONFLICT_QRISK2, C.ETHNICITY_KEEP_WITHOUT_5CAT_QRISK2)} AS gq
+  FROM j
+)
+SELECT patid, e5 AS ethnicity_5cat,
+       COALESCE(g16, CASE WHEN hes_5cat = e5 THEN hes_16cat END) AS ethnicity_16cat,
+       COALESCE(gq, CASE WHEN hes_5cat = e5 THEN hes_qrisk2 END, 0) AS ethnicity_qrisk2
+FROM b
+"""
+    demo = f"""
+WITH b AS ({BIRTH_DATES_SQL}), x AS ({PATIENT_EXCLUSIONS_SQL}), e AS ({final})
+SELECT p.patid, p.gender, b.dob, p.pracid, pr.region AS prac_region,
+       e.ethnicity_5cat, e.ethnicity_16cat, e.ethnicity_qrisk2, i.imd_decile,
+       p.regstartdate, v.gp_end_date, d.reg_date_of_death AS death_date
+FROM patient p
+JOIN b ON p.patid = b.patid
+LEFT JOIN practice pr ON p.pracid = pr.pracid
+LEFT JOIN e ON p.patid = e.patid
+LEFT JOIN patient_imd i ON p.patid = i.patid
+LEFT JOIN valid_dates v ON p.patid = v.patid
+LEFT JOIN death d ON p.patid = d.patid
+WHERE p.patid NOT IN (SELECT patid FROM x)
+"""
+    return {"gp": gp, "hes": hes, "final": final, "demographics": demo}
+
+
+_ETHNICITY = _ethnicity_sql()
+# Modal GP ethnicity per patient in the three schemes, as plain SQL.
+GP_ETHNICITY_SQL = _ETHNICITY["gp"]
+# Hospital ethnicity codes mapped to the three GP schemes, as plain SQL.
+HOSPITAL_ETHNICITY_SQL = _ETHNICITY["hes"]
+# Final ethnicity per patient, as plain SQL.
+ETHNICITY_SQL = _ETHNICITY["final"]
+# One demographic row per usable patient, as plain SQL.
+DEMOGRAPHICS_SQL = _ETHNICITY["demographics"]
