@@ -108,3 +108,17 @@ JOIN (SELECT DISTINCT code, feature, category FROM codes
       WHERE version = '{CODELIST_VERSION}' AND system = 'medcode') l
   ON CAST(o.medcodeid AS VARCHAR) = l.code
 """
+
+# Frailty-deficit codelists (features matching ^efi_.*) of the current release, as plain SQL.
+CODELIST_SELECT_SQL = f"""
+SELECT DISTINCT feature, system, code, category FROM codes
+WHERE version = '{CODELIST_VERSION}' AND regexp_full_match(feature, '^efi_.*')
+"""
+
+# Hospital diagnoses matched to every ICD-10 codelist prefix they start with, as plain SQL.
+MATCH_CODES_PREFIX_SQL = f"""
+SELECT h.patid, h.epistart, h.ICD, h.d_order, l.feature, l.code AS prefix
+FROM hes_diagnosis h
+JOIN (SELECT DISTINCT feature, code FROM codes WHERE version = '{CODELIST_VERSION}' AND system = 'icd10') l
+  ON starts_with(upper(h.ICD), upper(l.code))
+"""

@@ -227,3 +227,38 @@ FROM tests
 
 # CKD-EPI 2021 eGFR per clean blood-creatinine day, as plain SQL.
 EGFR_SERIES_SQL = _egfr_sql()
+
+
+def _baseline_sql() -> dict[str, str]:
+    from cohortlab.plans.history import sql_grid, sql_in
+    lo, hi = C.BASELINE_WINDOW
+    plain = [b for b in C.BASELINE_BIOMARKERS if b not in ("egfr", "acr_from_separate")]
+    series = f"""
+SELECT patid, biomarker, date, testvalue AS value FROM ({CLEAN_BIOMARKERS_SQL}) WHERE biomarker IN ({sql_in(plain)})
+UNION ALL SELECT patid, 'egfr', date, egfr FROM ({EGFR_SERIES_SQL})
+UNION ALL SELECT patid, 'acr_from_separate', date, acr FROM ({ACR_FROM_SEPARATE_SQL})
+"""
+    nearest = f"""
+WITH s AS ({series}), g AS {sql_grid(C.GRID_17)},
+w AS (SELECT s.patid, g.index_date, s.biomarker, s.value, s.date,
+             CAST(date_diff('day', g.index_date, s.date) AS INTEGER) AS datediff
+      FROM s CROSS JOIN g WHERE date_diff('day', g.index_date, s.date) BETWEEN {lo} AND {hi}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY patid, index_date, biomarker
+        ORDER BY abs(datediff), CASE WHEN biomarker IN ({sql_in(C.PREFER_HIGH)}) THEN -value ELSE value END,
+                 datediff) AS rn FROM w)
+SELECT patid, index_date, biomarker, value, date, datediff FROM r WHERE rn = 1
+"""
+    height = f"""
+WITH s AS (SELECT patid, date, testvalue FROM ({CLEAN_BIOMARKERS_SQL}) WHERE biomarker = 'height'),
+g AS {sql_grid(C.GRID_17)}
+SELECT s.patid, g.index_date, AVG(s.testvalue) AS height FROM s CROSS JOIN g WHERE s.date >= g.index_date
+GROUP BY s.patid, g.index_date
+"""
+    return {"nearest": nearest, "height": height}
+
+
+_BASELINE = _baseline_sql()
+# Nearest baseline reading per patient, index date (17-date grid) and biomarker, as plain SQL.
+BASELINE_BIOMARKERS_SQL = _BASELINE["nearest"]
+# Mean height on or after each index date of the 17-date grid, as plain SQL.
+BASELINE_HEIGHT_SQL = _BASELINE["height"]

@@ -133,3 +133,49 @@ WHERE g.patid NOT IN (SELECT patid FROM x)
 
 # The CKD cohort with first CKD date and demographics, as plain SQL.
 CKD_COHORT_SQL = _ckd_cohort_sql()
+
+
+def _cohort_sql() -> dict[str, str]:
+    from cohortlab.plans.demographics import DEMOGRAPHICS_SQL, PATIENT_EXCLUSIONS_SQL
+    from cohortlab.plans.history import COMORBIDITY_EVENTS_SQL, sql_grid
+    from cohortlab.plans.kidney import GATED_STAGE_ONSETS_SQL, STAGE_AT_INDEX_SQL
+    stages = ", ".join("g." + s for s in C.STAGES)
+    hf = f"""
+WITH e AS (SELECT patid, MIN(date) AS first_hf_date FROM ({COMORBIDITY_EVENTS_SQL})
+           WHERE condition = 'heartfailure' GROUP BY patid),
+dm AS ({DEMOGRAPHICS_SQL})
+SELECT dm.patid, e.first_hf_date, {", ".join("dm." + c for c in DEMOGRAPHIC_COLUMNS)}
+FROM dm JOIN e ON dm.patid = e.patid
+"""
+    diabetes = f"""
+WITH g AS ({GATED_STAGE_ONSETS_SQL}), x AS ({PATIENT_EXCLUSIONS_SQL})
+SELECT g.patid, LEAST({stages}) AS first_ckd_date, {", ".join("d." + c for c in DIABETES_COLUMNS)}
+FROM g JOIN diabetes_cohort d ON g.patid = d.patid
+WHERE d.diabetes_type = '{TYPE_2}' AND g.patid NOT IN (SELECT patid FROM x) AND COALESCE({stages}) IS NOT NULL
+"""
+    active = f"""
+WITH c AS ({CKD_COHORT_SQL}), g AS {sql_grid(C.GRID_11)}
+SELECT c.patid, g.index_date, date_diff('day', c.dob, g.index_date) / {C.DAYS_PER_YEAR} AS index_date_age,
+       date_diff('day', c.first_ckd_date, g.index_date) / {C.DAYS_PER_YEAR} AS index_date_ckd_dur_all
+FROM c CROSS JOIN g
+WHERE c.regstartdate <= g.index_date AND g.index_date <= c.gp_end_date
+  AND (c.death_date IS NULL OR c.death_date >= g.index_date) AND c.first_ckd_date <= g.index_date
+"""
+    distribution = f"""
+WITH a AS ({active}), s AS ({STAGE_AT_INDEX_SQL})
+SELECT a.index_date, s.preckdstage, COUNT(DISTINCT a.patid) AS patients
+FROM a LEFT JOIN s ON a.patid = s.patid AND a.index_date = s.index_date
+GROUP BY a.index_date, s.preckdstage
+"""
+    return {"hf": hf, "diabetes": diabetes, "active": active, "distribution": distribution}
+
+
+_COHORTS = _cohort_sql()
+# The heart-failure cohort with first heart-failure date and demographics, as plain SQL.
+HF_COHORT_SQL = _COHORTS["hf"]
+# Type 2 diabetes patients with CKD, as plain SQL.
+DIABETES_CKD_COHORT_SQL = _COHORTS["diabetes"]
+# CKD cohort patients active on each date of the 11-date grid, as plain SQL.
+ACTIVE_AT_SQL = _COHORTS["active"]
+# Active CKD patients per index date and stage, as plain SQL.
+CKD_STAGE_DISTRIBUTION_SQL = _COHORTS["distribution"]

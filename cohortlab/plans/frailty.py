@@ -79,3 +79,56 @@ def frailty_at_dates(first: DataFrame, patients: DataFrame, grid: Sequence[_dt.d
 def frailty_distribution(index: DataFrame) -> DataFrame:
     """Patients per index date and frailty category."""
     return index.groupBy("index_date", "pre_index_date_efi_cat").agg(F.count(F.lit(1)).alias("patients"))
+
+
+def _frailty_sql() -> dict[str, str]:
+    from cohortlab.plans.demographics import DEMOGRAPHICS_SQL
+    from cohortlab.plans.history import sql_grid, sql_in
+    renames = " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in C.EFI_RENAMES.items())
+    first = f"""
+SELECT o.patid, CASE l.feature {renames} ELSE l.feature END AS deficit, MIN(o.obsdate) AS first_date
+FROM observation o JOIN valid_dates v ON o.patid = v.patid
+JOIN (SELECT DISTINCT feature, code FROM codes WHERE version = '{C.CODELIST_VERSION}' AND system = 'medcode'
+      AND starts_with(feature, '{C.EFI_PREFIX}')) l ON CAST(o.medcodeid AS VARCHAR) = l.code
+WHERE o.obsdate >= v.min_dob AND o.obsdate <= v.gp_end_date
+GROUP BY 1, 2
+"""
+
+    def deficits(patients: str, dates, forced: list[str]) -> str:
+        return f"""
+WITH p AS ({patients}), g AS {sql_grid(dates)}, f AS ({first})
+SELECT p.patid, g.index_date, f.deficit FROM p CROSS JOIN g JOIN f ON p.patid = f.patid
+WHERE f.first_date <= g.index_date AND f.deficit NOT IN ({sql_in(forced)})
+UNION ALL
+SELECT p.patid, g.index_date, x.deficit FROM p CROSS JOIN g CROSS JOIN (SELECT unnest([{sql_in(forced)}]) AS deficit) x
+"""
+
+    bands = " ".join(f"WHEN COUNT(*) / {C.EFI_DEFICIT_COUNT}.0 < {cut} THEN '{name}'" for cut, name in C.EFI_BANDS)
+
+    def index(d: str) -> str:
+        return f"""
+WITH d AS ({d})
+SELECT patid, index_date, CAST(COUNT(*) AS INTEGER) AS efi_n_deficits,
+  COUNT(*) / {C.EFI_DEFICIT_COUNT}.0 AS pre_index_date_efi_score,
+  CASE {bands} ELSE '{C.EFI_TOP}' END AS pre_index_date_efi_cat
+FROM d GROUP BY patid, index_date
+"""
+
+    demo = deficits(f"SELECT patid FROM ({DEMOGRAPHICS_SQL})", C.GRID_17, [C.EFI_POLYPHARMACY])
+    dm = deficits("SELECT patid FROM diabetes_cohort", C.DM_FRAILTY_INDEX_DATE, C.DM_CKD_STUDY.forced_deficits)
+    distribution = f"""
+SELECT index_date, pre_index_date_efi_cat, COUNT(DISTINCT patid) AS patients FROM ({index(demo)})
+GROUP BY index_date, pre_index_date_efi_cat
+"""
+    return {"deficits": demo, "index": index(demo), "dm_index": index(dm), "distribution": distribution}
+
+
+_FRAILTY = _frailty_sql()
+# Frailty deficits per demographics patient and index date of the 17-date grid, as plain SQL.
+FRAILTY_DEFICITS_SQL = _FRAILTY["deficits"]
+# Frailty index per demographics patient and index date of the 17-date grid, as plain SQL.
+FRAILTY_INDEX_SQL = _FRAILTY["index"]
+# Frailty index of the diabetes cohort on 2013-01-01, as plain SQL.
+DIABETES_FRAILTY_INDEX_SQL = _FRAILTY["dm_index"]
+# Patients per index date and frailty category, as plain SQL.
+FRAILTY_DISTRIBUTION_SQL = _FRAILTY["distribution"]

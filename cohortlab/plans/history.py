@@ -180,3 +180,110 @@ def valid_events_by_rule(observation: DataFrame, hes_diagnosis: DataFrame, hes_p
     events = gp.unionByName(hd).unionByName(hp).withColumn("rule", F.explode("_rules")).drop("_rules")
     return within_follow_up(events, valid_dates, "date", F.col("rule")).select(
         "patid", "source", "date", "code", "rule")
+
+
+def sql_in(values: Sequence[str]) -> str:
+    """A quoted SQL value list."""
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def sql_grid(dates: Sequence[_dt.date]) -> str:
+    """An index-date grid as a one-column SQL table."""
+    return "(SELECT unnest([" + ", ".join(f"DATE '{d}'" for d in dates) + "]) AS index_date)"
+
+
+def coded_events_sql(features: Sequence[str]) -> str:
+    """Valid GP, diagnosis and procedure events of the listed features, as plain SQL.
+
+    Columns: patid, feature, category, date, source, d_order.  GP rows end at
+    gp_end_date; hospital rows end at the hospital cut-off.
+    """
+    v, hes_end = C.CODELIST_VERSION, f"DATE '{C.HES_END_DATE}'"
+    return f"""
+SELECT o.patid, l.feature, l.category, o.obsdate AS date, 'gp' AS source, CAST(NULL AS INTEGER) AS d_order
+FROM observation o JOIN valid_dates v ON o.patid = v.patid
+JOIN (SELECT DISTINCT feature, code, category FROM codes WHERE version = '{v}' AND system = 'medcode'
+      AND feature IN ({sql_in(features)})) l ON CAST(o.medcodeid AS VARCHAR) = l.code
+WHERE o.obsdate >= v.min_dob AND o.obsdate <= v.gp_end_date
+UNION ALL
+SELECT h.patid, l.feature, l.category, h.epistart, 'hes_icd10', h.d_order
+FROM hes_diagnosis h JOIN valid_dates v ON h.patid = v.patid
+JOIN (SELECT DISTINCT feature, code, category FROM codes WHERE version = '{v}' AND system = 'icd10'
+      AND feature IN ({sql_in(features)}) AND feature NOT IN ({sql_in(C.NO_ICD10_CONDITIONS)})) l
+  ON starts_with(upper(h.ICD), upper(l.code))
+WHERE h.epistart >= v.min_dob AND h.epistart <= {hes_end}
+UNION ALL
+SELECT h.patid, l.feature, l.category, h.evdate, 'hes_opcs4', CAST(NULL AS INTEGER)
+FROM hes_procedure h JOIN valid_dates v ON h.patid = v.patid
+JOIN (SELECT DISTINCT feature, code, category FROM codes WHERE version = '{v}' AND system = 'opcs4'
+      AND feature IN ({sql_in(features)})) l
+  ON starts_with(upper(h.OPCS), upper(l.code))
+WHERE h.evdate >= v.min_dob AND h.evdate <= {hes_end}
+"""
+
+
+def history_sql(events: str, key: str, dates: Sequence[_dt.date], flag: bool) -> str:
+    """Earliest and latest event on or before each index date and first after it, as plain SQL."""
+    f = (",\n  CASE WHEN COUNT(*) FILTER (WHERE e.date <= g.index_date) > 0 THEN 1 ELSE 0 END AS pre_index_date_flag"
+         if flag else "")
+    return f"""
+WITH e AS ({events}), g AS {sql_grid(dates)}
+SELECT e.patid, g.index_date, e.{key},
+  MIN(e.date) FILTER (WHERE e.date <= g.index_date) AS pre_index_date_earliest,
+  MAX(e.date) FILTER (WHERE e.date <= g.index_date) AS pre_index_date_latest{f},
+  MIN(e.date) FILTER (WHERE e.date > g.index_date) AS post_index_date_first
+FROM e CROSS JOIN g GROUP BY e.patid, g.index_date, e.{key}
+"""
+
+
+# Distinct valid events of the 53 comorbidities of the CKD study, as plain SQL.
+COMORBIDITY_EVENTS_SQL = f"""
+WITH e AS ({coded_events_sql(C.SHARED_CONDITIONS + C.NONDM_EXTRA_CONDITIONS)}),
+d AS (
+  SELECT patid, CASE
+      WHEN feature = 'frailty_simple' THEN CASE category WHEN 'Mild' THEN 'frailty_mild'
+           WHEN 'Moderate' THEN 'frailty_moderate' WHEN 'Severe' THEN 'frailty_severe' END
+      WHEN feature = 'fh_diabetes' THEN CASE WHEN category = 'negative' THEN 'fh_diabetes_negative'
+           WHEN category IS NOT NULL THEN 'fh_diabetes_positive' END
+      ELSE feature END AS condition, date, source
+  FROM e
+  UNION ALL
+  SELECT patid, CASE feature WHEN 'heartfailure' THEN 'primary_hhf' WHEN 'incident_mi' THEN 'primary_incident_mi'
+                 ELSE 'primary_incident_stroke' END, date, source
+  FROM e WHERE source = 'hes_icd10' AND d_order = 1 AND feature IN ('heartfailure', 'incident_mi', 'incident_stroke')
+)
+SELECT DISTINCT patid, condition, date, source FROM d WHERE condition IS NOT NULL
+"""
+
+# Comorbidity history on the 17-date grid, as plain SQL.
+COMORBIDITY_HISTORY_SQL = history_sql(COMORBIDITY_EVENTS_SQL, "condition", C.GRID_17, True)
+
+# Distinct valid prescription dates of the 13 drug groups, as plain SQL.
+MEDICATION_EVENTS_SQL = f"""
+SELECT DISTINCT d.patid, l.feature AS drug_group, d.issuedate
+FROM drug_issue d JOIN valid_dates v ON d.patid = v.patid
+JOIN (SELECT DISTINCT feature, code FROM codes WHERE version = '{C.CODELIST_VERSION}' AND system = 'prodcode'
+      AND feature IN ({sql_in(C.NONDM_DRUG_GROUPS)})) l ON CAST(d.prodcodeid AS VARCHAR) = l.code
+WHERE d.issuedate >= v.min_dob AND d.issuedate <= v.gp_end_date
+"""
+
+# Prescription history on the 11-date grid, as plain SQL.
+MEDICATION_HISTORY_SQL = history_sql(
+    f"SELECT patid, drug_group, issuedate AS date FROM ({MEDICATION_EVENTS_SQL})", "drug_group", C.GRID_11, False)
+
+# Coded events kept under the GP, hospital history and hospital staging rules, as plain SQL.
+VALID_EVENTS_BY_SOURCE_SQL = f"""
+SELECT o.patid, 'gp' AS source, o.obsdate AS date, CAST(o.medcodeid AS VARCHAR) AS code, 'gp' AS rule
+FROM observation o JOIN valid_dates v ON o.patid = v.patid
+WHERE o.obsdate >= v.min_dob AND o.obsdate <= v.gp_end_date
+UNION ALL
+SELECT h.patid, 'hes_icd10', h.epistart, h.ICD, r.rule
+FROM hes_diagnosis h JOIN valid_dates v ON h.patid = v.patid CROSS JOIN (VALUES ('history'), ('staging')) r(rule)
+WHERE h.epistart >= v.min_dob AND CASE WHEN r.rule = 'history' THEN h.epistart <= DATE '{C.HES_END_DATE}'
+      ELSE (v.gp_end_date IS NULL OR h.epistart <= v.gp_end_date) END
+UNION ALL
+SELECT h.patid, 'hes_opcs4', h.evdate, h.OPCS, r.rule
+FROM hes_procedure h JOIN valid_dates v ON h.patid = v.patid CROSS JOIN (VALUES ('history'), ('staging')) r(rule)
+WHERE h.evdate >= v.min_dob AND CASE WHEN r.rule = 'history' THEN h.evdate <= DATE '{C.HES_END_DATE}'
+      ELSE (v.gp_end_date IS NULL OR h.evdate <= v.gp_end_date) END
+"""
