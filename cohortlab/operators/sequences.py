@@ -18,7 +18,9 @@ def state_episodes(series: DataFrame, key: str, date_col: str, state_col: str) -
     next row after the episode or its own last date if there is none.
 
     The window and the aggregate share the ``key`` partitioning, so the series
-    is shuffled once.
+    is shuffled once.  Because the series holds at most one row per key and
+    day, one key's rows are bounded by the days in a lifetime (tens of
+    thousands), however skewed the raw records behind them are.
     """
     w = Window.partitionBy(key).orderBy(date_col)
     d, s = F.col(date_col), F.col(state_col)

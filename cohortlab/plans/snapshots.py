@@ -127,21 +127,27 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
         spine = spine.join(part, "patid", "left")
 
     if with_risk:
+        # The score is row-wise arithmetic on the spine's own columns, so its
+        # inputs are added as columns (and dropped again) rather than scored
+        # separately and joined back, which would repeat the whole plan.
         risk_cols = R.risk_input_columns(spine)
         spine = spine.withColumns({n: risk_cols[n] for n in RISK_EXTRA})
-        model_inputs = spine.select(
-            *KEYS, *[c.alias(n) for n, c in R.risk_input_columns(spine).items() if n not in RISK_EXTRA],
-            *RISK_EXTRA,
-            F.col("ethnicity_qrisk2").alias("ethrisk"), F.col("qrisk2_smoking_cat").alias("smoking"),
-            F.col("pre_index_date_fh_premature_cvd").alias("fh_cvd"), F.col("pre_index_date_af").alias("af"),
-            F.col("pre_index_date_rheumatoidarthritis").alias("rheumatoid_arth"),
-            (F.col("tds_2011") if townsend is not None else F.lit(None).cast("double")).alias("town"))
+        model_cols = {n: c for n, c in risk_cols.items() if n not in RISK_EXTRA and n != "bp_meds"}
+        model_cols.update({
+            "ethrisk": F.col("ethnicity_qrisk2"), "smoking": F.col("qrisk2_smoking_cat"),
+            "fh_cvd": F.col("pre_index_date_fh_premature_cvd"), "af": F.col("pre_index_date_af"),
+            "rheumatoid_arth": F.col("pre_index_date_rheumatoidarthritis"),
+            "town": F.col("tds_2011") if townsend is not None else F.lit(None).cast("double")})
+        clash = sorted(set(model_cols) & set(spine.columns))
+        if clash:
+            raise ValueError(f"risk input names already used by the snapshot: {clash}")
+        scored = spine.withColumns(model_cols)
         if model is not None:
-            scored = R.masked_risk(model_inputs, model)
+            scored = R.with_masked_risk(scored, model)
         else:
-            scored = model_inputs.select(*KEYS, F.lit(None).cast("double").alias("risk_10yr_score"),
-                                         F.lit(None).cast("double").alias("risk_lin_predictor"))
-        spine = spine.join(scored, KEYS, "left")
+            scored = scored.withColumns({"risk_10yr_score": F.lit(None).cast("double"),
+                                         "risk_lin_predictor": F.lit(None).cast("double")})
+        spine = scored.drop(*model_cols)
     return spine
 
 
