@@ -130,3 +130,25 @@ def grid_latest(rows: DataFrame, keys: Sequence[str], date_col: str, payload: Se
 def explode_grid(df: DataFrame, grid: Sequence[_dt.date], index_col: str = "index_date") -> DataFrame:
     """Every row once per grid date (a generator, not a join)."""
     return df.withColumn(index_col, F.explode(F.array(*[date_lit(g) for g in grid])))
+
+
+def grid_presence(rows: DataFrame, keys: Sequence[str], date_col: str, flags: dict[str, Column],
+                  grid: Sequence[_dt.date], lo: int, hi: int, index_col: str = "index_date") -> DataFrame:
+    """Whether each flagged kind of row occurs within ``lo <= date - index <= hi``.
+
+    ``flags`` maps an output name to a row predicate.  One integer hash
+    aggregate per group (one ``max`` per flag and date, combined map-side)
+    gives one row per group and index date where any flag holds, with a
+    boolean column per flag.
+    """
+    d = F.col(date_col)
+    aggs = []
+    for i, g in enumerate(grid):
+        inwin = d.isNotNull() & F.datediff(d, date_lit(g)).between(lo, hi)
+        aggs += [F.max(F.when(inwin & pred, F.lit(1))).alias(f"_{name}{i}") for name, pred in flags.items()]
+    agg = rows.groupBy(*keys).agg(*aggs)
+    structs = [F.struct(date_lit(g).alias(index_col),
+                        *[F.col(f"_{name}{i}").isNotNull().alias(name) for name in flags],
+                        F.coalesce(*[F.col(f"_{name}{i}") for name in flags]).isNotNull().alias("_has"))
+               for i, g in enumerate(grid)]
+    return _inline_grid(agg, keys, structs, keep_if="_has")

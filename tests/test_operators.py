@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab import config as C
 from cohortlab.functions.expressions import ckd_epi_2021
 from cohortlab.operators.codes import match_exact, match_prefix, select_codelists
-from cohortlab.operators.grid import grid_history, grid_latest, grid_mean_after, grid_nearest
+from cohortlab.operators.grid import grid_history, grid_latest, grid_mean_after, grid_nearest, grid_presence
 from cohortlab.operators.sequences import modal_value, state_episodes
 from cohortlab.plans.kidney import albuminuria_from_readings, gate_early_stages, onsets_from_candidates
 
@@ -106,6 +106,28 @@ def test_grid_history_matches_brute_force(spark):
     assert got == want
 
 
+def test_grid_presence_matches_brute_force(spark):
+    rnd = random.Random(3)
+    kinds = ["egfr", "acr", "other"]
+    rows = [(p, d, rnd.choice(kinds)) for p, d, _ in _random_events(3, 300)]
+    rows += [(8, None, "egfr"), (9, D(2019, 3, 8), "other"),            # NULL date; a kind never flagged
+             (10, D(2017, 3, 1), "egfr"), (10, D(2019, 3, 8), "acr")]   # on both window edges
+    df = spark.createDataFrame(rows, "patid long, date date, kind string")
+    grid, lo, hi = C.GRID_11, -730, 7
+    k = F.col("kind")
+    out = grid_presence(df, ["patid"], "date", {"has_egfr": k == "egfr", "has_acr": k == "acr"}, grid, lo, hi)
+    got = {(r["patid"], r["index_date"]): (r["has_egfr"], r["has_acr"]) for r in out.collect()}
+    want = {}
+    for pid in {p for p, _, _ in rows}:
+        for g in grid:
+            inwin = [kd for p, d, kd in rows if p == pid and d is not None and lo <= (d - g).days <= hi]
+            e, a = "egfr" in inwin, "acr" in inwin
+            if e or a:
+                want[(pid, g)] = (e, a)
+    assert got == want
+    assert want[(10, D(2019, 3, 1))] == (True, True)
+
+
 def test_grid_nearest_ties_and_window(spark):
     g = D(2020, 1, 1)
     rows = [(1, D(2019, 12, 28), 5.0), (1, D(2020, 1, 5), 3.0),   # both 4 days away -> lower value 3.0
