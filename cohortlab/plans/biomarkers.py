@@ -86,11 +86,29 @@ def clean_series(observation: DataFrame, codes: DataFrame, valid_dates: DataFram
     return within_follow_up(daily, valid_dates, "date", "gp").select("patid", "biomarker", "date", "testvalue")
 
 
+# A limit or unit table larger than this is a mistake, not a parameter table.
+MAX_RULE_ROWS = 10_000
+
+
+def rule_rows(rules: DataFrame | None) -> list | None:
+    """The rows of a small limit or unit table, for the stage fingerprint (size-checked)."""
+    if rules is None:
+        return None
+    rows = rules.limit(MAX_RULE_ROWS + 1).collect()
+    if len(rows) > MAX_RULE_ROWS:
+        raise ValueError("limit or unit table is too large")
+    return sorted(tuple(r) for r in rows)
+
+
 def clean_biomarkers(ex: Extract, limits: DataFrame | None = None, units: DataFrame | None = None) -> DataFrame:
-    """Stored clean daily series of the 16 biomarkers."""
+    """Stored clean daily series of the 16 biomarkers.
+
+    The limit and unit tables are part of the stage's fingerprint, so a
+    stored series is only reused for the same cleaning rules.
+    """
     return ex.stage("clean_biomarkers", lambda: clean_series(
         ex.table("observation"), ex.codes(), ex.table("valid_dates"), limits, units,
-        ex.codes_bounded()), SERIES_INPUTS)
+        ex.codes_bounded()), SERIES_INPUTS, settings=[rule_rows(limits), rule_rows(units)])
 
 
 def acr_pairs(series: DataFrame, acr_limits: tuple[float, float] | None = None) -> DataFrame:

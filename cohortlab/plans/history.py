@@ -112,7 +112,8 @@ def comorbidity_events(ex: Extract, base_conditions: Sequence[str] | None = None
         return coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
                                       ex.table("hes_procedure"), ex.table("valid_dates"), lists,
                                       ex.codes_bounded())
-    return ex.stage(stage_name, build, EVENT_INPUTS)
+    settings = sorted(base_conditions) if base_conditions is not None else None
+    return ex.stage(stage_name, build, EVENT_INPUTS, settings=settings)
 
 
 def comorbidity_history(ex: Extract, grid: Sequence[_dt.date] = C.GRID_17,

@@ -197,7 +197,7 @@ def risk_spine(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11) -> DataFrame:
     lo, hi = C.BASELINE_WINDOW
     base = R.wide_baselines(grid_nearest(series, ["patid", "biomarker"], "date", "value", grid, lo, hi), needed)
     stages = stage_at_dates(restrict(gated_stage_onsets(ex), ids), grid)
-    events = restrict(H.comorbidity_events(ex).filter(F.col("condition").isin(C.RISK_CVD_CONDITIONS)), ids)
+    events = restrict(H.comorbidity_events(ex, C.RISK_CVD_CONDITIONS, stage_name="risk_cvd_events"), ids)
     comorb = wide_history(grid_history(events, ["patid", "condition"], "date", grid), "condition",
                           C.RISK_CVD_CONDITIONS, with_flag=True)
     meds = restrict(H.medication_events(ex, C.BP_DRUG_GROUPS), ids)

@@ -85,16 +85,17 @@ class Extract:
         return self._memo[name]
 
     def stage(self, name: str, build: Callable[[], DataFrame], inputs: list[str],
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, settings: object = None) -> DataFrame:
         """A derived table written to the store and read back.
 
         With ``reuse`` a complete commit made from the same inputs, codelist
-        version and parameters is read instead of recomputed.
+        version, run parameters and stage ``settings`` (such as the feature
+        list it was built for) is read instead of recomputed.
         """
         if name in self._memo:
             return self._memo[name]
         fp = fingerprint(name, STAGE_LOGIC_VERSION, self.version, sorted(self.params.items()),
-                         self.input_files(inputs))
+                         settings, self.input_files(inputs))
         rec = self.store.committed(name, fp) if self.reuse else None
         if rec is not None:
             df = self.store.read(rec)
