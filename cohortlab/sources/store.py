@@ -84,10 +84,21 @@ class Store:
         return f"{self.root}/{stage}/{fp}"
 
     def committed(self, stage: str, fp: str) -> dict | None:
-        """The latest complete commit of ``stage`` for fingerprint ``fp``."""
+        """The latest complete commit of ``stage`` for fingerprint ``fp``.
+
+        Commits are ordered by their sequence number, so a version written
+        after another is current even when both fall within one clock tick.
+        """
+        records = self._complete_records(stage, fp)
+        if not records:
+            return None
+        return max(records, key=lambda r: (r.get("seq", 0), r["run"]))
+
+    def _complete_records(self, stage: str, fp: str) -> list[dict]:
+        """Commit records of ``stage``/``fp`` whose data write finished."""
         fs, p, jvm = _hadoop(self.spark, self._stage_dir(stage, fp))
         if not fs.exists(p):
-            return None
+            return []
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self._stage_dir(stage, fp)}/*.commit")
         statuses = fs.globStatus(pattern) or []
         records = []
@@ -98,9 +109,7 @@ class Store:
             data = jvm.org.apache.hadoop.fs.Path(rec["path"])
             if fs.exists(data) and fs.exists(jvm.org.apache.hadoop.fs.Path(rec["path"] + "/_SUCCESS")):
                 records.append(rec)
-        if not records:
-            return None
-        return max(records, key=lambda r: r["run"])
+        return records
 
     @staticmethod
     def _read_record(fs, path, jvm) -> dict | None:
@@ -121,14 +130,19 @@ class Store:
 
     def write(self, stage: str, fp: str, df: DataFrame, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> DataFrame:
-        """Write ``df`` to a fresh directory, commit it, and return it read back."""
-        run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        """Write ``df`` to a fresh directory, commit it, and return it read back.
+
+        The commit takes the next sequence number after the complete commits
+        already there, which makes it the current version.
+        """
+        seq = 1 + max((r.get("seq", 0) for r in self._complete_records(stage, fp)), default=0)
+        run = f"{seq:010d}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         path = f"{self._stage_dir(stage, fp)}/{run}"
         w = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(path)
-        rec = {"stage": stage, "fingerprint": fp, "run": run, "path": path,
+        rec = {"stage": stage, "fingerprint": fp, "seq": seq, "run": run, "path": path,
                "format": fmt, "partition_by": partition_by or []}
         self._write_record(f"{self._stage_dir(stage, fp)}/{run}.commit", rec)
         return self.read(rec, None if partition_by else df.schema)

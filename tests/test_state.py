@@ -55,6 +55,15 @@ def test_staged_rerun_after_partial_run_equals_clean_run(spark, data_dir):
     assert ok, why
 
 
+def test_latest_commit_wins_within_one_clock_tick(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="versions-"))
+    for i in range(1, 6):
+        store.write("t", "current", spark.createDataFrame([(i,)], "v int"))
+        rec = store.committed("t", "current")
+        assert rec["seq"] == i
+        assert [r[0] for r in store.read(rec).collect()] == [i]
+
+
 def test_merge_upserts_deletes_and_is_idempotent(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="merge-"))
     schema = "patid long, a string, b int"
