@@ -124,7 +124,8 @@ def ethnicity(ex: Extract) -> DataFrame:
         ex.table("patient"), gp_ethnicity(ex), hospital_ethnicity_from(ex.table("hes_patient"))))
 
 
-def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True) -> DataFrame:
+def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True,
+                      lengths: list[int] | None = None) -> DataFrame:
     """Cardiovascular, heart-failure and kidney-failure death flags (1 or NULL).
 
     The 20 cause columns are unpivoted (NULLs kept so every death keeps a
@@ -137,7 +138,7 @@ def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True)
     long = death.select("patid", "reg_date_of_death", *cause_cols).unpivot(
         ["patid", "reg_date_of_death"], cause_cols, "position", "cause")
     long = long.withColumn("_primary", F.col("position").isin(C.DEATH_PRIMARY_COLUMNS))
-    matched = match_prefix(long.filter(F.col("cause").isNotNull()), "cause", lists, ["feature"], bounded)
+    matched = match_prefix(long.filter(F.col("cause").isNotNull()), "cause", lists, ["feature"], bounded, lengths)
     flags = matched.groupBy("patid").agg(
         *[F.max(F.when((F.col("feature") == f) & F.col("_primary"), F.lit(1))).alias(f"{k}_death_primary_cause")
           for k, f in C.DEATH_CAUSE_LISTS],
@@ -151,7 +152,8 @@ def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True)
 
 
 def death_causes(ex: Extract) -> DataFrame:
-    return ex.memo("death_causes", lambda: death_cause_flags(ex.table("death"), ex.codes(), ex.codes_bounded()))
+    return ex.memo("death_causes", lambda: death_cause_flags(ex.table("death"), ex.codes(), ex.codes_bounded(),
+                                                                ex.code_lengths().get("icd10")))
 
 
 def build_demographics(patient: DataFrame, practice: DataFrame, valid_dates: DataFrame, birth: DataFrame,

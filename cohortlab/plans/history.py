@@ -78,8 +78,13 @@ def primary_condition(feature: Column, source: Column, d_order: Column) -> Colum
 
 def coded_condition_events(observation: DataFrame, hes_diagnosis: DataFrame, hes_procedure: DataFrame,
                            valid_dates: DataFrame, lists: DataFrame, bounded: bool = True,
-                           hospital_rule: str = "history") -> DataFrame:
-    """Distinct valid (patid, condition, date, source) events of the listed conditions."""
+                           hospital_rule: str = "history",
+                           lengths: dict[str, list[int]] | None = None) -> DataFrame:
+    """Distinct valid (patid, condition, date, source) events of the listed conditions.
+
+    ``lengths`` (code lengths per system) spares collecting them from the lists.
+    """
+    lengths = lengths or {}
     med = lists.filter(F.col("system") == "medcode").select("code", "feature", "category").distinct()
     icd = (lists.filter((F.col("system") == "icd10") & ~F.col("feature").isin(C.NO_ICD10_CONDITIONS))
            .select("code", "feature", "category").distinct())
@@ -88,10 +93,12 @@ def coded_condition_events(observation: DataFrame, hes_diagnosis: DataFrame, hes
     gp = match_exact(observation.select("patid", "obsdate", "medcodeid"), "medcodeid", med, keep, bounded).select(
         "patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"), "feature", "category",
         F.lit(None).cast("int").alias("d_order"))
-    hd = match_prefix(hes_diagnosis.select("patid", "epistart", "ICD", "d_order"), "ICD", icd, keep, bounded).select(
+    hd = match_prefix(hes_diagnosis.select("patid", "epistart", "ICD", "d_order"), "ICD", icd, keep, bounded,
+                      lengths.get("icd10")).select(
         "patid", F.col("epistart").alias("date"), F.lit("hes_icd10").alias("source"), "feature", "category",
         "d_order")
-    hp = match_prefix(hes_procedure.select("patid", "evdate", "OPCS"), "OPCS", opcs, keep, bounded).select(
+    hp = match_prefix(hes_procedure.select("patid", "evdate", "OPCS"), "OPCS", opcs, keep, bounded,
+                      lengths.get("opcs4")).select(
         "patid", F.col("evdate").alias("date"), F.lit("hes_opcs4").alias("source"), "feature", "category",
         F.lit(None).cast("int").alias("d_order"))
     events = gp.unionByName(hd).unionByName(hp)
@@ -111,7 +118,7 @@ def comorbidity_events(ex: Extract, base_conditions: Sequence[str] | None = None
         lists = condition_codelists(ex.codes(), base_conditions)
         return coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
                                       ex.table("hes_procedure"), ex.table("valid_dates"), lists,
-                                      ex.codes_bounded())
+                                      ex.codes_bounded(), lengths=ex.code_lengths())
     settings = sorted(base_conditions) if base_conditions is not None else None
     return ex.stage(stage_name, build, EVENT_INPUTS, settings=settings)
 

@@ -64,10 +64,10 @@ def coded_events(ex: Extract, feature: str) -> DataFrame:
                      bounded).select("patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"),
                                      F.lit(None).cast("int").alias("d_order"))
     hd = match_prefix(ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order"), "ICD", icd, [],
-                      bounded).select("patid", F.col("epistart").alias("date"),
+                      bounded, ex.code_lengths().get("icd10")).select("patid", F.col("epistart").alias("date"),
                                       F.lit("hes_icd10").alias("source"), "d_order")
     hp = match_prefix(ex.table("hes_procedure").select("patid", "evdate", "OPCS"), "OPCS", opcs, [],
-                      bounded).select("patid", F.col("evdate").alias("date"),
+                      bounded, ex.code_lengths().get("opcs4")).select("patid", F.col("evdate").alias("date"),
                                       F.lit("hes_opcs4").alias("source"), F.lit(None).cast("int").alias("d_order"))
     return gp.unionByName(hd).unionByName(hp)
 

@@ -119,7 +119,7 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
     if include_causes:
         per_patient.append(restrict(causes_per_patient(
             ex.table("patient"), ex.table("observation"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
-            ex.codes(), ex.table("valid_dates"), ex.codes_bounded()), ids))
+            ex.codes(), ex.table("valid_dates"), ex.codes_bounded(), lengths=ex.code_lengths()), ids))
     per_patient.append(death_causes(ex).drop("death_date"))
     if townsend is not None:
         per_patient.append(townsend.select("patid", "tds_2011"))

@@ -39,6 +39,7 @@ class Extract:
         self._memo: dict[str, DataFrame] = {}
         self._files: dict[str, list] = {}
         self._codes_bounded: bool | None = None
+        self._code_lengths: dict[str, list[int]] | None = None
 
     @property
     def store(self) -> Store:
@@ -67,6 +68,22 @@ class Extract:
             self._codes_bounded = codes_are_bounded(self.codes())
         return self._codes_bounded
 
+    def code_lengths(self) -> dict[str, list[int]]:
+        """Distinct code lengths per code system of the release (collected once).
+
+        Prefix matching expands event codes at these lengths; a superset of a
+        list's own lengths matches exactly the same rows.  The result has at
+        most one entry per system and length, so it is small by nature.
+        """
+        if self._code_lengths is None:
+            rows = (self.codes().select("system", F.length("code").alias("n")).filter(F.col("n") > 0)
+                    .distinct().collect())
+            out: dict[str, list[int]] = {}
+            for r in rows:
+                out.setdefault(r["system"], []).append(r["n"])
+            self._code_lengths = {k: sorted(v) for k, v in out.items()}
+        return self._code_lengths
+
     def input_files(self, tables: list[str]) -> list:
         out = []
         for t in sorted(set(tables)):
