@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 
 #: Bytes that separate words: the space and the five control characters from tab to carriage return.
 SPACE_BYTES = b" \t\n\v\f\r"
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,3 +59,33 @@ def marked(separators: bytes) -> np.ndarray:
     table = np.ones(256, bool)
     table[list(separators)] = False
     return table
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values one-to-one."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    inverse = pow(HASH_BASE, -1, 1 << 64)
+    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, base, np.uint64)]) for base in (HASH_BASE, inverse))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for each span, from one running sum; it does not depend on where the span stands."""
+    size = 1 << max(16, int(len(values)).bit_length())
+    powers, inverses = _powers(size)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(HASH_BASE))
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of data[start:end] for each span of bytes."""
+    return span_hashes(_BYTES[data], starts, ends)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import exact_dedup, language, mixing, sharding, simhash, tokens
+from cohortlab.llm import exact_dedup, language, licenses, mixing, repeats, sharding, simhash, tokens, vectors
 from cohortlab.llm.frames import documents, stored
 
 SHARDS = 8
@@ -60,3 +60,29 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-copy component of every document."""
     return simhash.near_copies(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that stand elsewhere too."""
+    return repeats.repeat_digests(documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return license_digests(documents(spark, folder))
+
+
+def license_digests(docs: DataFrame) -> DataFrame:
+    """Count the places of licence names, and list the labels of names and notices."""
+    found = licenses.find_licenses(docs)
+    names = F.filter("places", lambda p: p["phrase"])
+    starts = F.transform(names, lambda p: p["first_word"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.llm.buffers import slices
 from cohortlab.llm.frames import running_totals
 from cohortlab.llm.permutation import permute
 
@@ -50,7 +52,7 @@ def highest_quotients(targets: np.ndarray, limits: np.ndarray, blocks: int) -> n
     targets = np.asarray(targets, float)
     limits = np.where(targets > 0, limits, 0).astype(np.int64)
     blocks = min(blocks, int(limits.sum()))
-    counts = lambda level: np.minimum(limits, np.floor((targets / level + 1) / 2).astype(np.int64))
+    counts = lambda level: np.fmin(limits, np.floor((targets / level + 1) / 2)).astype(np.int64)
     low, high = 0.0, float(targets.max(initial=0)) * 2 + 1
     for _ in range(200):  # the highest level at which at most `blocks` quotients lie above it
         middle = (low + high) / 2
@@ -89,65 +91,85 @@ def with_sizes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
-def mix_sources(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, shards: int = 8,
-                seed: int = 0, source_blocks: int = SOURCE_BLOCKS) -> DataFrame:
-    """Add to every document what the mix takes of it: source_size, target, taken and runs.
-
-    Takes documents with their `size` (see `with_sizes`). `runs` lists the
-    pieces (shard, first_word, words) in the order of the document's words; a
-    piece taken twice is listed twice, one after the other. Documents without
-    words, null texts included, have no runs. Repeated rows count each on their
-    own. No document is taken more than twice, and the same input gives the
-    same mix. Columns that have the name of an added one are replaced.
-    """
-    sized = sized.drop("source_size", "target", "taken", "runs", "source_rank", "before")
+@dataclass
+class Mix:
+    """What every source gives to each shard, in blocks of `width` words."""
+
+    width: int
+    blocks: np.ndarray
+    upto: np.ndarray
+    seed: int
+
+    def pieces(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Row, shard, first word and word count of every piece that the mix takes, by row and word."""
+        size, before, rank = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("size", "before", "source_rank"))
+        first, last = before // self.width, (before + size - 1) // self.width
+        n = np.where(size > 0, last - first + 1, 0)
+        row = np.repeat(np.arange(len(n)), n)
+        block = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        start = np.maximum(block * self.width, before[row])
+        words = np.minimum((block + 1) * self.width, (before + size)[row]) - start
+        held = self.blocks[rank[row]]
+        draw = permute(block, held, self.seed) if len(row) else block
+        # A block comes up once in every round of draws of its source; the quota ends in the second at the latest.
+        draws = np.stack([draw, draw + held], 1).ravel()
+        row, start, words = (np.repeat(x, 2) for x in (row, start, words))
+        drawn = draws < self.upto[rank[row], -1]
+        row, start, words, draws = row[drawn], start[drawn], words[drawn], draws[drawn]
+        return row, (draws[:, None] >= self.upto[rank[row]]).sum(1), start - before[row], words
+
+
+def _placed(sized: DataFrame, weights: Sequence[float], share: float, shards: int, seed: int, source_blocks: int) -> tuple[DataFrame, Mix]:
+    """The documents with their place in their source's stream of words, and the plan of the mix."""
     plan = source_targets(sized, weights, share)
     total = sum(p["source_size"] for p in plan)
     width = max(1, round(share * total / (source_blocks * max(1, len(plan)))))
     held = np.array([-(-p["source_size"] // width) for p in plan], np.int64)
     quotas = shard_quotas(np.array([p["target"] for p in plan]), 2 * held, round(share * total / width), shards)
-    ends = np.cumsum(quotas, axis=1)
     ranked = sized.sparkSession.createDataFrame(
         [(k, p["source"], p["source_size"], p["target"]) for k, p in enumerate(plan)],
         "source_rank int, named_source string, source_size long, target double")
     ranked = sized.join(F.broadcast(ranked), F.col("source").eqNullSafe(F.col("named_source"))).drop("named_source")
     placed = running_totals(ranked, ["source_rank"], "doc_id", "size", max(1, sized.count() // ROWS_PER_BUCKET))
-    kept = [c for c in placed.columns if c not in ("before", "source_rank")]
+    return placed, Mix(width, held, np.cumsum(quotas, axis=1), seed)
+
+
+def mix_sources(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, shards: int = 8,
+                seed: int = 0, source_blocks: int = SOURCE_BLOCKS) -> DataFrame:
+    """What the mix takes of every document: doc_id, source, size, source_size, target, taken and runs.
+
+    Takes documents with their `size` (see `with_sizes`). `runs` lists the
+    pieces (shard, first_word, words) in the order of the document's words; a
+    piece taken twice is listed twice, one after the other. Documents without
+    words, null texts included, have no runs. Repeated rows count each on their
+    own. No document is taken more than twice, and the same input gives the
+    same mix.
+    """
+    placed, mix = _placed(sized.select("doc_id", "source", "size"), weights, share, shards, seed, source_blocks)
+    kept = ["doc_id", "source", "size", "source_size", "target"]
     schema = T.StructType([*placed.select(*kept).schema, T.StructField("taken", T.LongType()), T.StructField("runs", RUNS)])
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, before, rank = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
-                                  for c in ("size", "before", "source_rank"))
-            first, last = before // width, (before + size - 1) // width
-            n = np.where(size > 0, last - first + 1, 0)
-            row = np.repeat(np.arange(len(n)), n)
-            block = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            start = np.maximum(block * width, before[row])
-            words = np.minimum((block + 1) * width, (before + size)[row]) - start
-            draw = permute(block, held[rank[row]], seed) if len(row) else block
-            # A block comes up once in every round of draws of its source; the quota ends in the second at the latest.
-            draws = np.stack([draw, draw + held[rank[row]]], 1).ravel()
-            row, start, words = (np.repeat(x, 2) for x in (row, start, words))
-            drawn = draws < ends[rank[row], -1]
-            row, start, words, draws = row[drawn], start[drawn], words[drawn], draws[drawn]
-            shard = (draws[:, None] >= ends[rank[row]]).sum(1)
-            taken = np.bincount(row, weights=words, minlength=len(n)).astype(np.int64)
-            pieces = pa.StructArray.from_arrays([pa.array(shard.astype(np.int32)), pa.array(start - before[row]), pa.array(words)],
+            row, shard, first, words = mix.pieces(batch)
+            taken = np.bincount(row, weights=words, minlength=batch.num_rows).astype(np.int64)
+            pieces = pa.StructArray.from_arrays([pa.array(shard.astype(np.int32)), pa.array(first), pa.array(words)],
                                                 ["shard", "first_word", "words"])
-            runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(n) + 1)).astype(np.int32)), pieces)
+            runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)), pieces)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(taken), runs], schema.names)
 
     return placed.select(*kept, "before", "source_rank").mapInArrow(take, schema)
 
 
-def _cut(text: str, runs: list[dict]) -> str:
-    """The words of the runs, with the white space between neighbours as it is in the text."""
+def _cut(text: str, runs: list[tuple[int, int]]) -> str:
+    """The words of the runs (first word, words), with the white space between neighbours as it is in the text."""
     spans = [m.span() for m in _WORDS.finditer(text)]
+    if sum(words for _, words in runs) == len(spans):
+        return text
     pieces: list[str] = []
     upto = None
-    for run in runs:
-        first, last = run["first_word"], run["first_word"] + run["words"] - 1
+    for first, words in runs:
+        last = first + words - 1
         if upto == first:
             pieces.append(text[spans[first - 1][1]: spans[last][1]])
         else:
@@ -156,27 +178,36 @@ def _cut(text: str, runs: list[dict]) -> str:
     return "".join(pieces)
 
 
-def mixed_documents(mix: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mix as documents with the given columns, text and n_chars among them, holding the text that is taken.
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, shards: int = 8,
+                    seed: int = 0, source_blocks: int = SOURCE_BLOCKS) -> DataFrame:
+    """The mix as documents with the columns of `docs`, holding the text that is taken (see `mix_sources`).
 
     There is one row for each document and pass that takes words of it. Words
     that the mix takes once are in the first pass; those taken twice are also
     in the second, which repeats the doc_id in a row of its own.
     """
-    schema = mix.select(*columns).schema
+    columns = ["doc_id", "text", "source", *(c for c in docs.columns if c not in ("doc_id", "text", "source", "n_chars"))]
+    # Other columns travel as one, so that their names can't clash.
+    packed = docs.select("doc_id", "text", "source", F.struct(*[docs[c] for c in columns[3:]], F.lit(0).alias("_")).alias("others"))
+    placed, mix = _placed(with_sizes(packed), weights, share, shards, seed, source_blocks)
+    kept = ["doc_id", "text", "source", "others"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, texts = [], []
-            for k, runs in enumerate(batch.column("runs").to_pylist()):
-                text = batch.column("text")[k].as_py()
-                again = [False, *(a["first_word"] == b["first_word"] for a, b in zip(runs[1:], runs))]
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                row, _, first, words = mix.pieces(batch)
+                again = np.zeros(len(row), bool)
+                again[1:] = (row[1:] == row[:-1]) & (first[1:] == first[:-1])
+                rows, texts = [], []
                 for second in (False, True):
-                    if own := [r for r, twice in zip(runs, again) if twice == second]:
-                        rows.append(k)
-                        texts.append(_cut(text, own))
-            part = batch.select(list(columns)).take(pa.array(rows, pa.int64()))
-            new = {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
-            yield pa.RecordBatch.from_arrays([new.get(c, part.column(c)) for c in columns], list(columns))
-
-    return mix.filter("taken > 0").select(*columns, "runs").mapInArrow(cut, schema)
+                    of, runs = row[again == second], list(zip(first[again == second].tolist(), words[again == second].tolist()))
+                    cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else np.zeros(0, int)
+                    for a, b in zip(cuts, [*cuts[1:], len(of)]):
+                        rows.append(of[a])
+                        texts.append(_cut(batch.column("text")[int(of[a])].as_py(), runs[a:b]))
+                at = pa.array(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c).take(at) for c in kept], kept)
+
+    taken = placed.select(*kept, "size", "before", "source_rank").mapInArrow(cut, placed.select(*kept).schema)
+    new = {"n_chars": F.length("text").cast("long"), "doc_id": F.col("doc_id"), "text": F.col("text"), "source": F.col("source")}
+    return taken.select(*[new[c].alias(c) if c in new else F.col("others")[c].alias(c) for c in docs.columns])

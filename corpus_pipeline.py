@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take words from each source to its target; a document that is taken twice has two rows."""
-    return mixing.mixed_documents(mixing.mix_sources(mixing.with_sizes(docs)), docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
