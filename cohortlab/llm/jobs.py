@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import exact_dedup, language, licenses, mixing, repeats, sharding, simhash, tokens, vectors
+from cohortlab.llm import exact_dedup, language, licenses, mixing, personal_data, repeats, sharding, simhash, tokens, vectors
 from cohortlab.llm.frames import documents, stored
 
 SHARDS = 8
@@ -86,3 +86,18 @@ def license_digests(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("places")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_digests(documents(spark, folder))
+
+
+def personal_data_digests(docs: DataFrame) -> DataFrame:
+    """Count the spans that rules find by kind, and list all spans as kind:start:end."""
+    found = personal_data.find_personal_data(docs)
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["by_rule"] & (s["kind"] == kind))).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
