@@ -24,6 +24,8 @@ from cohortlab.llm.frames import stored
 SLICE_BYTES = 1 << 20
 #: Bytes of text for which there is one hash bucket.
 BUCKET_BYTES = 12_000_000
+#: Hashes that are matched at once.
+CHUNK = 1 << 19
 _PACKED = "bucket long, kind int, slice long, hashes binary, places binary"
 
 
@@ -93,55 +95,94 @@ def _index_and_probes(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     return docs.select("row_key", "text").mapInArrow(cut, _PACKED)
 
 
-def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Probe the reference blocks of each bucket. Takes rows by bucket and kind; returns the places hit in each slice.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Unpack rows sorted by bucket and kind: (bucket, kind, slice, hash, place) with arrays of up to about CHUNK entries.
 
-    Only the distinct blocks of a bucket are held. A block is no hit for itself.
+    Rows that describe texts come through one by one as they are.
     """
-    current, parts, blocks, twice = None, [], None, None
     held: list[tuple] = []
+    size, current = 0, None
+
+    def joined() -> tuple:
+        number, hashes, places = zip(*held)
+        wide = np.uint64 if len(hashes[0]) == 8 * len(places[0]) else np.uint32
+        return (*current, np.repeat(number, [len(p) for p in places]), np.frombuffer(b"".join(hashes), wide), np.concatenate(places))
+
     for batch in batches:
         for bucket, kind, number, hashes, places in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != current:
-                yield from _own_hits(held, blocks, twice, parts)
-                current, parts, blocks, twice, held = bucket, [], None, None, []
-            if kind == _REFERENCE:
-                held.append((number, hashes, places))
-                parts.append(np.frombuffer(hashes, np.uint32))
-                continue
-            if blocks is None and parts:
-                blocks, counts = np.unique(np.concatenate(parts), return_counts=True)
-                twice = blocks[counts > 1]
             if kind == _TEXTS:
-                yield _rows([0], [_TEXTS], [number], [hashes], [places])
-            elif blocks is not None:
-                found = _member(np.frombuffer(hashes, np.uint32), blocks)
-                if found.any():
-                    yield _rows([0], [_PROBE], [number], [b""], [_pack(_unpack(places)[found])])
-    yield from _own_hits(held, blocks, twice, parts)
-
-
-def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    if not len(among):
-        return np.zeros(len(values), bool)
-    marks = np.zeros(1 << 20, bool)
-    marks[among & np.uint32(0xFFFFF)] = True
-    found = marks[values & np.uint32(0xFFFFF)]
-    rest = np.flatnonzero(found)
-    place = np.minimum(np.searchsorted(among, values[rest]), len(among) - 1)
-    found[rest] = among[place] == values[rest]
-    return found
-
-
-def _own_hits(held: list[tuple], blocks, twice, parts: list) -> Iterator[pa.RecordBatch]:
-    """Reference blocks that equal another reference block."""
-    if held and twice is None:
-        blocks, counts = np.unique(np.concatenate(parts), return_counts=True)
-        twice = blocks[counts > 1]
-    for number, hashes, places in held:
-        found = _member(np.frombuffer(hashes, np.uint32), twice)
-        if found.any():
-            yield _rows([0], [_PROBE], [number], [b""], [_pack(_unpack(places)[found])])
+                yield bucket, kind, number, hashes, places
+                continue
+            if held and ((bucket, kind) != current or size >= CHUNK):
+                yield joined()
+                held, size = [], 0
+            current = bucket, kind
+            held.append((number, hashes, _unpack(places)))
+            size += len(held[-1][2])
+    if held:
+        yield joined()
+
+
+def _found(number: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Places that were found, one row for each slice."""
+    if len(number):
+        order = np.lexsort((place, number))
+        number, place = number[order], place[order]
+        cuts = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+        yield _rows([0] * len(cuts), [_PROBE] * len(cuts), number[cuts], [b""] * len(cuts),
+                    [_pack(p) for p in np.split(place, cuts[1:])])
+
+
+def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe the reference blocks of each bucket. Takes rows by bucket and kind; returns the places hit in each slice.
+
+    Of the blocks only the distinct ones of a bucket are held, each with its first place, which is found when a second
+    comes: a block is no hit for itself.
+    """
+    current, blocks = None, FirstPlaces()
+    for bucket, kind, number, hashes, places in _chunks(batches):
+        if kind == _TEXTS:
+            yield _rows([0], [_TEXTS], [number], [hashes], [places])
+            continue
+        if bucket != current:
+            current, blocks = bucket, FirstPlaces()
+        if kind == _REFERENCE:
+            yield from _found(*blocks.repeated(hashes, number, places))
+        elif len(blocks.known):
+            found = np.flatnonzero(blocks.marks()[hashes & np.uint32(0xFFFFF)])
+            at = np.minimum(np.searchsorted(blocks.known, hashes[found]), len(blocks.known) - 1)
+            found = found[blocks.known[at] == hashes[found]]
+            yield from _found(number[found], places[found])
+
+
+class FirstPlaces:
+    """Distinct hashes, sorted, with the first place of each that has come once so far."""
+
+    def __init__(self):
+        self.known = np.zeros(0, np.uint64)
+        self.number = self.place = np.zeros(0, np.int64)
+        self._marks = None
+
+    def marks(self) -> np.ndarray:
+        """Which values the low 20 bits of the hashes have."""
+        if self._marks is None:
+            self._marks = np.zeros(1 << 20, bool)
+            self._marks[self.known & self.known.dtype.type(0xFFFFF)] = True
+        return self._marks
+
+    def repeated(self, hashes: np.ndarray, number: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add hashes; returns slice and place of all that have now come twice and were not returned before."""
+        hashes = np.concatenate([self.known.astype(hashes.dtype), hashes])
+        number, place = np.concatenate([self.number, number]), np.concatenate([self.place, place])
+        order = np.argsort(hashes, kind="stable")
+        hashes, number, place = hashes[order], number[order], place[order]
+        first = np.r_[True, hashes[1:] != hashes[:-1]]
+        alone = first & np.r_[first[1:], True]
+        found = ~alone & (number >= 0)
+        # A slice of -1 marks hashes whose first place has been returned.
+        self.known, self.place, self._marks = hashes[first], place[first], None
+        self.number = np.where(alone, number, -1)[first]
+        return number[found], place[found]
 
 
 def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,37 +233,15 @@ def _windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose hash occurs twice or more in a bucket. Takes rows by bucket; returns the places in each slice.
-
-    For each distinct hash only its first place is held, and given out when the second comes.
-    """
-    current = None
-    known, slice_of, place_of = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        for bucket, kind, number, hashes, places in zip(*(c.to_pylist() for c in batch.columns)):
-            if kind == _TEXTS:
-                yield _rows([0], [_TEXTS], [number], [hashes], [places])
-                continue
-            if bucket != current:
-                current, known = bucket, np.zeros(0, np.uint64)
-                slice_of, place_of = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            values, place = np.frombuffer(hashes, np.uint64), _unpack(places)
-            own, first, of, count = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-            at = np.searchsorted(known, own)
-            old = np.zeros(len(own), bool)
-            if len(known):
-                old = known[np.minimum(at, len(known) - 1)] == own
-                again = at[old][slice_of[at[old]] >= 0]
-                for s in np.unique(slice_of[again]):
-                    yield _rows([0], [_PROBE], [int(s)], [b""], [_pack(np.sort(place_of[again[slice_of[again] == s]]))])
-                slice_of[again] = -1
-            repeated = (old | (count > 1))[of]
-            if repeated.any():
-                yield _rows([0], [_PROBE], [number], [b""], [_pack(place[repeated])])
-            new = ~old
-            known = np.insert(known, at[new], own[new])
-            slice_of = np.insert(slice_of, at[new], np.where(count[new] > 1, -1, number))
-            place_of = np.insert(place_of, at[new], place[first[new]])
+    """Windows whose hash occurs twice or more in a bucket. Takes rows by bucket; returns the places in each slice."""
+    current, windows = None, FirstPlaces()
+    for bucket, kind, number, hashes, places in _chunks(batches):
+        if kind == _TEXTS:
+            yield _rows([0], [_TEXTS], [number], [hashes], [places])
+            continue
+        if bucket != current:
+            current, windows = bucket, FirstPlaces()
+        yield from _found(*windows.repeated(hashes, number, places))
 
 
 def _gathered(packed: DataFrame, match) -> DataFrame:

@@ -22,6 +22,7 @@ def slowly(texts, window):
 def test_repeats(spark, monkeypatch, window, buckets):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", buckets)
     monkeypatch.setattr(repeats, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(repeats, "CHUNK", buckets)
     rng = random.Random(window)
     word = lambda: "".join(rng.choices("abcä", k=rng.randrange(1, 6)))
     passages = [[word() for _ in range(rng.randrange(window - 2, 3 * window))] for _ in range(6)]
