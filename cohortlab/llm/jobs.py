@@ -31,8 +31,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode documents with the 50,000-token byte-level vocabulary and give digests of both."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = tokens.encode_documents(docs.select("doc_id", "text"), file).drop("text")
-    decoded = tokens.decode_documents(encoded, file)
+    decoded = tokens.encode_documents(docs, file, keep=["doc_id"], decode=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -50,7 +50,7 @@ def triple_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     texts = [f" {t} " for t in pc.fill_null(texts.cast(pa.large_string()), "").to_pylist()]
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     symbol = _symbols()[points].astype(np.int32)
     kept = np.ones(len(symbol), bool)
     kept[1:] = (symbol[1:] > 0) | (symbol[:-1] > 0) | (row[1:] != row[:-1])
@@ -61,7 +61,7 @@ def triple_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     seen[code] = True
     codes = np.flatnonzero(seen)
     place = np.cumsum(seen) - 1
-    counts = np.bincount(row_of * len(codes) + place[code], minlength=len(texts) * len(codes)).reshape(len(texts), len(codes))
+    counts = np.bincount(row_of.astype(np.int64) * len(codes) + place[code], minlength=len(texts) * len(codes)).reshape(len(texts), len(codes))
     return codes, counts, np.bincount(row, weights=symbol > 0, minlength=len(texts)) > 0
 
 
@@ -81,7 +81,7 @@ def learn_prototypes(docs: DataFrame, seed: int = 0) -> dict[str, np.ndarray]:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 codes, counts, _ = triple_counts(part.column("text"))
                 coded = part.column("lang").dictionary_encode()
                 names = coded.dictionary.to_pylist()
@@ -111,7 +111,7 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], seed: i
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 codes, counts, lettered = triple_counts(part.column("text"))
                 label, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
                 if names and lettered.any():

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -98,24 +97,34 @@ def _definition(file: str) -> str:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, leaf: int = LEAF_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, leaf: int = LEAF_CHARS, keep: Sequence[str] | None = None,
+                     decode: bool = False) -> DataFrame:
     """Add `token_ids`: the ids of each whole text as little-endian unsigned 32-bit integers; null counts as empty.
 
-    `tokenizer_file` is read on the driver and sent to the tasks. A column
-    named `token_ids` is replaced.
+    `tokenizer_file` is read on the driver and sent to the tasks. `keep` names
+    the columns to return besides, all by default. With `decode`, the ids are
+    decoded again in the same pass, as `decoded`. Columns that have the name of
+    an added one are replaced.
     """
     definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
-    docs = docs.drop("token_ids")
-    schema = T.StructType([*docs.schema, T.StructField("token_ids", T.BinaryType())])
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("token_ids", "decoded")]
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField("token_ids", T.BinaryType()),
+                           *[T.StructField("decoded", T.StringType())] * decode])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(definition.value, leaf)
         for batch in batches:
-            for part in slices(batch, "text"):
-                ids = [np.array(own.encode(t), "<u4").tobytes() for t in pc.fill_null(part.column("text"), "").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], schema.names)
-
-    return docs.mapInArrow(encode, schema)
+            for part in slices(batch, "text", 1 << 20):
+                ids, texts = [], []
+                for text in part.column("text"):
+                    tokens = own.encode(text.as_py() or "")
+                    ids.append(np.array(tokens, "<u4").tobytes())
+                    if decode:
+                        texts.append(own.decode(tokens))
+                added = [pa.array(ids, pa.binary()), *[pa.array(texts, pa.string())] * decode]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *added], schema.names)
+
+    return docs.select("text", *[c for c in kept if c != "text"]).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
