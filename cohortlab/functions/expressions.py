@@ -70,14 +70,6 @@ def any_flag(cols: Sequence[Column]) -> Column:
     return F.greatest(*[F.coalesce(c, F.lit(0)) for c in cols], F.lit(0)).cast("int")
 
 
-def flag_sum(cols: Sequence[Column]) -> Column:
-    """Row-wise sum of 0/1 flags, NULL counting as 0."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.coalesce(c, F.lit(0))
-    return total.cast("int")
-
-
 def decimal_code(code: Column) -> Column:
     """A codelist code as a bigint if it is a canonical decimal integer, else NULL.
 

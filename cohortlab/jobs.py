@@ -32,14 +32,19 @@ def _ex(spark: SparkSession, root: str, **kw) -> Extract:
 
 # Biomarkers ---------------------------------------------------------------
 
-def clean_biomarkers(spark: SparkSession, root: str) -> DataFrame:
-    """Clean daily series of the 16 biomarkers (stored)."""
-    return B.clean_biomarkers(_ex(spark, root))
+def clean_biomarkers(spark: SparkSession, root: str, limits: DataFrame | None = None,
+                     units: DataFrame | None = None) -> DataFrame:
+    """Clean daily series of the 16 biomarkers (stored).
+
+    ``limits`` (biomarker, lo, hi) and ``units`` (biomarker, numunitid) drop
+    results out of range or in other units.
+    """
+    return B.clean_biomarkers(_ex(spark, root, limits=limits, units=units))
 
 
-def acr_from_separate(spark: SparkSession, root: str) -> DataFrame:
-    """Same-day urine albumin / creatinine ratio."""
-    return B.acr_from_separate(_ex(spark, root))
+def acr_from_separate(spark: SparkSession, root: str, acr_limits: tuple[float, float] | None = None) -> DataFrame:
+    """Same-day urine albumin / creatinine ratio, inside ``acr_limits`` if given."""
+    return B.acr_from_separate(_ex(spark, root, acr_limits=acr_limits))
 
 
 def egfr_series(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +171,7 @@ def match_codes_exact(spark: SparkSession, root: str) -> DataFrame:
     ex = _ex(spark, root)
     lists = select_codelists(ex.codes(), systems=["medcode"]).select("code", "feature", "category").distinct()
     obs = ex.table("observation").select("patid", "obsdate", "medcodeid", "testvalue", "numunitid")
-    return match_exact(obs, "medcodeid", lists, ["feature", "category"], ex.codes_bounded())
+    return match_exact(obs, "medcodeid", lists, ["feature", "category"])
 
 
 def match_codes_prefix(spark: SparkSession, root: str) -> DataFrame:
@@ -174,8 +179,7 @@ def match_codes_prefix(spark: SparkSession, root: str) -> DataFrame:
     ex = _ex(spark, root)
     lists = select_codelists(ex.codes(), systems=["icd10"]).select("code", "feature").distinct()
     hd = ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order")
-    out = match_prefix(hd, "ICD", lists.withColumn("prefix", F.col("code")), ["feature", "prefix"],
-                       ex.codes_bounded())
+    out = match_prefix(hd, "ICD", lists.withColumn("prefix", F.col("code")), ["feature", "prefix"])
     return out.select("patid", "epistart", "ICD", "d_order", "feature", "prefix")
 
 
@@ -286,9 +290,12 @@ def risk_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
     """CKD prevalence and baseline test coverage per index date (stored)."""
-    ex = _ex(spark, root)
+    return _prevalence(_ex(spark, root))
+
+
+def _prevalence(ex: Extract) -> DataFrame:
     return ex.stage("prevalence_counts", lambda: Q.prevalence(
-        spark, D.demographics(ex), K.ckd_cohort(ex), Q.baseline_coverage(ex, C.GRID_11), C.GRID_11),
+        ex.spark, D.demographics(ex), K.ckd_cohort(ex), Q.baseline_coverage(ex, C.GRID_11), C.GRID_11),
         K.CKD_COHORT_INPUTS)
 
 
@@ -322,24 +329,33 @@ def comorbidity_prevalence(spark: SparkSession, root: str) -> DataFrame:
 # Snapshots ----------------------------------------------------------------
 
 def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
-                        townsend: DataFrame | None = None) -> DataFrame:
-    """Final CKD table, written partitioned by index date (risk columns need a model)."""
+                        folder: str | None = None) -> DataFrame:
+    """Final CKD table, written partitioned by index date (risk columns need a model).
+
+    With ``folder`` the table is written there, and the prevalence counts
+    beside it.
+    """
     ex = _ex(spark, root)
-    return SN.export_snapshot(ex, "ckd_snapshot", SN.ckd_snapshot(ex, C.GRID_11, model, townsend))
+    out = SN.export_snapshot(ex, "ckd_snapshot", SN.ckd_snapshot(ex, C.GRID_11, model, D.townsend_scores(ex)), folder)
+    if folder is not None:
+        _prevalence(ex).write.parquet(f"{folder.rstrip('/')}/prevalence_counts")
+    return out
 
 
 def diabetes_ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
-                                 extra_medications: DataFrame | None = None) -> DataFrame:
-    """Final type 2 diabetes CKD table, written partitioned by index date."""
+                                 extra_medications: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """Final type 2 diabetes CKD table, written partitioned by index date (to ``folder`` if given)."""
     ex = _ex(spark, root)
-    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, model, extra_medications)
-    return SN.export_snapshot(ex, "diabetes_ckd_snapshot", snap)
+    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, model, extra_medications,
+                                D.townsend_scores(ex))
+    return SN.export_snapshot(ex, "diabetes_ckd_snapshot", snap, folder)
 
 
-def hf_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
-    """Final heart-failure table on 2024-03-01, written partitioned by index date."""
+def hf_snapshot_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Final heart-failure table on 2024-03-01, written partitioned by index date (to ``folder`` if given)."""
     ex = _ex(spark, root)
-    return SN.export_snapshot(ex, "hf_snapshot", SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE))
+    return SN.export_snapshot(ex, "hf_snapshot", SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE,
+                                                                 D.townsend_scores(ex)), folder)
 
 
 # Ingest, reruns and refreshes ----------------------------------------------
@@ -373,9 +389,9 @@ def risk_score(spark: SparkSession, root: str, model: DataFrame) -> DataFrame:
     return R.masked_risk(inputs, model)
 
 
-def townsend_scores(spark: SparkSession, root: str, imd_lsoa: DataFrame, townsend_lsoa: DataFrame) -> DataFrame:
+def townsend_scores(spark: SparkSession, root: str) -> DataFrame:
     """Median area Townsend score of each patient's deprivation decile."""
-    return D.townsend_by_decile(_ex(spark, root).table("patient_imd"), imd_lsoa, townsend_lsoa)
+    return D.townsend_scores(_ex(spark, root))
 
 
 def drug_class_events(oha: DataFrame, insulin: DataFrame) -> DataFrame:

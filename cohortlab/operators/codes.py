@@ -1,10 +1,10 @@
 """Codelist selection and matching of coded events to codelists.
 
-Codelists are small and fixed in size, so they are broadcast; the fact tables
-are only ever streamed past them.  Prefix matching (hospital ICD-10 / OPCS-4
+Codelists are joined plainly; Spark broadcasts a list whose size in bytes is
+below its threshold, and then only streams the fact tables past it.  Prefix matching (hospital ICD-10 / OPCS-4
 codes) is turned into an equi-join: every event code is expanded into its
-prefixes at the lengths that occur in the codelist, and those are looked up in
-a broadcast hash table.  A ``startswith`` join condition would instead give a
+prefixes at the lengths that occur in the codelist, and those are looked up by
+equality.  A ``startswith`` join condition would instead give a
 nested-loop join.
 """
 
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from cohortlab.config import CODELIST_VERSION
 from cohortlab.functions.expressions import decimal_code
 
-# A codelist release larger than this is joined without a broadcast.
-MAX_BROADCAST_CODES = 2_000_000
-
 
 def select_codelists(codes: DataFrame, version: str | None = None, names: list[str] | None = None,
                      pattern: str | None = None, systems: list[str] | None = None) -> DataFrame:
@@ -43,18 +40,7 @@ def select_codelists(codes: DataFrame, version: str | None = None, names: list[s
     return df.select("feature", "system", "code", "category").distinct()
 
 
-def broadcast_if_bounded(df: DataFrame, bounded: bool) -> DataFrame:
-    """Broadcast a codelist whose release size has been checked."""
-    return F.broadcast(df) if bounded else df
-
-
-def codes_are_bounded(codes: DataFrame, limit: int = MAX_BROADCAST_CODES) -> bool:
-    """True if the codelist release has at most ``limit`` rows."""
-    return codes.limit(limit + 1).count() <= limit
-
-
-def match_exact(events: DataFrame, id_col: str, lists: DataFrame, keep: list[str],
-                bounded: bool = True) -> DataFrame:
+def match_exact(events: DataFrame, id_col: str, lists: DataFrame, keep: list[str]) -> DataFrame:
     """Events whose numeric id, written in decimal, equals a codelist code.
 
     ``lists`` holds ``code`` plus the columns in ``keep`` (feature, category,
@@ -62,7 +48,6 @@ def match_exact(events: DataFrame, id_col: str, lists: DataFrame, keep: list[str
     """
     right = (lists.select(decimal_code(F.col("code")).alias("_code_id"), *keep)
              .filter(F.col("_code_id").isNotNull()))
-    right = broadcast_if_bounded(right, bounded)
     return events.join(right, events[id_col] == right["_code_id"], "inner").drop("_code_id")
 
 
@@ -81,8 +66,7 @@ def code_prefixes(code: Column, lengths: list[int]) -> Column:
     return F.filter(F.array(*parts), lambda x: x.isNotNull())
 
 
-def match_prefix(events: DataFrame, code_col: str, lists: DataFrame, keep: list[str],
-                 bounded: bool = True, lengths: list[int] | None = None,
+def match_prefix(events: DataFrame, code_col: str, lists: DataFrame, keep: list[str], lengths: list[int] | None = None,
                  prefix_alias: str | None = None) -> DataFrame:
     """Events whose code starts with a codelist code, ignoring case.
 
@@ -92,7 +76,6 @@ def match_prefix(events: DataFrame, code_col: str, lists: DataFrame, keep: list[
     if lengths is None:
         lengths = prefix_lengths(lists)
     right = lists.select(F.upper(F.col("code")).alias("_prefix"), *keep).filter(F.length("_prefix") > 0)
-    right = broadcast_if_bounded(right, bounded)
     left = events.withColumn("_prefix", F.explode(code_prefixes(F.col(code_col), lengths)))
     out = left.join(right, "_prefix", "inner")
     if prefix_alias:

@@ -49,66 +49,51 @@ def apply_limits(series: DataFrame, limits: DataFrame | None, units: DataFrame |
     """Range and unit checks for biomarkers other than the urine components.
 
     ``limits`` (biomarker, lo, hi) and ``units`` (biomarker, numunitid) are
-    small run parameters; a biomarker without a row is not checked.
+    small run parameters; a biomarker without a row is not checked, and a row
+    with a NULL unit accepts results without one.
     """
     exempt = F.col("biomarker").isin("albumin_urine", "creatinine_urine")
     out = series
     if limits is not None:
-        lim = F.broadcast(limits.select("biomarker", F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
+        lim = limits.select("biomarker", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
         out = (out.join(lim, "biomarker", "left")
                .filter(exempt | F.col("_lo").isNull() | F.col("testvalue").between(F.col("_lo"), F.col("_hi")))
                .drop("_lo", "_hi"))
     if units is not None:
-        checked = F.broadcast(units.select("biomarker").distinct().withColumn("_checked", F.lit(True)))
-        allowed = F.broadcast(units.select("biomarker", F.col("numunitid").alias("_unit"))
-                              .distinct().withColumn("_ok", F.lit(True)))
-        out = (out.join(checked, "biomarker", "left")
-               .join(allowed, (out["biomarker"] == allowed["biomarker"])
-                     & out["numunitid"].eqNullSafe(allowed["_unit"]), "left")
-               .drop(allowed["biomarker"])
-               .filter(exempt | F.col("_checked").isNull() | F.col("_ok").isNotNull())
-               .drop("_checked", "_unit", "_ok"))
+        accepted = units.groupBy("biomarker").agg(
+            F.collect_set("numunitid").alias("_units"), F.max(F.col("numunitid").isNull()).alias("_null_ok"))
+        unit_ok = F.when(F.col("numunitid").isNull(), F.col("_null_ok")).otherwise(F.array_contains("_units", F.col("numunitid")))
+        out = (out.join(accepted, "biomarker", "left").filter(exempt | F.col("_units").isNull() | unit_ok)
+               .drop("_units", "_null_ok"))
     return out
 
 
 def clean_series(observation: DataFrame, codes: DataFrame, valid_dates: DataFrame,
-                 limits: DataFrame | None = None, units: DataFrame | None = None,
-                 bounded: bool = True) -> DataFrame:
+                 limits: DataFrame | None = None, units: DataFrame | None = None) -> DataFrame:
     """The 16 biomarkers as one mean value per patient, biomarker and valid day."""
     lists = (select_codelists(codes, names=C.BIOMARKERS, systems=["medcode"])
              .select("code", F.col("feature").alias("biomarker")).distinct())
     obs = observation.select("patid", "obsdate", "medcodeid", "testvalue", "numunitid").filter(
         F.col("testvalue").isNotNull() & F.col("obsdate").isNotNull())
-    raw = match_exact(obs, "medcodeid", lists, ["biomarker"], bounded)
+    raw = match_exact(obs, "medcodeid", lists, ["biomarker"])
     cleaned = apply_limits(harmonise_units(raw), limits, units)
     daily = (cleaned.groupBy("patid", "biomarker", F.col("obsdate").alias("date"))
              .agg(F.avg("testvalue").alias("testvalue")))
     return within_follow_up(daily, valid_dates, "date", "gp").select("patid", "biomarker", "date", "testvalue")
 
 
-# A limit or unit table larger than this is a mistake, not a parameter table.
-MAX_RULE_ROWS = 10_000
-
-
-def rule_rows(rules: DataFrame | None) -> list | None:
-    """The rows of a small limit or unit table, for the stage fingerprint (size-checked)."""
+def table_hash(rules: DataFrame | None) -> str | None:
+    """A fingerprint of a table's rows in any order, summed up by Spark."""
     if rules is None:
         return None
-    rows = rules.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError("limit or unit table is too large")
-    return sorted(tuple(r) for r in rows)
+    row = rules.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(rules.columns)).cast("decimal(38,0)"))).first()
+    return f"{sorted(rules.columns)} {row[0]} {row[1]}"
 
 
-def clean_biomarkers(ex: Extract, limits: DataFrame | None = None, units: DataFrame | None = None) -> DataFrame:
-    """Stored clean daily series of the 16 biomarkers.
-
-    The limit and unit tables are part of the stage's fingerprint, so a
-    stored series is only reused for the same cleaning rules.
-    """
+def clean_biomarkers(ex: Extract) -> DataFrame:
+    """Stored clean daily series of the 16 biomarkers, under the cleaning rules of the run."""
     return ex.stage("clean_biomarkers", lambda: clean_series(
-        ex.table("observation"), ex.codes(), ex.table("valid_dates"), limits, units,
-        ex.codes_bounded()), SERIES_INPUTS, settings=[rule_rows(limits), rule_rows(units)])
+        ex.table("observation"), ex.codes(), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
 
 
 def acr_pairs(series: DataFrame, acr_limits: tuple[float, float] | None = None) -> DataFrame:
@@ -129,7 +114,7 @@ def acr_pairs(series: DataFrame, acr_limits: tuple[float, float] | None = None)
 
 
 def acr_from_separate(ex: Extract) -> DataFrame:
-    return ex.memo("acr_from_separate", lambda: acr_pairs(clean_biomarkers(ex)))
+    return ex.memo("acr_from_separate", lambda: acr_pairs(clean_biomarkers(ex), ex.acr_limits))
 
 
 def egfr_from_creatinine(series: DataFrame, birth: DataFrame, patient: DataFrame) -> DataFrame:

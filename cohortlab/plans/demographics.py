@@ -21,8 +21,6 @@ DEMOGRAPHIC_INPUTS = ["patient", "practice", "valid_dates", "observation", "code
                       "patient_imd", "death"]
 DEMOGRAPHIC_COLUMNS = ["gender", "dob", "pracid", "prac_region", "ethnicity_5cat", "ethnicity_16cat",
                        "ethnicity_qrisk2", "imd_decile", "regstartdate", "gp_end_date", "death_date"]
-# A practice table larger than this is joined without a broadcast.
-MAX_BROADCAST_PRACTICES = 1_000_000
 
 
 def exclusions_from_patients(patient: DataFrame) -> DataFrame:
@@ -63,11 +61,12 @@ def impute_birth_dates(patient: DataFrame, observation: DataFrame, valid_dates:
 
 
 def birth_dates(ex: Extract) -> DataFrame:
-    return ex.memo("birth_dates", lambda: impute_birth_dates(
-        ex.table("patient"), ex.table("observation"), ex.table("valid_dates")))
+    """Stored imputed birth dates, which both the eGFR series and the demographics need."""
+    return ex.stage("birth_dates", lambda: impute_birth_dates(
+        ex.table("patient"), ex.table("observation"), ex.table("valid_dates")), ["patient", "observation", "valid_dates"])
 
 
-def gp_ethnicity_from(observation: DataFrame, codes: DataFrame, bounded: bool = True) -> DataFrame:
+def gp_ethnicity_from(observation: DataFrame, codes: DataFrame) -> DataFrame:
     """Modal GP ethnicity per patient in the three schemes (ties by recency, else NULL)."""
     lists = select_codelists(codes, names=[f for f, _, _ in C.ETHNICITY_SCHEMES], systems=["medcode"]).select(
         "code", "feature", F.col("category").try_cast("int").alias("category"))
@@ -75,7 +74,7 @@ def gp_ethnicity_from(observation: DataFrame, codes: DataFrame, bounded: bool =
     for feature, _, unk in C.ETHNICITY_SCHEMES:
         unknown = unknown | ((F.col("feature") == feature) & (F.col("category") == unk))
     rows = match_exact(observation.select("patid", "obsdate", "medcodeid"), "medcodeid", lists,
-                       ["feature", "category"], bounded).filter(~F.coalesce(unknown, F.lit(False)))
+                       ["feature", "category"]).filter(~F.coalesce(unknown, F.lit(False)))
     modal = modal_value(rows, ["patid", "feature"], "category", "obsdate", "value")
     return modal.groupBy("patid").agg(
         *[F.max(F.when(F.col("feature") == f, F.col("value"))).alias(f"gp_{suffix}")
@@ -83,8 +82,7 @@ def gp_ethnicity_from(observation: DataFrame, codes: DataFrame, bounded: bool =
 
 
 def gp_ethnicity(ex: Extract) -> DataFrame:
-    return ex.memo("gp_ethnicity", lambda: gp_ethnicity_from(ex.table("observation"), ex.codes(),
-                                                             ex.codes_bounded()))
+    return ex.memo("gp_ethnicity", lambda: gp_ethnicity_from(ex.table("observation"), ex.codes()))
 
 
 def hospital_ethnicity_from(hes_patient: DataFrame) -> DataFrame:
@@ -124,7 +122,7 @@ def ethnicity(ex: Extract) -> DataFrame:
         ex.table("patient"), gp_ethnicity(ex), hospital_ethnicity_from(ex.table("hes_patient"))))
 
 
-def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True,
+def death_cause_flags(death: DataFrame, codes: DataFrame,
                       lengths: list[int] | None = None) -> DataFrame:
     """Cardiovascular, heart-failure and kidney-failure death flags (1 or NULL).
 
@@ -138,7 +136,7 @@ def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True,
     long = death.select("patid", "reg_date_of_death", *cause_cols).unpivot(
         ["patid", "reg_date_of_death"], cause_cols, "position", "cause")
     long = long.withColumn("_primary", F.col("position").isin(C.DEATH_PRIMARY_COLUMNS))
-    matched = match_prefix(long.filter(F.col("cause").isNotNull()), "cause", lists, ["feature"], bounded, lengths)
+    matched = match_prefix(long.filter(F.col("cause").isNotNull()), "cause", lists, ["feature"], lengths)
     flags = matched.groupBy("patid").agg(
         *[F.max(F.when((F.col("feature") == f) & F.col("_primary"), F.lit(1))).alias(f"{k}_death_primary_cause")
           for k, f in C.DEATH_CAUSE_LISTS],
@@ -152,17 +150,14 @@ def death_cause_flags(death: DataFrame, codes: DataFrame, bounded: bool = True,
 
 
 def death_causes(ex: Extract) -> DataFrame:
-    return ex.memo("death_causes", lambda: death_cause_flags(ex.table("death"), ex.codes(), ex.codes_bounded(),
+    return ex.memo("death_causes", lambda: death_cause_flags(ex.table("death"), ex.codes(),
                                                                 ex.code_lengths().get("icd10")))
 
 
 def build_demographics(patient: DataFrame, practice: DataFrame, valid_dates: DataFrame, birth: DataFrame,
-                       exclusions: DataFrame, eth: DataFrame, imd: DataFrame, death: DataFrame,
-                       practice_bounded: bool = True) -> DataFrame:
+                       exclusions: DataFrame, eth: DataFrame, imd: DataFrame, death: DataFrame) -> DataFrame:
     """One row per patient with a birth date who is not excluded."""
     prac = practice.select("pracid", F.col("region").alias("prac_region"))
-    if practice_bounded:
-        prac = F.broadcast(prac)
     spine = (patient.select("patid", "gender", "pracid", "regstartdate")
              .join(birth, "patid", "inner")
              .join(exclusions.select("patid"), "patid", "left_anti"))
@@ -177,26 +172,24 @@ def build_demographics(patient: DataFrame, practice: DataFrame, valid_dates: Dat
 def demographics(ex: Extract) -> DataFrame:
     """Stored all-patients demographics table."""
     def build():
-        practice = ex.table("practice")
-        bounded = practice.limit(MAX_BROADCAST_PRACTICES + 1).count() <= MAX_BROADCAST_PRACTICES
-        return build_demographics(ex.table("patient"), practice, ex.table("valid_dates"), birth_dates(ex),
+        return build_demographics(ex.table("patient"), ex.table("practice"), ex.table("valid_dates"), birth_dates(ex),
                                   patient_exclusions(ex), ethnicity(ex), ex.table("patient_imd"),
-                                  ex.table("death"), bounded)
+                                  ex.table("death"))
     return ex.stage("demographics", build, DEMOGRAPHIC_INPUTS)
 
 
 def townsend_by_decile(patient_imd: DataFrame, imd_lsoa: DataFrame, townsend_lsoa: DataFrame) -> DataFrame:
     """Median Townsend score of each patient's deprivation decile.
 
-    Areas are joined to their decile and score; the exact median per decile
-    (rounded to 3 places) is computed only if every area of the decile has a
-    score, as one missing score makes the median unknown.  The per-decile
+    The exact median per decile (rounded to 3 places) is over the areas that
+    have both a decile and a row of scores; one empty score among them makes
+    the median unknown.  The per-decile
     table has one row per decile value, so adaptive execution turns its join
     back to the patients into a broadcast.  A patient without a decile gets
     no row.
     """
     areas = imd_lsoa.select("lsoa_2011", "imd_decile").join(
-        townsend_lsoa.select("lsoa_2011", "tds_2011"), "lsoa_2011", "left")
+        townsend_lsoa.select("lsoa_2011", "tds_2011"), "lsoa_2011")
     med = (areas.groupBy("imd_decile")
            .agg(F.median("tds_2011").alias("_m"), F.count("tds_2011").alias("_n"), F.count(F.lit(1)).alias("_all"))
            .select("imd_decile", F.when(F.col("_n") == F.col("_all"), F.bround("_m", 3)).alias("tds_2011")))
@@ -204,6 +197,12 @@ def townsend_by_decile(patient_imd: DataFrame, imd_lsoa: DataFrame, townsend_lso
             .join(med, "imd_decile", "inner").select("patid", "imd_decile", "tds_2011"))
 
 
+def townsend_scores(ex: Extract) -> DataFrame:
+    """Townsend score per patient, from the extract's own area tables."""
+    return ex.memo("townsend_scores", lambda: townsend_by_decile(
+        ex.table("patient_imd"), ex.table("area_imd"), ex.table("area_townsend")))
+
+
 # Excluded patients with their reasons, as plain SQL over ``patient``.
 PATIENT_EXCLUSIONS_SQL = f"""
 SELECT DISTINCT patid,

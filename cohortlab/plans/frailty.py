@@ -28,18 +28,17 @@ def deficit_codelists(codes: DataFrame) -> DataFrame:
     return lists.select("code", renamed.alias("deficit")).distinct()
 
 
-def first_deficit_dates(observation: DataFrame, codes: DataFrame, valid_dates: DataFrame,
-                        bounded: bool = True) -> DataFrame:
+def first_deficit_dates(observation: DataFrame, codes: DataFrame, valid_dates: DataFrame) -> DataFrame:
     """Earliest valid GP record per patient and deficit."""
     rows = match_exact(observation.select("patid", "obsdate", "medcodeid"), "medcodeid",
-                       deficit_codelists(codes), ["deficit"], bounded)
+                       deficit_codelists(codes), ["deficit"])
     valid = within_follow_up(rows, valid_dates, "obsdate", "gp")
     return valid.groupBy("patid", "deficit").agg(F.min("obsdate").alias("first_date"))
 
 
 def first_deficits(ex: Extract) -> DataFrame:
     return ex.memo("first_deficits", lambda: first_deficit_dates(
-        ex.table("observation"), ex.codes(), ex.table("valid_dates"), ex.codes_bounded()))
+        ex.table("observation"), ex.codes(), ex.table("valid_dates")))
 
 
 def deficits_at_dates(first: DataFrame, patients: DataFrame, grid: Sequence[_dt.date],

@@ -77,7 +77,7 @@ def primary_condition(feature: Column, source: Column, d_order: Column) -> Colum
 
 
 def coded_condition_events(observation: DataFrame, hes_diagnosis: DataFrame, hes_procedure: DataFrame,
-                           valid_dates: DataFrame, lists: DataFrame, bounded: bool = True,
+                           valid_dates: DataFrame, lists: DataFrame,
                            hospital_rule: str = "history",
                            lengths: dict[str, list[int]] | None = None) -> DataFrame:
     """Distinct valid (patid, condition, date, source) events of the listed conditions.
@@ -90,14 +90,14 @@ def coded_condition_events(observation: DataFrame, hes_diagnosis: DataFrame, hes
            .select("code", "feature", "category").distinct())
     opcs = lists.filter(F.col("system") == "opcs4").select("code", "feature", "category").distinct()
     keep = ["feature", "category"]
-    gp = match_exact(observation.select("patid", "obsdate", "medcodeid"), "medcodeid", med, keep, bounded).select(
+    gp = match_exact(observation.select("patid", "obsdate", "medcodeid"), "medcodeid", med, keep).select(
         "patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"), "feature", "category",
         F.lit(None).cast("int").alias("d_order"))
-    hd = match_prefix(hes_diagnosis.select("patid", "epistart", "ICD", "d_order"), "ICD", icd, keep, bounded,
+    hd = match_prefix(hes_diagnosis.select("patid", "epistart", "ICD", "d_order"), "ICD", icd, keep,
                       lengths.get("icd10")).select(
         "patid", F.col("epistart").alias("date"), F.lit("hes_icd10").alias("source"), "feature", "category",
         "d_order")
-    hp = match_prefix(hes_procedure.select("patid", "evdate", "OPCS"), "OPCS", opcs, keep, bounded,
+    hp = match_prefix(hes_procedure.select("patid", "evdate", "OPCS"), "OPCS", opcs, keep,
                       lengths.get("opcs4")).select(
         "patid", F.col("evdate").alias("date"), F.lit("hes_opcs4").alias("source"), "feature", "category",
         F.lit(None).cast("int").alias("d_order"))
@@ -117,8 +117,7 @@ def comorbidity_events(ex: Extract, base_conditions: Sequence[str] | None = None
     def build():
         lists = condition_codelists(ex.codes(), base_conditions)
         return coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
-                                      ex.table("hes_procedure"), ex.table("valid_dates"), lists,
-                                      ex.codes_bounded(), lengths=ex.code_lengths())
+                                      ex.table("hes_procedure"), ex.table("valid_dates"), lists, lengths=ex.code_lengths())
     settings = sorted(base_conditions) if base_conditions is not None else None
     return ex.stage(stage_name, build, EVENT_INPUTS, settings=settings)
 
@@ -131,19 +130,19 @@ def comorbidity_history(ex: Extract, grid: Sequence[_dt.date] = C.GRID_17,
 
 
 def prescription_events(drug_issue: DataFrame, codes: DataFrame, valid_dates: DataFrame,
-                        groups: Sequence[str], bounded: bool = True) -> DataFrame:
+                        groups: Sequence[str]) -> DataFrame:
     """Distinct valid (patid, drug_group, issuedate) prescriptions of the groups."""
     lists = (select_codelists(codes, names=list(groups), systems=["prodcode"])
              .select("code", F.col("feature").alias("drug_group")).distinct())
     rx = match_exact(drug_issue.select("patid", "issuedate", "prodcodeid"), "prodcodeid", lists,
-                     ["drug_group"], bounded)
+                     ["drug_group"])
     valid = within_follow_up(rx, valid_dates, "issuedate", "gp")
     return valid.select("patid", "drug_group", "issuedate").distinct()
 
 
 def medication_events(ex: Extract, groups: Sequence[str] = C.NONDM_DRUG_GROUPS) -> DataFrame:
     return ex.memo(f"medication_events:{','.join(groups)}", lambda: prescription_events(
-        ex.table("drug_issue"), ex.codes(), ex.table("valid_dates"), groups, ex.codes_bounded()))
+        ex.table("drug_issue"), ex.codes(), ex.table("valid_dates"), groups))
 
 
 def medication_history(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11,

@@ -56,18 +56,14 @@ def coded_events(ex: Extract, feature: str) -> DataFrame:
     Follow-up is not yet checked.
     """
     codes = ex.codes()
-    bounded = ex.codes_bounded()
     med = select_codelists(codes, names=[feature], systems=["medcode"]).select("code").distinct()
     icd = select_codelists(codes, names=[feature], systems=["icd10"]).select("code").distinct()
     opcs = select_codelists(codes, names=[feature], systems=["opcs4"]).select("code").distinct()
-    gp = match_exact(ex.table("observation").select("patid", "obsdate", "medcodeid"), "medcodeid", med, [],
-                     bounded).select("patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"),
+    gp = match_exact(ex.table("observation").select("patid", "obsdate", "medcodeid"), "medcodeid", med, []).select("patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"),
                                      F.lit(None).cast("int").alias("d_order"))
-    hd = match_prefix(ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order"), "ICD", icd, [],
-                      bounded, ex.code_lengths().get("icd10")).select("patid", F.col("epistart").alias("date"),
+    hd = match_prefix(ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order"), "ICD", icd, [], ex.code_lengths().get("icd10")).select("patid", F.col("epistart").alias("date"),
                                       F.lit("hes_icd10").alias("source"), "d_order")
-    hp = match_prefix(ex.table("hes_procedure").select("patid", "evdate", "OPCS"), "OPCS", opcs, [],
-                      bounded, ex.code_lengths().get("opcs4")).select("patid", F.col("evdate").alias("date"),
+    hp = match_prefix(ex.table("hes_procedure").select("patid", "evdate", "OPCS"), "OPCS", opcs, [], ex.code_lengths().get("opcs4")).select("patid", F.col("evdate").alias("date"),
                                       F.lit("hes_opcs4").alias("source"), F.lit(None).cast("int").alias("d_order"))
     return gp.unionByName(hd).unionByName(hp)
 

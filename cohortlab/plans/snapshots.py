@@ -47,23 +47,6 @@ def wide_history(history: DataFrame, key_col: str, names: Sequence[str], with_fl
     return pivot_wide(history, KEYS, key_col, names, measures)
 
 
-def history_columns(names: Sequence[str], with_flag: bool) -> list[str]:
-    cols = []
-    for n in names:
-        cols += [f"pre_index_date_earliest_{n}", f"pre_index_date_latest_{n}"]
-        if with_flag:
-            cols.append(f"pre_index_date_{n}")
-        cols.append(f"post_index_date_first_{n}")
-    return cols
-
-
-def baseline_columns(names: Sequence[str]) -> list[str]:
-    out = []
-    for b in names:
-        out += [f"pre{b}", f"pre{b}date", f"pre{b}datediff"]
-    return out
-
-
 def restrict(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.join(ids, "patid", "left_semi")
 
@@ -119,7 +102,7 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
     if include_causes:
         per_patient.append(restrict(causes_per_patient(
             ex.table("patient"), ex.table("observation"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
-            ex.codes(), ex.table("valid_dates"), ex.codes_bounded(), lengths=ex.code_lengths()), ids))
+            ex.codes(), ex.table("valid_dates"), lengths=ex.code_lengths()), ids))
     per_patient.append(death_causes(ex).drop("death_date"))
     if townsend is not None:
         per_patient.append(townsend.select("patid", "tds_2011"))
@@ -165,25 +148,36 @@ def ckd_snapshot(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11, model: DataF
     return ordered(snap, ["patid", "index_date", "first_ckd_date", "index_date_age", "index_date_ckd_dur_all"])
 
 
-def export_snapshot(ex: Extract, name: str, snap: DataFrame) -> DataFrame:
-    """Write a snapshot partitioned by index date (patid as text) and read it back."""
+def export_snapshot(ex: Extract, name: str, snap: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a snapshot partitioned by index date (patid as text) and read it back.
+
+    With ``folder`` it is written there, to ``<folder>/<name>``, which must not
+    exist yet; otherwise to the session's store.
+    """
     out = snap.withColumn("patid", F.col("patid").cast("string"))
+    if folder is not None:
+        path = f"{folder.rstrip('/')}/{name}"
+        out.write.partitionBy("index_date").parquet(path)
+        return ex.spark.read.parquet(path)
     return ex.stage(name, lambda: out, ALL_TABLES, partition_by=["index_date"])
 
 
-def hf_snapshot(ex: Extract, cohort: DataFrame, grid: Sequence[_dt.date] = C.HF_INDEX_DATE) -> DataFrame:
+def hf_snapshot(ex: Extract, cohort: DataFrame, grid: Sequence[_dt.date] = C.HF_INDEX_DATE,
+                townsend: DataFrame | None = None) -> DataFrame:
     snap = snapshot(ex, cohort, C.HF_STUDY, grid, "first_hf_date", "index_date_hf_dur_all",
-                    include_causes=False, with_risk=False)
+                    include_causes=False, with_risk=False, townsend=townsend)
     return ordered(snap, ["patid", "index_date", "first_hf_date", "index_date_age", "index_date_hf_dur_all"])
 
 
 def diabetes_snapshot(ex: Extract, cohort: DataFrame, grid: Sequence[_dt.date] = C.GRID_11,
-                      model: DataFrame | None = None, extra_medications: DataFrame | None = None) -> DataFrame:
+                      model: DataFrame | None = None, extra_medications: DataFrame | None = None,
+                      townsend: DataFrame | None = None) -> DataFrame:
     """Type 2 diabetes CKD snapshot: also needs diabetes diagnosed by the index date."""
     dm_ok = F.coalesce(F.col("dm_diag_date_all") <= F.col("index_date"), F.lit(False))
     c = cohort.withColumn("prac_region", F.lit(None).cast("int")) if "prac_region" not in cohort.columns else cohort
     snap = snapshot(ex, c, C.DM_CKD_STUDY, grid, "first_ckd_date", "index_date_ckd_dur_all",
-                    extra_active=dm_ok, include_causes=False, model=model, extra_medications=extra_medications)
+                    extra_active=dm_ok, include_causes=False, model=model, extra_medications=extra_medications,
+                    townsend=townsend)
     return ordered(snap, ["patid", "index_date", "first_ckd_date", "index_date_age", "index_date_ckd_dur_all"])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import CODELIST_VERSION
 from cohortlab.sources.schemas import SCHEMAS
-from cohortlab.sources.store import Store, fingerprint, list_files
+from cohortlab.sources.store import Store, fingerprint, folder_state
 
 # Bump when the logic of a stored stage changes, so old commits stop matching.
 STAGE_LOGIC_VERSION = 1
@@ -28,7 +28,8 @@ class Extract:
 
     def __init__(self, spark: SparkSession, root: str, version: str = CODELIST_VERSION,
                  store: Store | None = None, reuse: bool = False, params: dict | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, limits: DataFrame | None = None,
+                 units: DataFrame | None = None, acr_limits: tuple[float, float] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = version
@@ -36,9 +37,13 @@ class Extract:
         self.reuse = reuse
         self.params = dict(params or {})
         self._overrides = dict(overrides or {})
+        # Cleaning rules hold for the whole run, so every stage made under them carries them in its fingerprint.
+        self.limits, self.units, self.acr_limits = limits, units, acr_limits
+        if any(rule is not None for rule in (limits, units, acr_limits)):
+            from cohortlab.plans.biomarkers import table_hash
+            self.params["cleaning_rules"] = [table_hash(limits), table_hash(units), acr_limits]
         self._memo: dict[str, DataFrame] = {}
         self._files: dict[str, list] = {}
-        self._codes_bounded: bool | None = None
         self._code_lengths: dict[str, list[int]] | None = None
 
     @property
@@ -61,13 +66,6 @@ class Extract:
         return (self.table("codes").filter(F.col("version") == self.version)
                 .select("feature", "system", "code", "category").distinct())
 
-    def codes_bounded(self) -> bool:
-        """Whether the codelist release is small enough to broadcast (checked once)."""
-        if self._codes_bounded is None:
-            from cohortlab.operators.codes import codes_are_bounded
-            self._codes_bounded = codes_are_bounded(self.codes())
-        return self._codes_bounded
-
     def code_lengths(self) -> dict[str, list[int]]:
         """Distinct code lengths per code system of the release (collected once).
 
@@ -91,7 +89,7 @@ class Extract:
                 out.append((t, "override", id(self._overrides[t])))
                 continue
             if t not in self._files:
-                self._files[t] = list_files(self.spark, self.path(t))
+                self._files[t] = folder_state(self.spark, self.path(t))
             out.append((t, self._files[t]))
         return out
 
@@ -109,8 +107,9 @@ class Extract:
         version, run parameters and stage ``settings`` (such as the feature
         list it was built for) is read instead of recomputed.
         """
-        if name in self._memo:
-            return self._memo[name]
+        memo = f"{name} {fingerprint(settings)}"
+        if memo in self._memo:
+            return self._memo[memo]
         fp = fingerprint(name, STAGE_LOGIC_VERSION, self.version, sorted(self.params.items()),
                          settings, self.input_files(inputs))
         rec = self.store.committed(name, fp) if self.reuse else None
@@ -118,5 +117,5 @@ class Extract:
             df = self.store.read(rec)
         else:
             df = self.store.write(name, fp, build(), partition_by=partition_by)
-        self._memo[name] = df
+        self._memo[memo] = df
         return df

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.sources.schemas import EVENT_DATES, PATIENT_KEYED, SCHEMAS
-from cohortlab.sources.store import Store, fingerprint, list_files
+from cohortlab.sources.store import Store, fingerprint, folder_state
 
 ACCEPTED, NULL_DATE, UNKNOWN_PATIENT = "accepted", "null_date", "unknown_patient"
 INGEST_TABLES = ["patient", "practice", "valid_dates", "observation", "drug_issue", "hes_diagnosis",
@@ -63,9 +63,12 @@ def ingest_extract(spark: SparkSession, root: str, store: Store | None = None,
     for name in tables:
         path = f"{root}/{name}.parquet"
         df = spark.read.schema(SCHEMAS[name]).parquet(path)
-        fp = fingerprint("ingest", name, list_files(spark, path), list_files(spark, f"{root}/patient.parquet"))
-        written = store.write(f"ingest_{name}", fp, classify(name, df, patients), partition_by=["outcome"])
-        counts.append(written.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+        fp = fingerprint("ingest", name, folder_state(spark, path), folder_state(spark, f"{root}/patient.parquet"))
+        sorted_out = classify(name, df, patients)
+        accepted = store.write(f"ingest_{name}", fp, sorted_out.filter("outcome = 'accepted'"))
+        rejected = store.write(f"quarantine_{name}", fp, sorted_out.filter("outcome <> 'accepted'"))
+        counts.append(accepted.select("outcome").unionByName(rejected.select("outcome"))
+                      .groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "outcome", "row_count"))
     out = counts[0]
     for c in counts[1:]:

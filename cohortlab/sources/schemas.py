@@ -37,6 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
         *[(f"underlying_cause_{i}", S) for i in range(1, 4)],
         *[(f"cause_{i}", S) for i in range(1, 18)],
     ),
+    "area_imd": _struct(("lsoa_2011", S), ("imd_decile", I)),
+    "area_townsend": _struct(("lsoa_2011", S), ("tds_2011", F)),
     "diabetes_cohort": _struct(
         ("patid", L), ("diabetes_type", S), ("dm_diag_date_all", D), ("dm_dur_all", F),
         ("gender", I), ("dob", D), ("ethnicity_qrisk2", I), ("regstartdate", D),

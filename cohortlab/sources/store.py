@@ -33,34 +33,33 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for lineage cuts and stages."""
+    """The shared folder that the session's ``spark.checkpoint.dir`` names.
+
+    It is the folder itself, not the one that Spark makes in it anew for every
+    session, so that later sessions find what earlier ones stored.
+    """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named and sc.getCheckpointDir():
+        named = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not named:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        d = tempfile.mkdtemp(prefix="cohortlab-checkpoint-")
-        sc.setCheckpointDir(d)
-        d = sc.getCheckpointDir() or d
-    return d.rstrip("/")
+        named = tempfile.mkdtemp(prefix="cohortlab-checkpoint-")
+        sc.setCheckpointDir(named)
+    return named.rstrip("/")
+
 
+def folder_state(spark: SparkSession, path: str) -> list:
+    """Files, bytes and change time of a dataset, without listing its files in Python.
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every data file under ``path``."""
+    Enough to notice that files were added, removed or replaced by others.
+    """
     fs, p, _ = _hadoop(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return sorted(out)
+    summary = fs.getContentSummary(p)
+    return [path, summary.getFileCount(), summary.getLength(), fs.getFileStatus(p).getModificationTime()]
 
 
 def fingerprint(*parts: object) -> str:

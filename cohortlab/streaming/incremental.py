@@ -35,7 +35,7 @@ def batch_partials(batch: DataFrame, lists: DataFrame, limits: DataFrame | None
     """Sum and count of clean values per patient, biomarker and day of one batch."""
     obs = batch.select("patid", "obsdate", "medcodeid", "testvalue", "numunitid").filter(
         F.col("testvalue").isNotNull() & F.col("obsdate").isNotNull())
-    raw = match_exact(obs, "medcodeid", lists, ["biomarker"], True)
+    raw = match_exact(obs, "medcodeid", lists, ["biomarker"])
     cleaned = apply_limits(harmonise_units(raw), limits, units)
     return cleaned.groupBy("patid", "biomarker", F.col("obsdate").alias("date")).agg(
         F.sum("testvalue").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
@@ -50,7 +50,7 @@ class IncrementalSeries:
         self.name = name
         lists = (select_codelists(codes, names=C.BIOMARKERS, systems=["medcode"])
                  .select("code", F.col("feature").alias("biomarker")).distinct())
-        self.lists = F.broadcast(lists)
+        self.lists = lists
 
     @property
     def checkpoint(self) -> str:

@@ -6,10 +6,8 @@ TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 extracts
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,22 +33,3 @@ def spark():
         s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
-
-
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    return v
-
-
-def same_rows(left, right, places: int = 6) -> tuple[bool, str]:
-    """Compare two row lists as multisets, floats rounded to ``places``."""
-    a = Counter(tuple(_norm(v, places) for v in r) for r in left)
-    b = Counter(tuple(_norm(v, places) for v in r) for r in right)
-    if a == b:
-        return True, ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, f"{sum(a.values())} vs {sum(b.values())} rows; only left {only_a}; only right {only_b}"

@@ -59,7 +59,7 @@ def test_condition_events_scan_each_fact_table_once(extract):
     ex = extract
     lists = H.condition_codelists(ex.codes())
     events = H.coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
-                                      ex.table("hes_procedure"), ex.table("valid_dates"), lists, True)
+                                      ex.table("hes_procedure"), ex.table("valid_dates"), lists)
     text = plan_text(events)
     assert_jvm_only(text)
     for table in ("observation", "hes_diagnosis", "hes_procedure"):

@@ -18,7 +18,7 @@ from cohortlab.sources.loaders import load_area_lookups, load_codelists
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.store import Store
 from cohortlab.streaming.incremental import IncrementalSeries
-from conftest import same_rows
+from row_sets import same_rows
 
 D = dt.date
 
