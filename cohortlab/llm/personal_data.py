@@ -37,8 +37,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _GROUPS = re.compile(r"[0-9(][0-9 ().-]{8,}")
-#: Pieces of text that may hold personal data, with some context.
-_PIECE = r"[\s\S]{0,30}(?:[0-9]{3}|@)[\s\S]{0,60}"
+#: What every kind of data holds, and the context that is cut out with it for training.
+_MARK = re.compile(r"[0-9]{3}|@")
+_BEFORE, _AFTER = 30, 60
 _SYMBOLS = 40
 
 
@@ -103,6 +104,19 @@ def symbols(text: str) -> np.ndarray:
     return np.where(points < 128, _TABLE[np.minimum(points, 127)], 1)
 
 
+def marked_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut out all places of the texts that may hold personal data, with some context; no two overlap."""
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            pieces = []
+            for text in pc.fill_null(part.column("text"), "").to_pylist():
+                upto = 0
+                while mark := _MARK.search(text, upto):
+                    pieces.append(text[max(upto, mark.start() - _BEFORE): mark.end() + _AFTER])
+                    upto = mark.end() + _AFTER
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string())], ["piece"])
+
+
 def fit_tagger(pieces: list[str], seed: int = 0, steps: int = TRAINING_STEPS) -> Tagger | None:
     """Train on pieces of text that the rules label; None if there is nothing to learn from.
 
@@ -171,7 +185,7 @@ def find_personal_data(docs: DataFrame, seed: int = 0, sample: int = SAMPLE) ->
     overlap one of the rules are left out. Null and empty texts have none. The
     tagger is fitted to `sample` pieces of the documents at most, on the driver.
     """
-    pieces = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(_PIECE), 0)).alias("piece"))
+    pieces = (docs.select("text").mapInArrow(marked_pieces, "piece string")
               .orderBy(F.xxhash64("piece"), "piece").limit(sample).collect())
     tagger = fit_tagger([r["piece"] for r in pieces], seed)
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
