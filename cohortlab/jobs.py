@@ -19,6 +19,7 @@ from cohortlab.plans import demographics as D
 from cohortlab.plans import frailty as FR
 from cohortlab.plans import history as H
 from cohortlab.plans import kidney as S
+from cohortlab.plans import outcomes as O
 from cohortlab.plans import quality as Q
 from cohortlab.plans import risk as R
 from cohortlab.plans import smoking as SM
@@ -216,6 +217,11 @@ def medication_history(spark: SparkSession, root: str) -> DataFrame:
         "post_index_date_first")
 
 
+def drug_class_events(spark: SparkSession, root: str) -> DataFrame:
+    """Glucose-lowering prescriptions by class, combinations in both, insulin as its own group."""
+    return H.drug_class_events(_ex(spark, root).table("glucose_issue"))
+
+
 def bp_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Current, repeated blood-pressure treatment per patient and index date."""
     return R.bp_treatment_from_history(H.medication_history(_ex(spark, root), C.GRID_11, C.NONDM_DRUG_GROUPS))
@@ -286,6 +292,43 @@ def risk_eligibility(spark: SparkSession, root: str) -> DataFrame:
     return R.eligibility(R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11)))
 
 
+def _model(ex: Extract, model: DataFrame | None) -> DataFrame:
+    return ex.table("risk_model") if model is None else model
+
+
+def risk_score(spark: SparkSession, root: str, model: DataFrame | None = None) -> DataFrame:
+    """Ten-year risk and linear predictor per active CKD patient and index date.
+
+    ``model`` replaces the extract's own coefficient table (see
+    :func:`cohortlab.plans.risk.apply_risk_model`); scores are NULL where the
+    inputs are not eligible.
+    """
+    ex = _ex(spark, root)
+    spine = SN.risk_spine(ex, C.GRID_11, for_score=True)
+    inputs = spine.select("patid", "index_date", *[c.alias(n) for n, c in R.score_input_columns(spine).items()])
+    return R.masked_risk(inputs, _model(ex, model))
+
+
+# Outcomes -----------------------------------------------------------------
+
+def ckd_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """New CKD cases and person-years at risk per calendar year, gender and age band."""
+    ex = _ex(spark, root)
+    return O.incidence(D.demographics(ex), K.ckd_cohort(ex))
+
+
+def ckd_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly eGFR slope and first confirmed 40% decline per CKD patient."""
+    ex = _ex(spark, root)
+    return O.progression(B.egfr_series(ex), K.ckd_cohort(ex))
+
+
+def ckd_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Survival after the first CKD date by stage at diagnosis, cardiovascular deaths counted apart."""
+    ex = _ex(spark, root)
+    return O.survival(K.ckd_cohort(ex), S.gated_stage_onsets(ex), D.death_causes(ex))
+
+
 # Counts and checks --------------------------------------------------------
 
 def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -330,24 +373,25 @@ def comorbidity_prevalence(spark: SparkSession, root: str) -> DataFrame:
 
 def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
                         folder: str | None = None) -> DataFrame:
-    """Final CKD table, written partitioned by index date (risk columns need a model).
+    """Final CKD table, written partitioned by index date; ``model`` replaces the extract's own risk model.
 
     With ``folder`` the table is written there, and the prevalence counts
     beside it.
     """
     ex = _ex(spark, root)
-    out = SN.export_snapshot(ex, "ckd_snapshot", SN.ckd_snapshot(ex, C.GRID_11, model, D.townsend_scores(ex)), folder)
+    snap = SN.ckd_snapshot(ex, C.GRID_11, _model(ex, model), D.townsend_scores(ex))
+    out = SN.export_snapshot(ex, "ckd_snapshot", snap, folder)
     if folder is not None:
         _prevalence(ex).write.parquet(f"{folder.rstrip('/')}/prevalence_counts")
     return out
 
 
 def diabetes_ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
-                                 extra_medications: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+                                 folder: str | None = None) -> DataFrame:
     """Final type 2 diabetes CKD table, written partitioned by index date (to ``folder`` if given)."""
     ex = _ex(spark, root)
-    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, model, extra_medications,
-                                D.townsend_scores(ex))
+    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, _model(ex, model),
+                                H.drug_class_events(ex.table("glucose_issue")), D.townsend_scores(ex))
     return SN.export_snapshot(ex, "diabetes_ckd_snapshot", snap, folder)
 
 
@@ -378,27 +422,11 @@ def staged_rerun(spark: SparkSession, root: str) -> DataFrame:
     return K.ckd_cohort(_ex(spark, root, reuse=True))
 
 
-def risk_score(spark: SparkSession, root: str, model: DataFrame) -> DataFrame:
-    """Ten-year risk and linear predictor per active CKD patient and index date.
-
-    ``model`` is the sex-specific coefficient table described in
-    :func:`cohortlab.plans.risk.apply_risk_model`; scores are NULL where the
-    inputs are not eligible.
-    """
-    inputs = R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11))
-    return R.masked_risk(inputs, model)
-
-
 def townsend_scores(spark: SparkSession, root: str) -> DataFrame:
     """Median area Townsend score of each patient's deprivation decile."""
     return D.townsend_scores(_ex(spark, root))
 
 
-def drug_class_events(oha: DataFrame, insulin: DataFrame) -> DataFrame:
-    """Glucose-lowering prescriptions by class, combinations in both, insulin merged."""
-    return H.drug_class_events(oha, insulin)
-
-
 def refresh_demographics(spark: SparkSession, root: str, stage: str = "demographics_current",
                          initial: DataFrame | None = None) -> DataFrame:
     """Merge the demographics of the extract at ``root`` into the stored table.

@@ -154,23 +154,19 @@ def medication_history(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11,
     return grid_history(ev, ["patid", "drug_group"], "issuedate", grid, with_flag=False)
 
 
-def drug_class_events(oha: DataFrame, insulin: DataFrame, classes: Sequence[str] = C.DM_DRUG_CLASSES) -> DataFrame:
-    """Glucose-lowering prescriptions by drug class.
+def drug_class_events(issues: DataFrame, classes: Sequence[str] = C.DM_DRUG_CLASSES) -> DataFrame:
+    """Glucose-lowering prescriptions by drug class, as (patid, drug_group, issuedate).
 
     A combination product counts once in each of its two classes; class
-    ``INS`` joins the insulin prescriptions as group ``insulin``.  Repeated
-    prescriptions stay (the history aggregates take min and max).  No
-    follow-up check is applied here.
+    ``INS`` becomes group ``insulin``.  Repeated prescriptions stay (the
+    history aggregates take min and max), those without a date or a known class
+    are left out.  No follow-up check is applied here.
     """
-    cls = F.explode(F.array_distinct(F.filter(F.array(F.col("drug_class_1"), F.col("drug_class_2")),
-                                              lambda x: x.isNotNull())))
-    exploded = oha.select("patid", "date", cls.alias("drug_class"))
-    by_class = exploded.filter(F.col("drug_class").isin(list(classes))).select(
-        "patid", F.col("drug_class").alias("drug_group"), F.col("date").alias("issuedate"))
-    ins = exploded.filter(F.col("drug_class") == C.INSULIN_CLASS).select(
-        "patid", F.lit(C.INSULIN_GROUP).alias("drug_group"), F.col("date").alias("issuedate"))
-    plain = insulin.select("patid", F.lit(C.INSULIN_GROUP).alias("drug_group"), F.col("date").alias("issuedate"))
-    return by_class.unionByName(ins).unionByName(plain)
+    both = F.array_distinct(F.array_compact(F.array("drug_class_1", "drug_class_2")))
+    by_class = issues.filter(F.col("issuedate").isNotNull()).select("patid", F.explode(both).alias("_class"), "issuedate")
+    group = F.when(F.col("_class") == C.INSULIN_CLASS, F.lit(C.INSULIN_GROUP)).otherwise(F.col("_class"))
+    return (by_class.filter(F.col("_class").isin([*classes, C.INSULIN_CLASS]))
+            .select("patid", group.alias("drug_group"), "issuedate"))
 
 
 def valid_events_by_rule(observation: DataFrame, hes_diagnosis: DataFrame, hes_procedure: DataFrame,
@@ -278,6 +274,15 @@ WHERE d.issuedate >= v.min_dob AND d.issuedate <= v.gp_end_date
 MEDICATION_HISTORY_SQL = history_sql(
     f"SELECT patid, drug_group, issuedate AS date FROM ({MEDICATION_EVENTS_SQL})", "drug_group", C.GRID_11, False)
 
+# Glucose-lowering prescriptions by drug class, combinations in both, as plain SQL.
+DRUG_CLASS_EVENTS_SQL = f"""
+SELECT patid, CASE c WHEN '{C.INSULIN_CLASS}' THEN '{C.INSULIN_GROUP}' ELSE c END AS drug_group, issuedate FROM (
+  SELECT patid, drug_class_1 AS c, issuedate FROM glucose_issue
+  UNION ALL
+  SELECT patid, drug_class_2, issuedate FROM glucose_issue WHERE drug_class_2 IS DISTINCT FROM drug_class_1)
+WHERE issuedate IS NOT NULL AND c IN ({sql_in(C.DM_DRUG_CLASSES + [C.INSULIN_CLASS])})
+"""
+
 # Coded events kept under the GP, hospital history and hospital staging rules, as plain SQL.
 VALID_EVENTS_BY_SOURCE_SQL = f"""
 SELECT o.patid, 'gp' AS source, o.obsdate AS date, CAST(o.medcodeid AS VARCHAR) AS code, 'gp' AS rule

@@ -26,7 +26,7 @@ from cohortlab.plans import risk as R
 from cohortlab.plans import smoking as SM
 from cohortlab.plans.causes import causes_per_patient
 from cohortlab.plans.cohorts import active_on_dates, ckd_cohort
-from cohortlab.plans.demographics import death_causes
+from cohortlab.plans.demographics import death_causes, townsend_scores
 from cohortlab.plans.kidney import gated_stage_onsets, stage_at_dates
 from cohortlab.sources.extract import Extract
 
@@ -34,7 +34,8 @@ KEYS = ["patid", "index_date"]
 # Risk inputs kept in the snapshot besides the features they come from.
 RISK_EXTRA = ["precholhdl", "ckd45", "cvd", "dm_duration_cat"]
 ALL_TABLES = ["patient", "practice", "valid_dates", "observation", "drug_issue", "hes_diagnosis",
-              "hes_procedure", "hes_patient", "patient_imd", "death", "diabetes_cohort", "codes"]
+              "hes_procedure", "hes_patient", "patient_imd", "death", "diabetes_cohort", "codes",
+              "glucose_issue", "risk_model", "area_imd", "area_townsend"]
 
 
 def wide_history(history: DataFrame, key_col: str, names: Sequence[str], with_flag: bool) -> DataFrame:
@@ -113,14 +114,9 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
         # The score is row-wise arithmetic on the spine's own columns, so its
         # inputs are added as columns (and dropped again) rather than scored
         # separately and joined back, which would repeat the whole plan.
-        risk_cols = R.risk_input_columns(spine)
+        risk_cols = R.score_input_columns(spine)
         spine = spine.withColumns({n: risk_cols[n] for n in RISK_EXTRA})
         model_cols = {n: c for n, c in risk_cols.items() if n not in RISK_EXTRA and n != "bp_meds"}
-        model_cols.update({
-            "ethrisk": F.col("ethnicity_qrisk2"), "smoking": F.col("qrisk2_smoking_cat"),
-            "fh_cvd": F.col("pre_index_date_fh_premature_cvd"), "af": F.col("pre_index_date_af"),
-            "rheumatoid_arth": F.col("pre_index_date_rheumatoidarthritis"),
-            "town": F.col("tds_2011") if townsend is not None else F.lit(None).cast("double")})
         clash = sorted(set(model_cols) & set(spine.columns))
         if clash:
             raise ValueError(f"risk input names already used by the snapshot: {clash}")
@@ -181,8 +177,9 @@ def diabetes_snapshot(ex: Extract, cohort: DataFrame, grid: Sequence[_dt.date] =
     return ordered(snap, ["patid", "index_date", "first_ckd_date", "index_date_age", "index_date_ckd_dur_all"])
 
 
-def risk_spine(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11) -> DataFrame:
-    """Active CKD rows with just the features the risk inputs need."""
+def risk_spine(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11, for_score: bool = False) -> DataFrame:
+    """Active CKD rows with just the features the risk inputs need, or also those of a risk model."""
+    conditions = C.RISK_CVD_CONDITIONS + (["fh_premature_cvd", "af", "rheumatoidarthritis"] if for_score else [])
     cohort = ckd_cohort(ex)
     active = active_on_dates(cohort, grid)
     ids = cohort.select("patid")
@@ -191,13 +188,17 @@ def risk_spine(ex: Extract, grid: Sequence[_dt.date] = C.GRID_11) -> DataFrame:
     lo, hi = C.BASELINE_WINDOW
     base = R.wide_baselines(grid_nearest(series, ["patid", "biomarker"], "date", "value", grid, lo, hi), needed)
     stages = stage_at_dates(restrict(gated_stage_onsets(ex), ids), grid)
-    events = restrict(H.comorbidity_events(ex, C.RISK_CVD_CONDITIONS, stage_name="risk_cvd_events"), ids)
+    events = restrict(H.comorbidity_events(ex, conditions, stage_name="risk_cvd_events"), ids)
     comorb = wide_history(grid_history(events, ["patid", "condition"], "date", grid), "condition",
-                          C.RISK_CVD_CONDITIONS, with_flag=True)
+                          conditions, with_flag=True)
     meds = restrict(H.medication_events(ex, C.BP_DRUG_GROUPS), ids)
     bp = R.bp_treatment_from_history(grid_history(meds, ["patid", "drug_group"], "issuedate", grid,
                                                   with_flag=False))
     spine = active
     for part in (base, stages, comorb, bp.select(*KEYS, "bp_meds")):
         spine = spine.join(part, KEYS, "left")
+    if for_score:
+        smoking = SM.intensity_at_dates(restrict(SM.smoking_events(ex), ids), grid)
+        spine = (spine.join(smoking.select(*KEYS, "qrisk2_smoking_cat"), KEYS, "left")
+                 .join(townsend_scores(ex).select("patid", "tds_2011"), "patid", "left"))
     return spine

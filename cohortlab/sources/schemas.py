@@ -44,6 +44,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("gender", I), ("dob", D), ("ethnicity_qrisk2", I), ("regstartdate", D),
         ("gp_end_date", D), ("death_date", D),
     ),
+    "glucose_issue": _struct(("patid", L), ("issuedate", D), ("drug_class_1", S), ("drug_class_2", S)),
+    "risk_model": _struct(("sex", S), ("term", S), ("coefficient", F), ("centre", F), ("default_value", F)),
     "codes": _struct(("version", S), ("feature", S), ("system", S), ("code", S), ("category", S)),
 }
 
