@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 # Codelist version of the complete release used by every study.
 CODELIST_VERSION = "2024-06-01"
+# The release before it, which is incomplete.
+OLD_CODELIST_VERSION = "2023-01-15"
 
 # Hospital (HES) records are complete up to this date; later rows are ignored
 # by the history rule.
@@ -73,6 +75,11 @@ ALBUMIN_URINE_UNITS = [183]
 CREATININE_URINE_UNITS = [218, 285]
 CREATININE_URINE_MICROMOL_UNIT = 285
 
+# Plausible ranges (inclusive) and accepted units of the limit audit; None accepts a missing unit.
+AUDIT_RANGES = {"creatinine_blood": (20.0, 2500.0), "hba1c": (20.0, 195.0), "sbp": (50.0, 300.0), "acr": (0.1, 1000.0)}
+AUDIT_UNITS = {"creatinine_blood": [142, None], "hba1c": [97, None], "albumin_urine": ALBUMIN_URINE_UNITS,
+               "creatinine_urine": CREATININE_URINE_UNITS}
+
 # CKD stage bands on eGFR: upper bound (exclusive) and label, most severe first.
 STAGE_BANDS = [(15, "stage_5"), (30, "stage_4"), (45, "stage_3b"), (60, "stage_3a"), (90, "stage_2")]
 STAGE_TOP = "stage_1"
@@ -172,6 +179,8 @@ INSULIN_GROUP = "insulin"
 # Blood-pressure treatment groups and the recency rule.
 BP_DRUG_GROUPS = ["ace_inhibitors", "beta_blockers", "ca_channel_blockers", "thiazide_diuretics"]
 BP_RECENT_DAYS = 28
+# Ten-year risk in percent from which a patient counts as high risk.
+HIGH_RISK = 10.0
 
 # Smoking: status categories, windows and intensity rules.
 SMOKING_ACTIVE, SMOKING_EX, SMOKING_NON = "Active smoker", "Ex-smoker", "Non-smoker"

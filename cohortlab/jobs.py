@@ -14,17 +14,21 @@ from cohortlab import config as C
 from cohortlab.operators.codes import match_exact, match_prefix, select_codelists
 from cohortlab.plans import biomarkers as B
 from cohortlab.plans import causes as CA
+from cohortlab.plans import codelists as CL
 from cohortlab.plans import cohorts as K
+from cohortlab.plans import comparators as CO
 from cohortlab.plans import demographics as D
 from cohortlab.plans import frailty as FR
 from cohortlab.plans import history as H
 from cohortlab.plans import kidney as S
 from cohortlab.plans import outcomes as O
 from cohortlab.plans import quality as Q
+from cohortlab.plans import release as RL
 from cohortlab.plans import risk as R
 from cohortlab.plans import smoking as SM
 from cohortlab.plans import snapshots as SN
 from cohortlab.sources.extract import Extract
+from cohortlab.sources.store import checkpoint_root
 
 
 def _ex(spark: SparkSession, root: str, **kw) -> Extract:
@@ -64,6 +68,21 @@ def baseline_height(spark: SparkSession, root: str) -> DataFrame:
     return B.baseline_height(_ex(spark, root), C.GRID_17)
 
 
+def biomarker_limit_audit(spark: SparkSession, root: str, limits: DataFrame | None = None,
+                          units: DataFrame | None = None) -> DataFrame:
+    """Raw biomarker readings kept or rejected under range and unit limits, and why.
+
+    Without ``limits`` (biomarker, lo, hi) or ``units`` (biomarker, numunitid)
+    the study's own apply.  The daily means of the kept readings are stored.
+    """
+    if limits is None:
+        limits = spark.createDataFrame([(b, *r) for b, r in C.AUDIT_RANGES.items()], "biomarker string, lo double, hi double")
+    if units is None:
+        units = spark.createDataFrame([(b, u) for b, accepted in C.AUDIT_UNITS.items() for u in accepted],
+                                      "biomarker string, numunitid int")
+    return B.limit_audit(_ex(spark, root, limits=limits, units=units))
+
+
 # Kidney staging -----------------------------------------------------------
 
 def stage_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +179,12 @@ def diabetes_ckd_cohort(spark: SparkSession, root: str) -> DataFrame:
     return K.diabetes_ckd_cohort(_ex(spark, root))
 
 
+def matched_comparators(spark: SparkSession, root: str) -> DataFrame:
+    """Up to four patients without CKD per new CKD patient, matched by sex, region and age."""
+    ex = _ex(spark, root)
+    return CO.matched_comparators(D.demographics(ex), K.ckd_cohort(ex))
+
+
 # Code matching ------------------------------------------------------------
 
 def codelist_select(spark: SparkSession, root: str) -> DataFrame:
@@ -167,6 +192,14 @@ def codelist_select(spark: SparkSession, root: str) -> DataFrame:
     return select_codelists(_ex(spark, root).table("codes"), version=C.CODELIST_VERSION, pattern="efi_.*")
 
 
+def codelist_version_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Codes and patients that each codelist gains and loses with the current release."""
+    ex = _ex(spark, root)
+    return CL.version_impact(ex.table("codes"), {
+        "medcode": (ex.table("observation"), "medcodeid"), "prodcode": (ex.table("drug_issue"), "prodcodeid"),
+        "icd10": (ex.table("hes_diagnosis"), "ICD"), "opcs4": (ex.table("hes_procedure"), "OPCS")})
+
+
 def match_codes_exact(spark: SparkSession, root: str) -> DataFrame:
     """GP observations tagged with every medical-code list they belong to."""
     ex = _ex(spark, root)
@@ -309,6 +342,12 @@ def risk_score(spark: SparkSession, root: str, model: DataFrame | None = None) -
     return R.masked_risk(inputs, _model(ex, model))
 
 
+def diabetes_risk_sensitivity(spark: SparkSession, root: str, model: DataFrame | None = None) -> DataFrame:
+    """Change in diabetes patients' ten-year risk when type 2 and the latest calcium-channel blocker date count."""
+    ex = _ex(spark, root)
+    return R.risk_sensitivity(_diabetes_snapshot(ex, model), _model(ex, model))
+
+
 # Outcomes -----------------------------------------------------------------
 
 def ckd_incidence(spark: SparkSession, root: str) -> DataFrame:
@@ -344,8 +383,11 @@ def _prevalence(ex: Extract) -> DataFrame:
 
 def diabetes_prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
     """CKD prevalence among active type 2 diabetes patients per index date."""
-    ex = _ex(spark, root)
-    return Q.diabetes_prevalence(spark, ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
+    return _diabetes_prevalence(_ex(spark, root))
+
+
+def _diabetes_prevalence(ex: Extract) -> DataFrame:
+    return Q.diabetes_prevalence(ex.spark, ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
 
 
 def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
@@ -371,6 +413,19 @@ def comorbidity_prevalence(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots ----------------------------------------------------------------
 
+def _ckd_snapshot(ex: Extract, model: DataFrame | None) -> DataFrame:
+    return SN.ckd_snapshot(ex, C.GRID_11, _model(ex, model), D.townsend_scores(ex))
+
+
+def _diabetes_snapshot(ex: Extract, model: DataFrame | None) -> DataFrame:
+    return SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, _model(ex, model),
+                                H.drug_class_events(ex.table("glucose_issue")), D.townsend_scores(ex))
+
+
+def _hf_snapshot(ex: Extract) -> DataFrame:
+    return SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE, D.townsend_scores(ex))
+
+
 def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
                         folder: str | None = None) -> DataFrame:
     """Final CKD table, written partitioned by index date; ``model`` replaces the extract's own risk model.
@@ -379,8 +434,7 @@ def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None
     beside it.
     """
     ex = _ex(spark, root)
-    snap = SN.ckd_snapshot(ex, C.GRID_11, _model(ex, model), D.townsend_scores(ex))
-    out = SN.export_snapshot(ex, "ckd_snapshot", snap, folder)
+    out = SN.export_snapshot(ex, "ckd_snapshot", _ckd_snapshot(ex, model), folder)
     if folder is not None:
         _prevalence(ex).write.parquet(f"{folder.rstrip('/')}/prevalence_counts")
     return out
@@ -390,16 +444,36 @@ def diabetes_ckd_snapshot_export(spark: SparkSession, root: str, model: DataFram
                                  folder: str | None = None) -> DataFrame:
     """Final type 2 diabetes CKD table, written partitioned by index date (to ``folder`` if given)."""
     ex = _ex(spark, root)
-    snap = SN.diabetes_snapshot(ex, K.diabetes_ckd_cohort(ex), C.GRID_11, _model(ex, model),
-                                H.drug_class_events(ex.table("glucose_issue")), D.townsend_scores(ex))
-    return SN.export_snapshot(ex, "diabetes_ckd_snapshot", snap, folder)
+    return SN.export_snapshot(ex, "diabetes_ckd_snapshot", _diabetes_snapshot(ex, model), folder)
 
 
 def hf_snapshot_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Final heart-failure table on 2024-03-01, written partitioned by index date (to ``folder`` if given)."""
     ex = _ex(spark, root)
-    return SN.export_snapshot(ex, "hf_snapshot", SN.hf_snapshot(ex, K.hf_cohort(ex), C.HF_INDEX_DATE,
-                                                                 D.townsend_scores(ex)), folder)
+    return SN.export_snapshot(ex, "hf_snapshot", _hf_snapshot(ex), folder)
+
+
+def study_release(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all cohort snapshots, both prevalence tables and their manifest; return the manifest.
+
+    Every run writes a new folder inside ``folder`` (by default ``releases``
+    in the session's checkpoint folder), with one dataset per cohort and
+    index date.
+    """
+    ex = _ex(spark, root)
+    release = RL.new_release_folder(folder or f"{checkpoint_root(spark)}/releases")
+    datasets = [("ckd", _ckd_snapshot(ex, None), "first_ckd_date", C.GRID_11),
+                ("diabetes_ckd", _diabetes_snapshot(ex, None), "first_ckd_date", C.GRID_11),
+                ("hf", _hf_snapshot(ex), "first_hf_date", C.HF_INDEX_DATE)]
+    manifest = None
+    for cohort, snapshot, first_date, grid in datasets:
+        written = SN.export_snapshot(ex, f"{cohort}_snapshot", snapshot, release)
+        rows = RL.manifest_rows(spark, cohort, written, first_date, grid)
+        manifest = rows if manifest is None else manifest.unionByName(rows)
+    _prevalence(ex).write.parquet(f"{release}/prevalence_counts")
+    _diabetes_prevalence(ex).write.parquet(f"{release}/diabetes_prevalence_counts")
+    manifest.write.parquet(f"{release}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{release}/manifest")
 
 
 # Ingest, reruns and refreshes ----------------------------------------------

@@ -26,23 +26,27 @@ SERIES_INPUTS = ["observation", "codes", "valid_dates"]
 EGFR_INPUTS = SERIES_INPUTS + ["patient"]
 
 
-def harmonise_units(raw: DataFrame) -> DataFrame:
-    """Rescale haemoglobin, HbA1c and urine creatinine; filter urine units.
+def converted_value() -> F.Column:
+    """The test value in its biomarker's common unit.
 
     Haemoglobin below 30 is taken as g/dL and multiplied by 10; HbA1c at or
     below 20 is taken as percent and converted to mmol/mol; urine creatinine
-    in unit 285 is divided by 1000.  Urine albumin keeps unit 183 only, urine
-    creatinine units 218 and 285 only.
+    in unit 285 is divided by 1000.
     """
     b, v, u = F.col("biomarker"), F.col("testvalue"), F.col("numunitid")
-    value = (F.when((b == "haemoglobin") & (v < 30), v * 10)
-             .when((b == "hba1c") & (v <= 20), (v - F.lit(2.152)) / F.lit(0.09148))
-             .when((b == "creatinine_urine") & (u == C.CREATININE_URINE_MICROMOL_UNIT), v / 1000)
-             .otherwise(v))
+    return (F.when((b == "haemoglobin") & (v < 30), v * 10)
+            .when((b == "hba1c") & (v <= 20), (v - F.lit(2.152)) / F.lit(0.09148))
+            .when((b == "creatinine_urine") & (u == C.CREATININE_URINE_MICROMOL_UNIT), v / 1000)
+            .otherwise(v))
+
+
+def harmonise_units(raw: DataFrame) -> DataFrame:
+    """Convert values to common units; keep urine albumin in unit 183 and urine creatinine in 218 and 285 only."""
+    b, u = F.col("biomarker"), F.col("numunitid")
     keep = (F.when(b == "albumin_urine", F.coalesce(u.isin(C.ALBUMIN_URINE_UNITS), F.lit(False)))
             .when(b == "creatinine_urine", F.coalesce(u.isin(C.CREATININE_URINE_UNITS), F.lit(False)))
             .otherwise(F.lit(True)))
-    return raw.withColumn("testvalue", value).filter(keep)
+    return raw.withColumn("testvalue", converted_value()).filter(keep)
 
 
 def apply_limits(series: DataFrame, limits: DataFrame | None, units: DataFrame | None) -> DataFrame:
@@ -60,22 +64,73 @@ def apply_limits(series: DataFrame, limits: DataFrame | None, units: DataFrame |
                .filter(exempt | F.col("_lo").isNull() | F.col("testvalue").between(F.col("_lo"), F.col("_hi")))
                .drop("_lo", "_hi"))
     if units is not None:
-        accepted = units.groupBy("biomarker").agg(
-            F.collect_set("numunitid").alias("_units"), F.max(F.col("numunitid").isNull()).alias("_null_ok"))
-        unit_ok = F.when(F.col("numunitid").isNull(), F.col("_null_ok")).otherwise(F.array_contains("_units", F.col("numunitid")))
-        out = (out.join(accepted, "biomarker", "left").filter(exempt | F.col("_units").isNull() | unit_ok)
+        out = (out.join(accepted_units(units), "biomarker", "left").filter(exempt | unit_accepted())
                .drop("_units", "_null_ok"))
     return out
 
 
+def accepted_units(units: DataFrame) -> DataFrame:
+    """One row per biomarker with its accepted units, and whether a missing unit is accepted."""
+    return units.groupBy("biomarker").agg(
+        F.collect_set("numunitid").alias("_units"), F.max(F.col("numunitid").isNull()).alias("_null_ok"))
+
+
+def unit_accepted() -> F.Column:
+    """Whether the unit of a row joined to :func:`accepted_units` is accepted or not limited."""
+    listed = F.when(F.col("numunitid").isNull(), F.col("_null_ok")).otherwise(
+        F.array_contains("_units", F.col("numunitid")))
+    return F.col("_units").isNull() | listed
+
+
+def matched_readings(observation: DataFrame, codes: DataFrame) -> DataFrame:
+    """Observations of the 16 biomarkers, one row per reading and biomarker."""
+    lists = (select_codelists(codes, names=C.BIOMARKERS, systems=["medcode"])
+             .select("code", F.col("feature").alias("biomarker")).distinct())
+    obs = observation.select("patid", "obsdate", "medcodeid", "testvalue", "numunitid")
+    return match_exact(obs, "medcodeid", lists, ["biomarker"])
+
+
+def audited_days(readings: DataFrame, valid_dates: DataFrame, limits: DataFrame, units: DataFrame) -> DataFrame:
+    """Readings per patient, biomarker, day and outcome, with the sum of their values.
+
+    The outcome is the first that applies: ``no_value``, ``out_of_range``,
+    ``wrong_unit``, ``outside_follow_up``, else ``kept``.  ``limits``
+    (biomarker, lo, hi) and ``units`` (biomarker, numunitid) limit only what
+    they list.  Readings are summed up per day before the follow-up check, so
+    that a patient with very many of them brings few rows to the join.
+    """
+    lim = limits.select("biomarker", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+    value = F.col("testvalue")
+    fault = (F.when(value.isNull(), F.lit("no_value"))
+             .when(~value.between(F.col("_lo"), F.col("_hi")), F.lit("out_of_range"))
+             .when(~unit_accepted(), F.lit("wrong_unit")))
+    days = (readings.withColumn("testvalue", converted_value())
+            .join(lim, "biomarker", "left").join(accepted_units(units), "biomarker", "left")
+            .groupBy("patid", "biomarker", F.col("obsdate").alias("date"), fault.alias("_fault"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("testvalue").alias("value_sum")))
+    inside = F.coalesce(F.col("date").between(F.col("min_dob"), F.col("gp_end_date")), F.lit(False))
+    outcome = F.coalesce("_fault", F.when(inside, F.lit("kept")).otherwise(F.lit("outside_follow_up")))
+    return (days.join(valid_dates.select("patid", "min_dob", "gp_end_date"), "patid", "left")
+            .select("patid", "biomarker", "date", outcome.alias("outcome"), "readings", "value_sum"))
+
+
+def limit_audit(ex: Extract) -> DataFrame:
+    """Readings per biomarker and outcome under the run's limits and units.
+
+    The daily means of the kept readings are stored as stage
+    ``limited_biomarkers``.
+    """
+    days = ex.stage("audited_biomarkers", lambda: audited_days(
+        matched_readings(ex.table("observation"), ex.codes()), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
+    ex.stage("limited_biomarkers", lambda: days.filter(F.col("outcome") == "kept").select(
+        "patid", "biomarker", "date", (F.col("value_sum") / F.col("readings")).alias("testvalue")), SERIES_INPUTS)
+    return days.groupBy("biomarker", "outcome").agg(F.sum("readings").alias("readings"))
+
+
 def clean_series(observation: DataFrame, codes: DataFrame, valid_dates: DataFrame,
                  limits: DataFrame | None = None, units: DataFrame | None = None) -> DataFrame:
     """The 16 biomarkers as one mean value per patient, biomarker and valid day."""
-    lists = (select_codelists(codes, names=C.BIOMARKERS, systems=["medcode"])
-             .select("code", F.col("feature").alias("biomarker")).distinct())
-    obs = observation.select("patid", "obsdate", "medcodeid", "testvalue", "numunitid").filter(
-        F.col("testvalue").isNotNull() & F.col("obsdate").isNotNull())
-    raw = match_exact(obs, "medcodeid", lists, ["biomarker"])
+    raw = matched_readings(observation.filter(F.col("testvalue").isNotNull() & F.col("obsdate").isNotNull()), codes)
     cleaned = apply_limits(harmonise_units(raw), limits, units)
     daily = (cleaned.groupBy("patid", "biomarker", F.col("obsdate").alias("date"))
              .agg(F.avg("testvalue").alias("testvalue")))
@@ -200,6 +255,33 @@ FROM daily d JOIN valid_dates vd ON d.patid = vd.patid
 WHERE vd.min_dob <= d.date AND d.date <= vd.gp_end_date
 """
 
+# Readings per biomarker and outcome under the default ranges and units, as plain SQL.
+BIOMARKER_LIMIT_AUDIT_SQL = f"""
+WITH lists AS (
+  SELECT DISTINCT code, feature AS biomarker FROM codes
+  WHERE version = '{C.CODELIST_VERSION}' AND system = 'medcode'
+    AND feature IN ({", ".join(f"'{b}'" for b in C.BIOMARKERS)})
+), raw AS (
+  SELECT o.patid, o.obsdate, l.biomarker AS b, o.numunitid AS u, o.testvalue AS t,
+         CASE WHEN b = 'haemoglobin' AND t < 30 THEN t * 10 WHEN b = 'hba1c' AND t <= 20 THEN (t - 2.152) / 0.09148
+              WHEN b = 'creatinine_urine' AND u = 285 THEN t / 1000 ELSE t END AS v
+  FROM observation o JOIN lists l ON CAST(o.medcodeid AS VARCHAR) = l.code
+), judged AS (
+  SELECT b, CASE
+    WHEN v IS NULL THEN 'no_value'
+    WHEN (b = 'creatinine_blood' AND (v < 20 OR v > 2500)) OR (b = 'hba1c' AND (v < 20 OR v > 195))
+      OR (b = 'sbp' AND (v < 50 OR v > 300)) OR (b = 'acr' AND (v < 0.1 OR v > 1000)) THEN 'out_of_range'
+    WHEN (b = 'creatinine_blood' AND u <> 142) OR (b = 'hba1c' AND u <> 97)
+      OR (b = 'albumin_urine' AND u IS DISTINCT FROM 183)
+      OR (b = 'creatinine_urine' AND COALESCE(u, 0) NOT IN (218, 285)) THEN 'wrong_unit'
+    WHEN EXISTS (SELECT 1 FROM valid_dates d WHERE d.patid = raw.patid AND d.min_dob <= obsdate
+                 AND obsdate <= d.gp_end_date) THEN 'kept'
+    ELSE 'outside_follow_up' END AS outcome
+  FROM raw
+)
+SELECT b AS biomarker, outcome, COUNT(*) AS readings FROM judged GROUP BY b, outcome
+"""
+
 # Same-day urine albumin / creatinine ratio, as plain SQL over the clean series.
 ACR_FROM_SEPARATE_SQL = f"""
 WITH clean AS ({CLEAN_BIOMARKERS_SQL})

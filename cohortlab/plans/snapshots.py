@@ -154,7 +154,7 @@ def export_snapshot(ex: Extract, name: str, snap: DataFrame, folder: str | None
     if folder is not None:
         path = f"{folder.rstrip('/')}/{name}"
         out.write.partitionBy("index_date").parquet(path)
-        return ex.spark.read.parquet(path)
+        return ex.spark.read.schema(out.schema).parquet(path)
     return ex.stage(name, lambda: out, ALL_TABLES, partition_by=["index_date"])
 
 
