@@ -156,7 +156,7 @@ def demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def ckd_cohort(spark: SparkSession, root: str) -> DataFrame:
     """CKD cohort, one row per patient (stored)."""
-    return K.ckd_cohort(_ex(spark, root))
+    return K.ckd_cohort(_ex(spark, root, match_once=True))
 
 
 def active_at(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def ckd_stage_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def hf_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Heart-failure cohort, one row per patient (stored)."""
-    return K.hf_cohort(_ex(spark, root))
+    return K.hf_cohort(_ex(spark, root, match_once=True))
 
 
 def diabetes_ckd_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -317,12 +317,12 @@ def diabetes_frailty_index(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Cardiovascular risk inputs per active CKD patient and index date."""
-    return R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11))
+    return R.build_risk_inputs(SN.risk_spine(_ex(spark, root, match_once=True), C.GRID_11))
 
 
 def risk_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Whether a 10-year risk may be reported per active CKD patient and index date."""
-    return R.eligibility(R.build_risk_inputs(SN.risk_spine(_ex(spark, root), C.GRID_11)))
+    return R.eligibility(R.build_risk_inputs(SN.risk_spine(_ex(spark, root, match_once=True), C.GRID_11)))
 
 
 def _model(ex: Extract, model: DataFrame | None) -> DataFrame:
@@ -336,7 +336,7 @@ def risk_score(spark: SparkSession, root: str, model: DataFrame | None = None) -
     :func:`cohortlab.plans.risk.apply_risk_model`); scores are NULL where the
     inputs are not eligible.
     """
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     spine = SN.risk_spine(ex, C.GRID_11, for_score=True)
     inputs = spine.select("patid", "index_date", *[c.alias(n) for n, c in R.score_input_columns(spine).items()])
     return R.masked_risk(inputs, _model(ex, model))
@@ -344,7 +344,7 @@ def risk_score(spark: SparkSession, root: str, model: DataFrame | None = None) -
 
 def diabetes_risk_sensitivity(spark: SparkSession, root: str, model: DataFrame | None = None) -> DataFrame:
     """Change in diabetes patients' ten-year risk when type 2 and the latest calcium-channel blocker date count."""
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     return R.risk_sensitivity(_diabetes_snapshot(ex, model), _model(ex, model))
 
 
@@ -372,7 +372,7 @@ def ckd_survival(spark: SparkSession, root: str) -> DataFrame:
 
 def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
     """CKD prevalence and baseline test coverage per index date (stored)."""
-    return _prevalence(_ex(spark, root))
+    return _prevalence(_ex(spark, root, match_once=True))
 
 
 def _prevalence(ex: Extract) -> DataFrame:
@@ -392,7 +392,7 @@ def _diabetes_prevalence(ex: Extract) -> DataFrame:
 
 def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Patient counts at each cohort-building step."""
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     return Q.attrition(ex.table("patient"), D.patient_exclusions(ex),
                        {"ckd_cohort": K.ckd_cohort(ex), "hf_cohort": K.hf_cohort(ex)})
 
@@ -405,7 +405,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def comorbidity_prevalence(spark: SparkSession, root: str) -> DataFrame:
     """Active CKD patients with each comorbidity recorded, per index date."""
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     active = K.active_at(ex, C.GRID_11)
     events = SN.restrict(H.comorbidity_events(ex), K.ckd_cohort(ex).select("patid"))
     return Q.condition_prevalence(active, H.comorbidity_history(ex, C.GRID_11, events))
@@ -433,7 +433,7 @@ def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None
     With ``folder`` the table is written there, and the prevalence counts
     beside it.
     """
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     out = SN.export_snapshot(ex, "ckd_snapshot", _ckd_snapshot(ex, model), folder)
     if folder is not None:
         _prevalence(ex).write.parquet(f"{folder.rstrip('/')}/prevalence_counts")
@@ -443,13 +443,13 @@ def ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None
 def diabetes_ckd_snapshot_export(spark: SparkSession, root: str, model: DataFrame | None = None,
                                  folder: str | None = None) -> DataFrame:
     """Final type 2 diabetes CKD table, written partitioned by index date (to ``folder`` if given)."""
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     return SN.export_snapshot(ex, "diabetes_ckd_snapshot", _diabetes_snapshot(ex, model), folder)
 
 
 def hf_snapshot_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Final heart-failure table on 2024-03-01, written partitioned by index date (to ``folder`` if given)."""
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     return SN.export_snapshot(ex, "hf_snapshot", _hf_snapshot(ex), folder)
 
 
@@ -460,7 +460,7 @@ def study_release(spark: SparkSession, root: str, folder: str | None = None) ->
     in the session's checkpoint folder), with one dataset per cohort and
     index date.
     """
-    ex = _ex(spark, root)
+    ex = _ex(spark, root, match_once=True)
     release = RL.new_release_folder(folder or f"{checkpoint_root(spark)}/releases")
     datasets = [("ckd", _ckd_snapshot(ex, None), "first_ckd_date", C.GRID_11),
                 ("diabetes_ckd", _diabetes_snapshot(ex, None), "first_ckd_date", C.GRID_11),

@@ -121,7 +121,7 @@ def limit_audit(ex: Extract) -> DataFrame:
     ``limited_biomarkers``.
     """
     days = ex.stage("audited_biomarkers", lambda: audited_days(
-        matched_readings(ex.table("observation"), ex.codes()), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
+        matched_readings(ex.gp_records("biomarkers"), ex.codes()), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
     ex.stage("limited_biomarkers", lambda: days.filter(F.col("outcome") == "kept").select(
         "patid", "biomarker", "date", (F.col("value_sum") / F.col("readings")).alias("testvalue")), SERIES_INPUTS)
     return days.groupBy("biomarker", "outcome").agg(F.sum("readings").alias("readings"))
@@ -148,7 +148,7 @@ def table_hash(rules: DataFrame | None) -> str | None:
 def clean_biomarkers(ex: Extract) -> DataFrame:
     """Stored clean daily series of the 16 biomarkers, under the cleaning rules of the run."""
     return ex.stage("clean_biomarkers", lambda: clean_series(
-        ex.table("observation"), ex.codes(), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
+        ex.gp_records("biomarkers"), ex.codes(), ex.table("valid_dates"), ex.limits, ex.units), SERIES_INPUTS)
 
 
 def acr_pairs(series: DataFrame, acr_limits: tuple[float, float] | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ def hf_cohort(ex) -> DataFrame:
 
     def build():
         lists = select_codelists(ex.codes(), names=["heartfailure"], systems=["medcode", "icd10", "opcs4"])
-        events = coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
+        events = coded_condition_events(ex.gp_records("conditions"), ex.table("hes_diagnosis"),
                                         ex.table("hes_procedure"), ex.table("valid_dates"), lists, lengths=ex.code_lengths())
         return hf_from_events(events, demographics(ex))
     return ex.stage("hf_cohort", build, sorted(set(EVENT_INPUTS + DEMOGRAPHIC_INPUTS)))

@@ -82,7 +82,7 @@ def gp_ethnicity_from(observation: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def gp_ethnicity(ex: Extract) -> DataFrame:
-    return ex.memo("gp_ethnicity", lambda: gp_ethnicity_from(ex.table("observation"), ex.codes()))
+    return ex.memo("gp_ethnicity", lambda: gp_ethnicity_from(ex.gp_records("ethnicity"), ex.codes()))
 
 
 def hospital_ethnicity_from(hes_patient: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def comorbidity_events(ex: Extract, base_conditions: Sequence[str] | None = None
     """Stored valid comorbidity events."""
     def build():
         lists = condition_codelists(ex.codes(), base_conditions)
-        return coded_condition_events(ex.table("observation"), ex.table("hes_diagnosis"),
+        return coded_condition_events(ex.gp_records("conditions"), ex.table("hes_diagnosis"),
                                       ex.table("hes_procedure"), ex.table("valid_dates"), lists, lengths=ex.code_lengths())
     settings = sorted(base_conditions) if base_conditions is not None else None
     return ex.stage(stage_name, build, EVENT_INPUTS, settings=settings)

@@ -59,7 +59,7 @@ def coded_events(ex: Extract, feature: str) -> DataFrame:
     med = select_codelists(codes, names=[feature], systems=["medcode"]).select("code").distinct()
     icd = select_codelists(codes, names=[feature], systems=["icd10"]).select("code").distinct()
     opcs = select_codelists(codes, names=[feature], systems=["opcs4"]).select("code").distinct()
-    gp = match_exact(ex.table("observation").select("patid", "obsdate", "medcodeid"), "medcodeid", med, []).select("patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"),
+    gp = match_exact(ex.gp_records("conditions").select("patid", "obsdate", "medcodeid"), "medcodeid", med, []).select("patid", F.col("obsdate").alias("date"), F.lit("gp").alias("source"),
                                      F.lit(None).cast("int").alias("d_order"))
     hd = match_prefix(ex.table("hes_diagnosis").select("patid", "epistart", "ICD", "d_order"), "ICD", icd, [], ex.code_lengths().get("icd10")).select("patid", F.col("epistart").alias("date"),
                                       F.lit("hes_icd10").alias("source"), "d_order")

@@ -102,7 +102,7 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
     per_patient = []
     if include_causes:
         per_patient.append(restrict(causes_per_patient(
-            ex.table("patient"), ex.table("observation"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
+            ex.table("patient"), ex.gp_records("conditions"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
             ex.codes(), ex.table("valid_dates"), lengths=ex.code_lengths()), ids))
     per_patient.append(death_causes(ex).drop("death_date"))
     if townsend is not None:

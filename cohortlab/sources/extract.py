@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.config import CODELIST_VERSION
+from cohortlab.config import BIOMARKERS, CODELIST_VERSION
+from cohortlab.operators.codes import match_exact
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.store import Store, fingerprint, folder_state
 
@@ -23,18 +24,29 @@ from cohortlab.sources.store import Store, fingerprint, folder_state
 STAGE_LOGIC_VERSION = 1
 
 
+def feature_group(feature: Column) -> Column:
+    """The group of features whose records are read together."""
+    return (F.when(feature.isin(BIOMARKERS), F.lit("biomarkers"))
+            .when(feature.isin("smoking", "qrisk2_smoking"), F.lit("smoking"))
+            .when(feature.startswith("ethnicity_"), F.lit("ethnicity"))
+            .when(feature.startswith("efi_"), F.lit("frailty"))
+            .otherwise(F.lit("conditions")))
+
+
 class Extract:
     """Raw tables of one extract plus memoised, optionally stored, stages."""
 
     def __init__(self, spark: SparkSession, root: str, version: str = CODELIST_VERSION,
                  store: Store | None = None, reuse: bool = False, params: dict | None = None,
                  overrides: dict[str, DataFrame] | None = None, limits: DataFrame | None = None,
-                 units: DataFrame | None = None, acr_limits: tuple[float, float] | None = None):
+                 units: DataFrame | None = None, acr_limits: tuple[float, float] | None = None,
+                 match_once: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = version
         self._store = store
         self.reuse = reuse
+        self.match_once = match_once
         self.params = dict(params or {})
         self._overrides = dict(overrides or {})
         # Cleaning rules hold for the whole run, so every stage made under them carries them in its fingerprint.
@@ -66,6 +78,23 @@ class Extract:
         return (self.table("codes").filter(F.col("version") == self.version)
                 .select("feature", "system", "code", "category").distinct())
 
+    def gp_records(self, group: str) -> DataFrame:
+        """GP observations in which the codelists of a feature group (see :func:`feature_group`) can match.
+
+        With ``match_once`` the raw table is matched a single time against all
+        codelists and stored by group, so that a job with many features reads
+        it once; otherwise this is the raw table.
+        """
+        if not self.match_once:
+            return self.table("observation")
+
+        def match() -> DataFrame:
+            lists = (self.codes().filter(F.col("system") == "medcode")
+                     .select("code", feature_group(F.col("feature")).alias("feature_group")).distinct())
+            return match_exact(self.table("observation"), "medcodeid", lists, ["feature_group"])
+        matched = self.stage("matched_observations", match, ["observation", "codes"], partition_by=["feature_group"])
+        return matched.filter(F.col("feature_group") == group).drop("feature_group")
+
     def code_lengths(self) -> dict[str, list[int]]:
         """Distinct code lengths per code system of the release (collected once).
 

@@ -144,7 +144,7 @@ class Store:
         rec = {"stage": stage, "fingerprint": fp, "seq": seq, "run": run, "path": path,
                "format": fmt, "partition_by": partition_by or []}
         self._write_record(f"{self._stage_dir(stage, fp)}/{run}.commit", rec)
-        return self.read(rec, None if partition_by else df.schema)
+        return self.read(rec, df.schema)
 
     def _write_record(self, final: str, rec: dict) -> None:
         fs, p, jvm = _hadoop(self.spark, final + ".pending")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from cohortlab import jobs
 from cohortlab.plans.biomarkers import apply_limits
 from cohortlab.plans.demographics import townsend_by_decile
 from cohortlab.sources.extract import Extract
 from cohortlab.plans import biomarkers as B
+from cohortlab.plans import history as H
 
 
 def test_limits_and_units(spark):
@@ -31,3 +33,17 @@ def test_townsend_median_is_over_areas_with_a_score(spark):
     patients = spark.createDataFrame([(1, 1), (2, 2), (3, None)], "patid long, imd_decile int")
     found = {r.patid: r.tds_2011 for r in townsend_by_decile(patients, imd, scores).collect()}
     assert found == {1: 1.5, 2: -3.0}
+
+
+def test_the_snapshot_reads_observations_twice(spark, data_dir, monkeypatch):
+    read = []
+    table = Extract.table
+    monkeypatch.setattr(Extract, "table", lambda self, name: (read.append(name), table(self, name))[1])
+    jobs.ckd_snapshot_export(spark, f"{data_dir}/sf0.001")
+    assert read.count("observation") == 2  # once for all codelists, once for birth dates
+
+
+def test_records_matched_once_give_the_same_events(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    once, raw = (H.comorbidity_events(Extract(spark, root, match_once=m)) for m in (True, False))
+    assert once.exceptAll(raw).isEmpty() and raw.exceptAll(once).isEmpty()
