@@ -23,6 +23,9 @@ DESCRIBED_BY = 8
 SHARED = 2
 #: Vectors of one pivot list that are compared in one piece.
 BLOCK = 1024
+#: Share of the links within a sample that the pivots must find, and the vectors of that sample at most.
+SAMPLE_RECALL = 0.995
+SAMPLE = 4096
 
 
 def pivot_count(rows: int) -> int:
@@ -59,18 +62,59 @@ def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return shared
 
 
+def spread(vectors: np.ndarray, count: int, cosine: float) -> np.ndarray:
+    """The first `count` unit vectors, leaving out those whose cosine with an earlier one is `cosine` or more."""
+    kept = vectors[:0]
+    for low in range(0, len(vectors), 512):
+        part = vectors[low: low + 512]
+        part = part[(part @ kept.T).max(1, initial=-1) < cosine]
+        near, free = part @ part.T >= cosine, np.ones(len(part), bool)
+        for k in range(len(part)):
+            if free[k]:
+                free[k + 1:] &= ~near[k, k + 1:]
+        kept = np.concatenate([kept, part[free]])
+        if len(kept) >= count:
+            break
+    return kept[:count]
+
+
+def choose_pivots(sample: np.ndarray, count: int, cosine: float, described_by: int = DESCRIBED_BY, shared: int = SHARED) -> np.ndarray:
+    """Pivots from a sample of unit vectors, no two of them linked; random directions fill up what is missing.
+
+    Many pivots inside one dense group would order its members by their noise,
+    and linked members would share none. So the pivots are put farther apart
+    until they find the links among the last vectors of the sample.
+    """
+    tested = sample[-min(count, SAMPLE):]
+    a, b = np.nonzero(np.triu(tested @ tested.T >= cosine, 1))
+    filling = np.random.default_rng(0).normal(size=(count, sample.shape[1]))
+    offered = np.concatenate([sample[:2 * count], filling / np.linalg.norm(filling, axis=1, keepdims=True)])
+    best, most = offered[:0], -1.0
+    for radii in (1, 1.5, 2, 3):
+        pivots = spread(offered, count, math.cos(min(radii * math.acos(cosine), math.pi)))
+        near = describe(tested, pivots, described_by)
+        common = sum((near[a, k][:, None] == near[b]).sum(1) for k in range(near.shape[1]))
+        recall = np.mean(common >= min(shared, near.shape[1])) if len(a) else 1.0
+        if recall > most:
+            best, most = pivots, recall
+        if most >= SAMPLE_RECALL:
+            break
+    return best
+
+
 def linked_vectors(distinct: DataFrame, cosine: float, width: int, described_by: int = DESCRIBED_BY, shared: int = SHARED) -> DataFrame:
     """Links among vectors (node, copies, vector) that don't repeat: rows (a, b, linked).
 
     `linked` adds up to the number of vectors that a links to, copies counted.
     Of the links themselves only a spanning forest of each task is given, as
     rows with b; a pair is counted in the list of the lowest pivot it shares.
-    Pivots are a sample that grows with the square root of the rows; every
+    Pivots come from a sample that grows with the square root of the rows; every
     vector is indexed. A long list is compared in parts by several tasks.
     """
-    rows = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("node")).limit(pivot_count(rows)).select("vector").toArrow().column("vector")
-    pivots = distinct.sparkSession.sparkContext.broadcast(unit_vectors(sample, width) if len(sample) else np.zeros((1, width)))
+    count = pivot_count(distinct.count())
+    sample = distinct.orderBy(F.xxhash64("node")).limit(2 * count + min(count, SAMPLE)).select("vector").toArrow().column("vector")
+    chosen = choose_pivots(unit_vectors(sample, width), count, cosine, described_by, shared) if len(sample) else np.zeros((1, width))
+    pivots = distinct.sparkSession.sparkContext.broadcast(chosen)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

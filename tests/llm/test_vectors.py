@@ -29,5 +29,20 @@ def test_links(spark, monkeypatch, block):
     assert np.mean([found[k].component_id == root[k] for k in range(len(good))]) > .97
 
 
+@pytest.mark.parametrize("rows, alike", [(600, .95), (3000, .95), (9000, .95), (3000, .88)])
+def test_links_in_a_dense_group(spark, rows, alike):
+    """A third of the vectors are noisy copies of one; `alike` is their usual cosine with each other."""
+    rng = np.random.default_rng(12)
+    given = rng.normal(size=(rows, 64))
+    given[::3] = rng.normal(size=64) + given[::3] * np.sqrt(1 / alike - 1)
+    unit = given / np.linalg.norm(given, axis=1)[:, None]
+    links = (unit @ unit.T >= .9).sum(1) - 1
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(given)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vectors.near_duplicates(table).collect()}
+    counts = np.array([found[k].n_links for k in range(rows)])
+    assert (counts <= links).all() and counts.sum() >= .99 * links.sum() > 0
+    assert alike < .9 or {found[k].component_id for k in range(0, rows, 3)} == {0}
+
+
 def test_empty_table(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
