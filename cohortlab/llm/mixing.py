@@ -1,8 +1,9 @@
 """Mix sources to target weights by dealing out equal blocks of words.
 
-Each source's documents form one stream of words, cut into blocks of equal length. The output shards
-get blocks by the Sainte-Laguë rule: the next block always goes to the source with the highest quotient
-target / (2 * blocks so far + 1). A source's blocks are then drawn in a seeded order, each once before any twice.
+Each source's documents form one stream of words, cut into blocks of equal length; small sources have shorter
+blocks, so that they too come near their target. The output shards get blocks by the Sainte-Laguë rule: the next
+block always goes to the source with the highest quotient target / (2 * blocks so far + 1), its target counted in
+its own blocks. A source's blocks are then drawn in a seeded order, each once before any twice.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from cohortlab.llm.permutation import permute
 WORD = r"[^\x20\x09-\x0D]+"
 #: Into how many blocks the mix is cut for each source, on average.
 SOURCE_BLOCKS = 256
+#: Blocks that a source has at least, unless it has fewer words.
+LEAST_BLOCKS = 50
 ROWS_PER_BUCKET = 20_000
 _WORDS = re.compile(WORD)
 RUNS = T.ArrayType(T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("first_word", T.LongType()),
@@ -93,9 +96,9 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Mix:
-    """What every source gives to each shard, in blocks of `width` words."""
+    """What every source gives to each shard: its words, the blocks they are cut into, and those given up to each shard."""
 
-    width: int
+    sizes: np.ndarray
     blocks: np.ndarray
     upto: np.ndarray
     seed: int
@@ -103,13 +106,15 @@ class Mix:
     def pieces(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Row, shard, first word and word count of every piece that the mix takes, by row and word."""
         size, before, rank = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("size", "before", "source_rank"))
-        first, last = before // self.width, (before + size - 1) // self.width
+        words_of, blocks_of = np.maximum(self.sizes[rank], 1), self.blocks[rank]
+        # Block k starts at word k * words // blocks, so that the blocks of a source differ by one word at most.
+        first, last = ((before + 1) * blocks_of - 1) // words_of, ((before + size) * blocks_of - 1) // words_of
         n = np.where(size > 0, last - first + 1, 0)
         row = np.repeat(np.arange(len(n)), n)
         block = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        start = np.maximum(block * self.width, before[row])
-        words = np.minimum((block + 1) * self.width, (before + size)[row]) - start
-        held = self.blocks[rank[row]]
+        held = blocks_of[row]
+        start = np.maximum(block * words_of[row] // held, before[row])
+        words = np.minimum((block + 1) * words_of[row] // held, (before + size)[row]) - start
         draw = permute(block, held, self.seed) if len(row) else block
         # A block comes up once in every round of draws of its source; the quota ends in the second at the latest.
         draws = np.stack([draw, draw + held], 1).ravel()
@@ -122,16 +127,17 @@ class Mix:
 def _placed(sized: DataFrame, weights: Sequence[float], share: float, shards: int, seed: int, source_blocks: int) -> tuple[DataFrame, Mix]:
     """The documents with their place in their source's stream of words, and the plan of the mix."""
     plan = source_targets(sized, weights, share)
-    total = sum(p["source_size"] for p in plan)
-    width = max(1, round(share * total / (source_blocks * max(1, len(plan)))))
-    held = np.array([-(-p["source_size"] // width) for p in plan], np.int64)
-    quotas = shard_quotas(np.array([p["target"] for p in plan]), 2 * held, round(share * total / width), shards)
+    sizes = np.array([p["source_size"] for p in plan], np.int64)
+    width = max(1, round(share * int(sizes.sum()) / (source_blocks * max(1, len(plan)))))
+    held = np.minimum(np.maximum(-(-sizes // width), LEAST_BLOCKS), sizes)
+    wanted = np.array([p["target"] for p in plan]) * held / np.maximum(sizes, 1)
+    quotas = shard_quotas(wanted, 2 * held, round(wanted.sum()), shards)
     ranked = sized.sparkSession.createDataFrame(
         [(k, p["source"], p["source_size"], p["target"]) for k, p in enumerate(plan)],
         "source_rank int, named_source string, source_size long, target double")
     ranked = sized.join(F.broadcast(ranked), F.col("source").eqNullSafe(F.col("named_source"))).drop("named_source")
     placed = running_totals(ranked, ["source_rank"], "doc_id", "size", max(1, sized.count() // ROWS_PER_BUCKET))
-    return placed, Mix(width, held, np.cumsum(quotas, axis=1), seed)
+    return placed, Mix(sizes, held, np.cumsum(quotas, axis=1), seed)
 
 
 def mix_sources(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, shards: int = 8,

@@ -66,6 +66,17 @@ def test_mix(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == mixing.mix_sources(mixing.with_sizes(docs.limit(0))).count() == 0
 
 
+def test_mix_of_small_and_large_sources(spark):
+    words = {"large": [200_000] * 5, "middle": [3000] * 4, "small": [40, 35, 25], "tiny": [2, 1]}
+    docs = [(f"{s}{k}", " ".join(["ab"] * n), s) for s, sizes in words.items() for k, n in enumerate(sizes)]
+    docs = spark.createDataFrame(docs, "doc_id string, text string, source string")
+    rows = mixing.mix_sources(mixing.with_sizes(docs)).collect()
+    for s in words:
+        own = [r for r in rows if r.source == s]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=.02), s
+    assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} == {r.doc_id for r in rows}
+
+
 def test_language(spark):
     rng = np.random.default_rng(8)
     made = {"aa": ["ban", "lor", "tis", "mek"], "bb": ["öst", "üng", "sch", "ein"], "cc": ["日本", "語文", "漢字"]}
