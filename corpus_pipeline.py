@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from cohortlab.llm import exact_dedup, jobs, language, mixing, simhash
 from cohortlab.llm.frames import documents, stored
 
+#: Cosine from which a predicted language replaces a label. Texts full of codes or data come close to no language.
+CLEAR = 0.6
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, those without a letter, and set `lang` to the predicted one where it is null."""
+    """Drop documents without a letter, and set `lang` to the predicted one where it is null or clearly another.
+
+    If no language could be learned because no document has a label, all
+    documents with a letter stay, and `lang` stays null.
+    """
     found = language.predict_language(docs, language.learn_prototypes(docs))
-    kept = found.filter(F.col("lang_pred") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != language.UNKNOWN
+    kept = found.filter(known | F.col("text").rlike(r"\p{L}"))
+    taken = known & (F.col("lang").isNull() | (F.col("score") >= CLEAR))
+    return kept.withColumn("lang", F.when(taken, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

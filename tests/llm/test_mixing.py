@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortlab.llm import language, mixing, sharding
 from cohortlab.llm.permutation import permute, restore
 
@@ -90,3 +91,12 @@ def test_language(spark):
     assert np.mean([r.lang_pred == r.lang for r in found]) > .98 and all(0 <= r.score <= 1 for r in found)
     assert all(r.lang_pred == "und" for r in found if r.doc_id < 0)
     assert {r.lang_pred for r in language.predict_language(docs, language.learn_prototypes(docs.limit(0))).collect()} == {"und"}
+
+
+def test_language_stage(spark):
+    """Made-up documents: without labels those with a letter stay; with labels a wrong one is corrected."""
+    texts = {k: ["ban lor tis mek " * 9, "öst üng sch ein " * 9][k % 2] for k in range(40)} | {40: "12 !?", 41: None, 42: ""}
+    stage = lambda lang: {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, spark.createDataFrame(
+        [(k, t, lang(k)) for k, t in texts.items()], "doc_id long, text string, lang string"), "").collect()}
+    assert stage(lambda k: None) == dict.fromkeys(range(40))
+    assert stage(lambda k: "bb" if k == 0 else None if k == 1 else ["aa", "bb"][k % 2]) == {k: ["aa", "bb"][k % 2] for k in range(40)}
