@@ -121,10 +121,12 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     copies = stored(exact_copies(docs))
     dropped = copies.filter(~F.col("kept"))
     both = dropped.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    # An id may be missing or repeat, so rows are matched by id and text.
+    row_sha256 = F.sha2(F.regexp_replace(F.coalesce(docs["text"], F.lit("")), SPACES, " "), 256)
     if both.isEmpty():
-        return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    # Some doc_id repeats with the same text: match rows by id and text, and keep the first of each.
-    hashed = docs.withColumns({"row_sha256": F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "), 256),
+        return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (row_sha256 == dropped["text_sha256"]), "left_anti")
+    # Some doc_id repeats with the same text: keep the first of each.
+    hashed = docs.withColumns({"row_sha256": row_sha256,
                                "row_id": F.coalesce(F.col("doc_id").cast("string"), F.lit(""))})
     kept = copies.filter("kept").select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("row_id"),
                                         F.col("text_sha256").alias("row_sha256"))

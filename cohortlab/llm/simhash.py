@@ -151,14 +151,21 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIU
     once. Rows with a null doc_id link others but can't name a component, unless
     all have none.
     """
+    return _with_components(docs, words, radius).drop("text_hash")
+
+
+def _with_components(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """The near copies with `text_hash`, which tells rows of one doc_id apart."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fingerprints(part.column("text"), words).view(np.int64))],
-                                                 ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"),
+                                                  pa.array(fingerprints(part.column("text"), words).view(np.int64))],
+                                                 ["doc_id", "text_hash", "fingerprint"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, fingerprint long"))
+    signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+                    .mapInArrow(sign, f"doc_id {id_type}, text_hash long, fingerprint long"))
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     # The fingerprint itself names a node, so that ids may be null or repeat.
     links = stored(linked_fingerprints(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
@@ -166,7 +173,8 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIU
     placed = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = placed.join(names, "component").select("fingerprint", "component_id")
-    return signed.join(named, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return signed.join(named, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                                                    "component_id", "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -174,6 +182,6 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
 
     Rows with a null doc_id stay only where their component has no other id.
     """
-    found = stored(near_copies(docs, words, radius))
-    dropped = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    found = stored(_with_components(docs, words, radius))
+    dropped = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")

@@ -51,6 +51,12 @@ def test_exact_copies_of_repeated_and_missing_ids(spark):
     assert exact_dedup.exact_copies(rows.limit(0)).count() == 0
 
 
+def test_copies_are_dropped_by_id_and_text(spark):
+    rows = spark.createDataFrame([(3, "a"), (5, "a"), (5, "b"), (None, "a"), (None, "c")], "doc_id long, text string")
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_copies):
+        assert sorted(r.text for r in drop(rows).collect()) == ["a", "b", "c"]
+
+
 def test_filters_merge_without_loss():
     rng = np.random.default_rng(1)
     parts = [rng.integers(0, 50, 200).astype(np.uint64) * np.uint64(0x0123456789ABCDEF) for _ in range(3)]
