@@ -14,15 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.llm.buffers import slices
+from cohortlab.llm.frames import stored
 from cohortlab.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-#: Labelled pieces of text that the tagger is fitted to, at most.
+#: Labelled pieces of text that the tagger is fitted to, at most: half without personal data, the rest shared by the kinds.
 SAMPLE = 3000
 #: Characters that are read together, and how many of them two neighbouring windows share.
 WINDOW, OVERLAP = 192, 64
@@ -104,27 +106,64 @@ def symbols(text: str) -> np.ndarray:
     return np.where(points < 128, _TABLE[np.minimum(points, 127)], 1)
 
 
-def marked_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut out all places of the texts that may hold personal data, with some context; no two overlap."""
-    for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
-            pieces = []
-            for text in pc.fill_null(part.column("text"), "").to_pylist():
-                upto = 0
-                while mark := _MARK.search(text, upto):
-                    pieces.append(text[max(upto, mark.start() - _BEFORE): mark.end() + _AFTER])
-                    upto = mark.end() + _AFTER
-            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string())], ["piece"])
+def marked_pieces(text: str) -> Iterator[str]:
+    """All places of a text that may hold personal data, with some context; no two overlap."""
+    upto = 0
+    while mark := _MARK.search(text, upto):
+        yield text[max(upto, mark.start() - _BEFORE): mark.end() + _AFTER]
+        upto = mark.end() + _AFTER
+
+
+def unclear(piece: str, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether a piece has digits in groups that no rule labels: they may be a phone number in another form."""
+    return any(plausible(3, m[0].strip(" .-")) and not any(a < m.end() and m.start() < b for a, _, b in spans) for m in _GROUPS.finditer(piece))
+
+
+def training_pieces(docs: DataFrame, sample: int = SAMPLE) -> list[str]:
+    """Different pieces of the texts to learn from: so many with each kind of data, and so many without any.
+
+    Those with the lowest hashes are drawn. A task hands on no more of them than are needed.
+    """
+    most = [sample // (2 * len(KINDS))] * len(KINDS) + [sample // 2]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict[str, int]] = [{} for _ in most]
+        limits = [1 << 63] * len(most)
+
+        def lowest(kind: int) -> list[tuple[str, int]]:
+            return sorted(held[kind].items(), key=lambda p: (p[1], p[0]))[:most[kind]]
+
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                for text in pc.fill_null(part.column("text"), "").to_pylist():
+                    for piece in marked_pieces(text):
+                        place = xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass")) >> 1
+                        if place > max(limits) or any(piece in h for h in held):
+                            continue
+                        spans = rule_spans(piece)
+                        if unclear(piece, spans):
+                            continue
+                        for kind in {s[1] for s in spans} or {len(KINDS)}:
+                            if place <= limits[kind]:
+                                held[kind][piece] = place
+                            if len(held[kind]) > 2 * most[kind]:
+                                held[kind] = dict(lowest(kind))
+                                limits[kind] = max(held[kind].values(), default=-1)
+        rows = [(kind, piece, place) for kind in range(len(most)) for piece, place in lowest(kind)]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.string(), pa.int64()))],
+                                         ["kind", "piece", "place"])
+
+    drawn = stored(docs.select("text").mapInArrow(draw, "kind int, piece string, place long"))
+    pieces = [r["piece"] for kind, n in enumerate(most)
+              for r in drawn.filter(F.col("kind") == kind).distinct().orderBy("place", "piece").limit(n).collect()]
+    return list(dict.fromkeys(pieces))
 
 
 def fit_tagger(pieces: list[str], seed: int = 0, steps: int = TRAINING_STEPS) -> Tagger | None:
     """Train on pieces of text that the rules label; None if there is nothing to learn from.
 
     Every second phone number that starts with +1 loses its country code, so that the tagger learns that form too.
-    Pieces with digits in groups that no rule labels may hold such a form already, and are left out.
     """
-    pieces = [p for p in pieces if not any(plausible(3, m[0].strip(" .-")) and not any(a < m.end() and m.start() < b for a, _, b in rule_spans(p))
-                                           for m in _GROUPS.finditer(p))]
     x, y = np.zeros((TRAINING_CHARS, len(pieces)), np.int64), np.zeros((TRAINING_CHARS, len(pieces)), np.int64)
     for k, piece in enumerate(pieces):
         spans = rule_spans(piece)
@@ -185,9 +224,7 @@ def find_personal_data(docs: DataFrame, seed: int = 0, sample: int = SAMPLE) ->
     overlap one of the rules are left out. Null and empty texts have none. The
     tagger is fitted to `sample` pieces of the documents at most, on the driver.
     """
-    pieces = (docs.select("text").mapInArrow(marked_pieces, "piece string")
-              .orderBy(F.xxhash64("piece"), "piece").limit(sample).collect())
-    tagger = fit_tagger([r["piece"] for r in pieces], seed)
+    tagger = fit_tagger(training_pieces(docs, sample), seed)
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
                          T.StructField("by_rule", T.BooleanType())])
     schema = T.StructType([docs.schema["doc_id"], T.StructField("spans", T.ArrayType(span))])

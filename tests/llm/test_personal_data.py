@@ -60,3 +60,16 @@ def test_tagger_finds_other_forms_and_leaves_clean_text(spark):
     assert all(found[k].spans == "" for k, _ in rows if k % 5 > 2)
     assert found[2000].spans == found[2001].spans == "" and found[2002].n_email == 1
     assert sum(found[k].n_phone for k, _ in rows) == 120
+
+
+def test_tagger_learns_from_rare_numbers_among_prices_and_copies(spark):
+    rng = random.Random(13)
+    words = lambda n: " ".join("".join(rng.choices("aeinrst", k=rng.randrange(2, 8))) for _ in range(n))
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    clean = [" ".join(f"{words(16)} {rng.randrange(1000, 99999)}" for _ in range(8)) for _ in range(5000)]
+    known = [f"{words(20)} +1 {number()} {words(20)}" for _ in range(100)]
+    held = [f"{words(20)} {number()} {words(9)}" for _ in range(60)]
+    texts = held + known + clean + ["copied passage of 1999 " + "and so on " * 9] * 5000
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in jobs.personal_data_digests(table).filter("doc_id < 1000").collect()}
+    assert np.mean([found[k] == f"phone:{t.index('(')}:{t.index('(') + 14}" for k, t in enumerate(held)]) > .8
