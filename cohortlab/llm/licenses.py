@@ -24,12 +24,23 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: Published licence wording: (label, template).
 TEMPLATES = (
-    ("apache-2.0", "licensed under the Apache License<<beginOptional>>, Version 2.0<<endOptional>> <<beginOptional>>(the \"License\")<<endOptional>>"),
+    ("apache-2.0", "licensed under the Apache License<<beginOptional>>, Version<<endOptional>> 2.0 <<beginOptional>>(the \"License\")<<endOptional>>"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "<<beginOptional>>(subject to the limitations in the disclaimer below)<<endOptional>> provided that the following conditions are met: "
             "<<var;words=0-1>> Redistributions of source code must retain the above copyright notice, this list of conditions and the "
             "following disclaimer. <<var;words=0-1>> Redistributions in binary form must reproduce the above copyright notice, this list of "
-            "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"),
+            "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+            "<<beginOptional>><<var;words=0-1>> All advertising materials mentioning features or use of this software must display the following "
+            "acknowledgement: This product includes software developed by <<var;words=1-20>>.<<endOptional>> "
+            "<<beginOptional>><<var;words=0-1>> Neither the name of <<var;words=1-15>> nor the names of <<var;words=1-2>> contributors may be used "
+            "to endorse or promote products derived from this software without specific prior written permission.<<endOptional>> "
+            "<<beginOptional>>NO EXPRESS OR IMPLIED LICENSES TO ANY PARTY'S PATENT RIGHTS ARE GRANTED BY THIS LICENSE.<<endOptional>> "
+            "THIS SOFTWARE IS PROVIDED BY <<var;words=1-15>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE "
+            "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;words=1-15>> BE "
+            "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT "
+            "OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+            "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+            "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"),
     ("cc-by", "CC BY 4.0"),
     ("cc-by", "Creative Commons Attribution 4.0"),
     ("cc-by-nc", "CC BY-NC<<beginOptional>>-SA<<endOptional>> 4.0"),
@@ -38,12 +49,21 @@ TEMPLATES = (
                 "<<beginOptional>>either<<endOptional>> version 2"),
     ("gpl-3.0", "GNU General Public License <<beginOptional>>as published by the Free Software Foundation<<endOptional>> "
                 "<<beginOptional>>either<<endOptional>> version 3"),
-    ("isc", "Permission to use, copy, modify, <<beginOptional>>and/or<<endOptional>> distribute this software for any purpose with or without "
-            "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "Permission to use, copy, modify, <<beginOptional>>and<<beginOptional>>/or<<endOptional>><<endOptional>> distribute this software for any purpose with or without "
+            "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+            "THE SOFTWARE IS PROVIDED \"AS IS\" AND <<var;words=1-15>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED "
+            "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;words=1-15>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+            "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+            "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
             "files (the \"<<var;words=1-3>>\"), to deal in the <<var;words=1-3>> without restriction, including without limitation the rights "
             "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the <<var;words=1-3>>, and to permit persons "
-            "to whom the <<var;words=1-3>> is furnished to do so, subject to the following conditions"),
+            "to whom the <<var;words=1-3>> is furnished to do so, subject to the following conditions: The above copyright notice and this "
+            "permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial "
+            "portions of the <<var;words=1-3>>. THE <<var;words=1-3>> IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+            "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+            "SHALL <<var;words=1-15>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+            "ARISING FROM, OUT OF OR IN CONNECTION WITH THE <<var;words=1-3>> OR THE USE OR OTHER DEALINGS IN THE <<var;words=1-3>>"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, <<beginOptional>>v. <<endOptional>><<beginOptional>>version <<endOptional>>2.0"),
 )
 
