@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import exact_dedup, language, licenses, mixing, personal_data, repeats, sharding, simhash, tokens, vectors
+from cohortlab.llm import (divergence, exact_dedup, language, licenses, mixing, personal_data, repeats, sharding, simhash, suffixes,
+                           tokens, vectors)
 from cohortlab.llm.frames import documents, stored
 
 SHARDS = 8
@@ -66,6 +67,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeat_digests(documents(spark, folder))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere too."""
+    return repeated_byte_digests(documents(spark, folder))
+
+
+def repeated_byte_digests(docs: DataFrame, window: int = 200) -> DataFrame:
+    """Bytes and removed stretches of every document, and a digest of what is left of it."""
+    whole = suffixes.with_row_key(docs).select("doc_id", "row_key", F.octet_length("text").cast("long").alias("n_bytes"),
+                                               F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
+    changed = suffixes.remove_repeated_bytes(docs, window).select(
+        "row_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")).dropDuplicates(["row_key"])
+    nothing = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return whole.join(changed, "row_key", "left").select("doc_id", "n_bytes", nothing("n_removed"), nothing("n_spans"),
+                                                         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances of the sources of each language, and the terms that set each source off most."""
+    return divergence.source_divergence(documents(spark, folder))
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.9 or more."""
     return vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
