@@ -1,8 +1,8 @@
 """Exact deduplication with counting quotient filters.
 
-A fingerprint is split into a quotient (its high bits) and a remainder. A filter keeps, in the order of the
-quotients, how many remainders each has, the sorted remainders and their counts, so that no fingerprint is lost
-and filters merge like sorted lists. Only texts whose fingerprint counts more than one are compared by their bytes.
+A fingerprint is split into a quotient (its high bits) and a remainder. A filter keeps the
+quotients that occur, how many remainders each has, the sorted remainders and their counts, so that no fingerprint is
+lost and filters merge like sorted lists. Only texts whose fingerprint counts more than one are compared by their bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.frames import stored
@@ -25,8 +25,9 @@ RANGE_ROWS = 1 << 17
 
 @dataclass
 class CountingQuotientFilter:
-    """Fingerprints of one range as run lengths by quotient, remainders and counts."""
+    """Fingerprints of one range: the quotients that occur, how many remainders each has, the remainders and their counts."""
 
+    quotients: np.ndarray
     runs: np.ndarray
     remainders: np.ndarray
     counts: np.ndarray
@@ -40,12 +41,11 @@ class CountingQuotientFilter:
         first = np.flatnonzero(np.r_[True, fingerprints[1:] != fingerprints[:-1]][:len(fingerprints)])
         counts = np.add.reduceat(counts, first) if len(first) else counts
         shift = np.uint64(64 - quotient_bits)
-        quotients = (fingerprints[first] >> shift).astype(np.int64)
-        return cls(np.bincount(quotients, minlength=1 << quotient_bits).astype(np.uint32),
-                   fingerprints[first] & ((np.uint64(1) << shift) - np.uint64(1)), counts, quotient_bits)
+        quotients, runs = np.unique((fingerprints[first] >> shift).astype(np.uint32), return_counts=True)
+        return cls(quotients, runs.astype(np.uint32), fingerprints[first] & ((np.uint64(1) << shift) - np.uint64(1)), counts, quotient_bits)
 
     def fingerprints(self) -> np.ndarray:
-        quotients = np.repeat(np.arange(len(self.runs), dtype=np.uint64), self.runs)
+        quotients = np.repeat(self.quotients.astype(np.uint64), self.runs)
         return (quotients << np.uint64(64 - self.quotient_bits)) | self.remainders
 
     def merge(self, *others: CountingQuotientFilter) -> CountingQuotientFilter:
@@ -74,16 +74,16 @@ def repeated_fingerprints(rows: DataFrame, fingerprint: str, total: int, quotien
             own = values[order[cuts[k]: cuts[k + 1]]]
             f = CountingQuotientFilter.build(own, np.ones(len(own), np.int64), quotient_bits)
             yield pa.RecordBatch.from_arrays([pa.array([int(k)]), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                f.runs, f.remainders, f.counts))], ["part", "runs", "remainders", "counts"])
+                f.quotients, f.runs, f.remainders, f.counts))], ["part", "quotients", "runs", "remainders", "counts"])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        filters = [CountingQuotientFilter(np.frombuffer(r.runs, np.uint32), np.frombuffer(r.remainders, np.uint64),
-                                          np.frombuffer(r.counts, np.int64), quotient_bits) for r in group.itertuples()]
+        filters = [CountingQuotientFilter(np.frombuffer(r.quotients, np.uint32), np.frombuffer(r.runs, np.uint32),
+                                          np.frombuffer(r.remainders, np.uint64), np.frombuffer(r.counts, np.int64), quotient_bits) for r in group.itertuples()]
         merged = filters[0].merge(*filters[1:])
         often = merged.counts > 1
         return pd.DataFrame({"fingerprint": merged.fingerprints()[often].view(np.int64), "copies": merged.counts[often]})
 
-    parts = rows.select(fingerprint).mapInArrow(build, "part long, runs binary, remainders binary, counts binary")
+    parts = rows.select(fingerprint).mapInArrow(build, "part long, quotients binary, runs binary, remainders binary, counts binary")
     return parts.groupBy("part").applyInPandas(merge, "fingerprint long, copies long")
 
 
@@ -109,27 +109,25 @@ def exact_copies(docs: DataFrame) -> DataFrame:
               .groupBy("normal_text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .filter("group_size > 1")
               .select(F.sha2("normal_text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    same_row = Window.partitionBy("doc_id", "text_sha256").orderBy("fingerprint")
-    return (digests.join(groups, "text_sha256", "left")
+    # Rows with the same id and text are counted first, so that any number of them crosses the join as one.
+    alike = digests.groupBy("doc_id", "text_sha256").agg(F.count("*").cast("int").alias("alike"))
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)
+    return (alike.join(groups, "text_sha256", "left")
             .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1))
-            .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "kept", "text_sha256"))
+            .withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("alike"))))
+            .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), stays.alias("kept"), "text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text an earlier doc_id has (see `exact_copies`); all columns stay."""
+    """The documents without those whose text an earlier doc_id has (see `exact_copies`); all columns stay as they are."""
     copies = stored(exact_copies(docs))
     dropped = copies.filter(~F.col("kept"))
-    both = dropped.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
     # An id may be missing or repeat, so rows are matched by id and text.
-    row_sha256 = F.sha2(F.regexp_replace(F.coalesce(docs["text"], F.lit("")), SPACES, " "), 256)
-    if both.isEmpty():
-        return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (row_sha256 == dropped["text_sha256"]), "left_anti")
-    # Some doc_id repeats with the same text: keep the first of each.
-    hashed = docs.withColumns({"row_sha256": row_sha256,
-                               "row_id": F.coalesce(F.col("doc_id").cast("string"), F.lit(""))})
-    kept = copies.filter("kept").select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("row_id"),
-                                        F.col("text_sha256").alias("row_sha256"))
-    first = Window.partitionBy("row_id", "row_sha256").orderBy("row_id")
-    return (hashed.join(kept, ["row_id", "row_sha256"], "left_semi")
-            .withColumn("row_number", F.row_number().over(first)).filter("row_number = 1").select(docs.columns))
+    text_sha256 = F.sha2(F.regexp_replace(F.coalesce(docs["text"], F.lit("")), SPACES, " "), 256)
+    if dropped.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).isEmpty():
+        return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_sha256 == dropped["text_sha256"]), "left_anti")
+    # Rows with the same id and text can't be told apart by a join: keep the kept ones, and one of those that are alike.
+    kept = copies.filter("kept")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), text_sha256.alias("row_sha256"))
+    return (rows.join(kept, rows["row_id"].eqNullSafe(kept["doc_id"]) & (rows["row_sha256"] == kept["text_sha256"]), "left_semi")
+            .dropDuplicates(["row_id", "row_sha256"]).select("row.*"))

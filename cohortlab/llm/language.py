@@ -22,6 +22,8 @@ from cohortlab.llm.buffers import slices
 DIMENSIONS = 1024
 SYMBOLS = 64
 UNKNOWN = "und"
+#: Cells of a table of counts, texts by distinct triples.
+CELLS = 1 << 23
 
 
 @lru_cache(maxsize=1)
@@ -43,8 +45,8 @@ def _letters(seed: int) -> tuple[np.ndarray, ...]:
     return np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1), letters
 
 
-def triple_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter triples of the texts: their codes, counts (texts x codes), and which texts have a letter at all.
+def triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the code of every letter triple, and which texts have a letter at all.
 
     Runs of other characters count as one gap, and every text starts and ends with one.
     """
@@ -56,13 +58,28 @@ def triple_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kept[1:] = (symbol[1:] > 0) | (symbol[:-1] > 0) | (row[1:] != row[:-1])
     symbol, row = symbol[kept], row[kept]
     inside = row[2:] == row[:-2]
-    code, row_of = ((symbol[:-2] * SYMBOLS + symbol[1:-1]) * SYMBOLS + symbol[2:])[inside], row[2:][inside]
+    code = ((symbol[:-2] * SYMBOLS + symbol[1:-1]) * SYMBOLS + symbol[2:])[inside]
+    return row[2:][inside].astype(np.int64), code, np.bincount(row, weights=symbol > 0, minlength=len(texts)) > 0
+
+
+def counted(rows: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows with the triple counts of their texts (rows, codes, counts, lettered), in parts that keep the tables small."""
+    for part in slices(rows, "text", 1 << 19):
+        yield from _counted(part)
+
+
+def _counted(part: pa.RecordBatch) -> Iterator[tuple]:
+    row_of, code, lettered = triples(part.column("text"))
     seen = np.zeros(SYMBOLS ** 3, bool)
     seen[code] = True
     codes = np.flatnonzero(seen)
-    place = np.cumsum(seen) - 1
-    counts = np.bincount(row_of.astype(np.int64) * len(codes) + place[code], minlength=len(texts) * len(codes)).reshape(len(texts), len(codes))
-    return codes, counts, np.bincount(row, weights=symbol > 0, minlength=len(texts)) > 0
+    if part.num_rows > 1 and part.num_rows * len(codes) > CELLS:
+        yield from _counted(part.slice(0, part.num_rows // 2))
+        yield from _counted(part.slice(part.num_rows // 2))
+        return
+    place = (np.cumsum(seen) - 1)[code]
+    counts = np.bincount(row_of * len(codes) + place, minlength=part.num_rows * len(codes))
+    yield part, codes, counts.reshape(part.num_rows, len(codes)), lettered
 
 
 def bundle(codes: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
@@ -81,8 +98,7 @@ def learn_prototypes(docs: DataFrame, seed: int = 0) -> dict[str, np.ndarray]:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text", 1 << 19):
-                codes, counts, _ = triple_counts(part.column("text"))
+            for part, codes, counts, _ in counted(batch):
                 coded = part.column("lang").dictionary_encode()
                 names = coded.dictionary.to_pylist()
                 of = coded.indices.to_numpy(zero_copy_only=False)
@@ -111,8 +127,7 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], seed: i
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 19):
-                codes, counts, lettered = triple_counts(part.column("text"))
+            for part, codes, counts, lettered in counted(batch):
                 label, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
                 if names and lettered.any():
                     vectors = bundle(codes, counts, seed)

@@ -1,7 +1,7 @@
 """SimHash near-deduplication with bit-sliced comparison.
 
-Fingerprints within r of 64 bits agree fully in at least one of r + 1 bit bands, so only fingerprints that share a
-band are compared. A comparison keeps the fingerprints of a block as 64 bit planes: one machine word holds the same
+If the 64 bits are cut into b blocks, fingerprints that differ in r bits agree in b - r blocks or more. So only those
+that agree in some b - r blocks are compared, and b grows with the number of fingerprints, which keeps buckets small. A comparison keeps the fingerprints of a block as 64 bit planes: one machine word holds the same
 bit of 64 fingerprints. Bitwise counters with carries add up 64 distances at once, plane by plane, and words whose
 fingerprints are all beyond the radius are abandoned.
 """
@@ -9,6 +9,7 @@ fingerprints are all beyond the radius are abandoned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ RADIUS = 4
 SEED = 42
 #: Fingerprints that are compared with each other in one piece.
 BLOCK = 2048
+#: Fingerprints that a bucket may have on average before more blocks are taken.
+BUCKET_ROWS = 1024
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Planes after which words that can't link any more are left out.
@@ -105,17 +108,31 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int = RADIUS) -> tu
     return np.concatenate(found_i), np.concatenate(found_j)
 
 
+def key_masks(rows: int, radius: int = RADIUS) -> list[int]:
+    """Bits that make up the keys of a fingerprint. Two within the radius agree in all bits of one mask at least.
+
+    There are as few as keep the average bucket of `rows` random fingerprints
+    below `BUCKET_ROWS`.
+    """
+    for blocks in range(radius + 1, 65):
+        edges = np.linspace(0, 64, blocks + 1).astype(int).tolist()
+        single = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+        masks = [sum(chosen) for chosen in combinations(single, blocks - radius)]
+        if rows <= BUCKET_ROWS * 2 ** min(m.bit_count() for m in masks) or blocks == 2 * radius + 2:
+            return masks
+
+
 def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within the radius, from rows (node, fingerprint) that don't repeat.
 
     Every close pair is found; of the links among the fingerprints of a task
     only a spanning forest is returned, so a dense group gives no more links
-    than it has members. Bands with very many fingerprints are compared in
+    than it has members. Buckets with very many fingerprints are compared in
     parts by several tasks.
     """
-    edges = np.linspace(0, 64, radius + 2).astype(int)
-    bands = [F.struct(F.lit(k).alias("band"), F.shiftrightunsigned("fingerprint", int(a)).bitwiseAND((1 << int(b - a)) - 1).alias("bits"))
-             for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    signed = lambda mask: mask - (mask >> 63 << 64)
+    bands = [F.struct(F.lit(k).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(signed(mask)).cast("long")).alias("bits"))
+             for k, mask in enumerate(key_masks(distinct.count(), radius))]
     banded = distinct.select("node", "fingerprint", F.explode(F.array(*bands)).alias("b")).select("node", "fingerprint", "b.*")
     keys = ["band", "bits", "part_i", "part_j"]
     dealt = split_buckets(banded, ["band", "bits"], "node", BLOCK).repartition(*keys).sortWithinPartitions(*keys)
@@ -181,6 +198,8 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     """The documents with the smallest doc_id of each component; all columns stay.
 
     Rows with a null doc_id stay only where their component has no other id.
+    Rows that have the kept doc_id and text all stay: exact copies are not
+    looked for here.
     """
     found = stored(_with_components(docs, words, radius))
     dropped = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash")

@@ -57,6 +57,20 @@ def test_copies_are_dropped_by_id_and_text(spark):
         assert sorted(r.text for r in drop(rows).collect()) == ["a", "b", "c"]
 
 
+def test_columns_with_any_name_stay(spark):
+    """Also where rows repeat as a whole. A near copy with the kept id and text is an exact copy, and stays."""
+    rows = [(1, "a b", "mine", "own", 7), (1, "a b", "mine", "own", 7), (2, "a  b", "x", "y", 8), (3, "c", "mine", "own", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id string, row_sha256 string, row_number long")
+    kept = exact_dedup.drop_exact_copies(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+    assert sorted(r.doc_id for r in simhash.drop_near_copies(docs).collect()) == [1, 1, 3]
+
+
+def test_small_filters_are_small():
+    f = exact_dedup.CountingQuotientFilter.build(np.array([5 << 60], np.uint64), np.ones(1, np.int64), 10)
+    assert f.quotients.nbytes + f.runs.nbytes + f.remainders.nbytes + f.counts.nbytes < 50
+
+
 def test_filters_merge_without_loss():
     rng = np.random.default_rng(1)
     parts = [rng.integers(0, 50, 200).astype(np.uint64) * np.uint64(0x0123456789ABCDEF) for _ in range(3)]
@@ -99,6 +113,29 @@ def test_near_copies_in_split_buckets(spark, monkeypatch):
     assert {n: found.get(n, n) for n in values} == components(links, values)
 
 
+def test_keys_grow_with_the_rows_and_miss_no_close_pair():
+    """Any four bits that differ leave one mask untouched, and a bucket holds a bounded number of random rows."""
+    rng = np.random.default_rng(4)
+    for rows in (10, 10 ** 7, 10 ** 9, 10 ** 11):
+        masks = simhash.key_masks(rows)
+        assert rows / 2 ** min(m.bit_count() for m in masks) <= simhash.BUCKET_ROWS
+        for _ in range(300):
+            differ = sum(1 << int(b) for b in rng.choice(64, 4, replace=False))
+            assert any(not m & differ for m in masks)
+
+
+def test_near_copies_with_longer_keys(spark, monkeypatch):
+    masks = simhash.key_masks(10 ** 9)
+    assert len(masks) > 5
+    monkeypatch.setattr(simhash, "key_masks", lambda rows, radius: masks)
+    rng = np.random.default_rng(5)
+    values = {int(v) for b in rng.integers(0, 1 << 63, 20) for v in [b, b ^ 3, b ^ (15 << 20), b ^ (31 << 40), b ^ (1 << 50)]}
+    rows = spark.createDataFrame([(v, v) for v in values], "node long, fingerprint long")
+    found = {r.node: r.component for r in connected_components(simhash.linked_fingerprints(rows)).collect()}
+    links = [(a, b) for a in values for b in values if (a ^ b).bit_count() <= 4]
+    assert {n: found.get(n, n) for n in values} == components(links, values)
+
+
 def test_near_copies(spark):
     signs = [slow_fingerprint(t) for t in TEXTS]
     expected = components([(a, b) for a in range(len(TEXTS)) for b in range(a) if (signs[a] ^ signs[b]).bit_count() <= 4], range(len(TEXTS)))

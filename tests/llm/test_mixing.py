@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -93,6 +94,22 @@ def test_language(spark):
     assert {r.lang_pred for r in language.predict_language(docs, language.learn_prototypes(docs.limit(0))).collect()} == {"und"}
 
 
+def test_many_short_texts_take_little_memory():
+    """Ten thousand texts of fifty random letters, as tables of counts that are small each."""
+    rng = np.random.default_rng(9)
+    texts = ["".join(t) for t in rng.choice(list("abcdefghijklmnopqrstuvwxyz "), (10_000, 50))]
+    sizes, rows = [], 0
+    for part, codes, counts, _ in language.counted(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])):
+        sizes.append(counts.nbytes)
+        rows += part.num_rows
+    assert rows == 10_000 and max(sizes) <= 8 * language.CELLS
+
+
+def test_language_stage_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "ban lor tis", "aa", "mine", "own")], "doc_id long, text string, lang string, score string, lang_pred string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "ban lor tis", "aa", "mine", "own")]
+
+
 def test_language_stage(spark):
     """Made-up documents: without labels those with a letter stay; with labels a wrong one is corrected."""
     texts = {k: ["ban lor tis mek " * 9, "öst üng sch ein " * 9][k % 2] for k in range(40)} | {40: "12 !?", 41: None, 42: ""}
