@@ -20,13 +20,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents without a letter, and set `lang` to the predicted one where it is null or clearly another.
 
     If no language could be learned because no document has a label, all
-    documents with a letter stay, and `lang` stays null.
+    documents with a letter stay, and `lang` stays null. All other columns stay
+    as they are, whatever their names.
     """
-    found = language.predict_language(docs, language.learn_prototypes(docs))
+    # Columns go by number meanwhile, so that none has the name of a predicted one.
+    names = {c: c if c in ("text", "lang") else f"column {k}" for k, c in enumerate(docs.columns)}
+    found = language.predict_language(docs.withColumnsRenamed(names), language.learn_prototypes(docs))
     known = F.col("lang_pred") != language.UNKNOWN
     kept = found.filter(known | F.col("text").rlike(r"\p{L}"))
     taken = known & (F.col("lang").isNull() | (F.col("score") >= CLEAR))
-    return kept.withColumn("lang", F.when(taken, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
+    labelled = kept.withColumn("lang", F.when(taken, F.col("lang_pred")).otherwise(F.col("lang")))
+    return labelled.select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the mix and check the way back: token counts and digests of ids and decoded text."""
+    """Tokenise the mix and check the way back: token counts and digests of ids and decoded text.
+
+    A null text counts as empty. A document that the mix takes twice has two
+    rows with its doc_id, each for the text it has there.
+    """
     return jobs.token_digests(docs)
 
 
