@@ -18,15 +18,21 @@ from cohortlab.plans import codelists as CL
 from cohortlab.plans import cohorts as K
 from cohortlab.plans import comparators as CO
 from cohortlab.plans import demographics as D
+from cohortlab.plans import diagnosis as DG
+from cohortlab.plans import disclosure as DC
 from cohortlab.plans import frailty as FR
+from cohortlab.plans import hazard as HZ
 from cohortlab.plans import history as H
 from cohortlab.plans import kidney as S
+from cohortlab.plans import kidney_failure as KF
 from cohortlab.plans import outcomes as O
 from cohortlab.plans import quality as Q
 from cohortlab.plans import release as RL
 from cohortlab.plans import risk as R
 from cohortlab.plans import smoking as SM
 from cohortlab.plans import snapshots as SN
+from cohortlab.plans import treatment as T
+from cohortlab.sources.changes import extract_changes as changed_patients
 from cohortlab.sources.extract import Extract
 from cohortlab.sources.store import checkpoint_root
 
@@ -63,6 +69,12 @@ def baseline_biomarkers(spark: SparkSession, root: str) -> DataFrame:
         "patid", "index_date", "biomarker", "value", "date", "datediff")
 
 
+def baselines_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest baseline reading per biomarker to each CKD patient's own first CKD date."""
+    ex = _ex(spark, root)
+    return DG.baselines_at_diagnosis(B.baseline_series(ex, C.BASELINE_BIOMARKERS), K.ckd_cohort(ex))
+
+
 def baseline_height(spark: SparkSession, root: str) -> DataFrame:
     """Mean height on or after each index date (17-date grid)."""
     return B.baseline_height(_ex(spark, root), C.GRID_17)
@@ -250,6 +262,15 @@ def medication_history(spark: SparkSession, root: str) -> DataFrame:
         "post_index_date_first")
 
 
+def treatment_periods(spark: SparkSession, root: str, days: int = C.BP_RECENT_DAYS, grace: int = T.GRACE_DAYS) -> DataFrame:
+    """Unbroken periods of treatment per patient and drug group.
+
+    A prescription covers its day and the next ``days``; more than ``grace``
+    uncovered days in a row end a period.
+    """
+    return T.treatment_periods(H.medication_events(_ex(spark, root)), days, grace)
+
+
 def drug_class_events(spark: SparkSession, root: str) -> DataFrame:
     """Glucose-lowering prescriptions by class, combinations in both, insulin as its own group."""
     return H.drug_class_events(_ex(spark, root).table("glucose_issue"))
@@ -368,6 +389,27 @@ def ckd_survival(spark: SparkSession, root: str) -> DataFrame:
     return O.survival(K.ckd_cohort(ex), S.gated_stage_onsets(ex), D.death_causes(ex))
 
 
+def ckd_mortality_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of having died of kidney failure, cardiovascular disease or anything else by each day since the first CKD date."""
+    ex = _ex(spark, root)
+    return O.mortality_by_cause(K.ckd_cohort(ex), D.death_causes(ex))
+
+
+def ckd_cardiovascular_hazard(spark: SparkSession, root: str) -> DataFrame:
+    """How much CKD raises the rate of first cardiovascular events, adjusted for age and sex."""
+    ex = _ex(spark, root, match_once=True)
+    rows = ex.stage("cardiovascular_follow_up", lambda: HZ.cardiovascular_follow_up(
+        D.demographics(ex), K.ckd_cohort(ex), H.comorbidity_events(ex)), sorted({*K.CKD_COHORT_INPUTS, *H.EVENT_INPUTS}))
+    return HZ.hazard_table(rows)
+
+
+def kidney_failure_risk(spark: SparkSession, root: str, model: KF.KidneyFailureModel = KF.KidneyFailureModel()) -> DataFrame:
+    """Two-year and five-year risk of kidney failure per active CKD patient and index date."""
+    ex = _ex(spark, root)
+    return KF.kidney_failure_risk(K.active_at(ex, C.GRID_11), K.ckd_cohort(ex),
+                                  B.baseline_biomarkers(ex, C.GRID_11, ["egfr", "acr", "acr_from_separate"]), S.coded_stage5(ex), model)
+
+
 # Counts and checks --------------------------------------------------------
 
 def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +432,14 @@ def _diabetes_prevalence(ex: Extract) -> DataFrame:
     return Q.diabetes_prevalence(ex.spark, ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
 
 
+def stage_counts_release(spark: SparkSession, root: str) -> DataFrame:
+    """Active CKD patients per index date, region and stage, with small counts hidden for good."""
+    ex = _ex(spark, root)
+    patients = (K.active_at(ex, C.GRID_11).join(K.ckd_cohort(ex).select("patid", F.col("prac_region").alias("region")), "patid")
+                .join(S.stage_at_index(ex, C.GRID_11).select("patid", "index_date", "preckdstage"), ["patid", "index_date"], "left"))
+    return DC.release_counts(patients, "region", "preckdstage")
+
+
 def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Patient counts at each cohort-building step."""
     ex = _ex(spark, root, match_once=True)
@@ -501,6 +551,11 @@ def townsend_scores(spark: SparkSession, root: str) -> DataFrame:
     return D.townsend_scores(_ex(spark, root))
 
 
+def extract_changes(spark: SparkSession, root: str, earlier_root: str) -> DataFrame:
+    """Patients whose records were added, removed or changed since the extract at ``earlier_root``, table by table."""
+    return changed_patients(_ex(spark, earlier_root), _ex(spark, root))
+
+
 def refresh_demographics(spark: SparkSession, root: str, stage: str = "demographics_current",
                          initial: DataFrame | None = None) -> DataFrame:
     """Merge the demographics of the extract at ``root`` into the stored table.

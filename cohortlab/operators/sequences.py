@@ -1,4 +1,4 @@
-"""Per-patient sequence operators: episodes of equal state and modal values."""
+"""Per-patient sequence operators: episodes of equal state, merged periods and modal values."""
 
 from __future__ import annotations
 
@@ -43,6 +43,31 @@ def state_episodes(series: DataFrame, key: str, date_col: str, state_col: str) -
     )
 
 
+def merged_periods(rows: DataFrame, keys: Sequence[str], start_col: str, end_col: str, grace: int) -> DataFrame:
+    """Merge the date ranges of each key into unbroken periods.
+
+    A range runs from ``start_col`` to ``end_col``, both included; ranges may
+    touch, overlap or lie within each other.  A period ends where more than
+    ``grace`` days in a row are in no range.  One row per period with
+    ``period_start``, ``period_end``, the number of ``ranges`` and
+    ``covered_days``, in which a day counts once.  Ranges without a start or end
+    are left out.
+
+    The running maximum of the ends says how far the earlier ranges of a key
+    reach, whichever of them is the longest.
+    """
+    start, end = F.col(start_col), F.col(end_col)
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = (rows.filter(start.isNotNull() & end.isNotNull()).withColumn("_reach", reach)
+              .withColumn("_new", F.when(F.datediff(start, "_reach") <= grace + 1, 0).otherwise(1))
+              .withColumn("_period", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    fresh = F.datediff(end, F.greatest(F.date_sub(start, 1), F.col("_reach")))
+    return marked.groupBy(*keys, "_period").agg(
+        F.min(start).alias("period_start"), F.max(end).alias("period_end"), F.count(F.lit(1)).alias("ranges"),
+        F.sum(F.greatest(fresh, F.lit(0))).cast("int").alias("covered_days")).drop("_period")
+
+
 def modal_value(rows: DataFrame, keys: Sequence[str], value_col: str, date_col: str,
                 out_col: str) -> DataFrame:
     """Most frequent value per group; ties go to the most recent, a further tie to NULL.

@@ -339,10 +339,12 @@ g AS {sql_grid(C.GRID_17)}
 SELECT s.patid, g.index_date, AVG(s.testvalue) AS height FROM s CROSS JOIN g WHERE s.date >= g.index_date
 GROUP BY s.patid, g.index_date
 """
-    return {"nearest": nearest, "height": height}
+    return {"series": series, "nearest": nearest, "height": height}
 
 
 _BASELINE = _baseline_sql()
+# All readings of the baseline biomarkers, derived ones included, as plain SQL.
+BASELINE_SERIES_SQL = _BASELINE["series"]
 # Nearest baseline reading per patient, index date (17-date grid) and biomarker, as plain SQL.
 BASELINE_BIOMARKERS_SQL = _BASELINE["nearest"]
 # Mean height on or after each index date of the 17-date grid, as plain SQL.

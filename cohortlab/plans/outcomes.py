@@ -24,6 +24,8 @@ INCIDENCE_YEARS = range(2019, 2024)
 SURVIVAL_END = _dt.date(2024, 3, 1)
 # A reading at or below this share of the first one is a decline, if the next reading confirms it.
 DECLINE_SHARE = 0.6
+# Competing causes of death, in the order in which they are looked for.
+MORTALITY_CAUSES = ("kidney_failure", "cardiovascular", "other")
 
 
 def incidence(people: DataFrame, cohort: DataFrame, years: Sequence[int] = INCIDENCE_YEARS) -> DataFrame:
@@ -75,21 +77,24 @@ def first_stage(onsets: DataFrame) -> DataFrame:
     return onsets.select("patid", stage.alias("first_stage"))
 
 
+def followed_from_diagnosis(cohort: DataFrame, end: _dt.date = SURVIVAL_END) -> DataFrame:
+    """Days from the first CKD date to death or the end of follow-up, and whether the patient died by then."""
+    last = date_lit(end)
+    alive_first = F.col("death_date").isNull() | (F.col("death_date") >= F.col("first_ckd_date"))
+    return cohort.filter((F.col("first_ckd_date") <= last) & alive_first).select(
+        "patid", F.datediff(F.least("death_date", last), "first_ckd_date").alias("day"),
+        F.coalesce(F.col("death_date") <= last, F.lit(False)).alias("_died"))
+
+
 def survival(cohort: DataFrame, onsets: DataFrame, causes: DataFrame, end: _dt.date = SURVIVAL_END) -> DataFrame:
     """Kaplan-Meier survival after the first CKD date by first stage, one row per day with a death.
 
     Patients are counted per stage and day first; only these counts, at most
     one per day of follow-up, are then summed in order.
     """
-    last = date_lit(end)
-    followed = (cohort.select("patid", "first_ckd_date", "death_date")
-                .filter((F.col("first_ckd_date") <= last)
-                        & (F.col("death_date").isNull() | (F.col("death_date") >= F.col("first_ckd_date"))))
-                .join(first_stage(onsets), "patid")
-                .join(causes.select("patid", "cv_death_any_cause"), "patid", "left"))
-    died = F.coalesce(F.col("death_date") <= last, F.lit(False))
-    days = followed.select("first_stage", F.datediff(F.least("death_date", last), "first_ckd_date").alias("day"),
-                           died.alias("_died"), (died & (F.col("cv_death_any_cause") == 1)).alias("_cv"))
+    days = (followed_from_diagnosis(cohort, end).join(first_stage(onsets), "patid")
+            .join(causes.select("patid", "cv_death_any_cause"), "patid", "left")
+            .withColumn("_cv", F.col("_died") & (F.col("cv_death_any_cause") == 1)))
     counts = days.groupBy("first_stage", "day").agg(F.count(F.lit(1)).alias("_left"), F.count_if("_died").alias("deaths"),
                                                     F.count_if("_cv").alias("cv_deaths"))
     later = Window.partitionBy("first_stage").orderBy(F.desc("day"))
@@ -99,6 +104,33 @@ def survival(cohort: DataFrame, onsets: DataFrame, causes: DataFrame, end: _dt.d
             .select("first_stage", "day", "at_risk", "deaths", "cv_deaths", "survival"))
 
 
+def mortality_by_cause(cohort: DataFrame, causes: DataFrame, end: _dt.date = SURVIVAL_END) -> DataFrame:
+    """Probability of having died of each of three competing causes by each day with a death (Aalen-Johansen).
+
+    The cause of a death is kidney failure if that is an underlying cause, else
+    cardiovascular if heart failure or another cardiovascular disease is one,
+    else other.  The incidences of a day and its survival add up to 1.  Patients
+    are counted per day first, so the ordered sums run over at most one row per
+    day of follow-up.
+    """
+    cause = (F.when(F.col("kf_death_primary_cause") == 1, MORTALITY_CAUSES[0])
+             .when((F.col("cv_death_primary_cause") == 1) | (F.col("hf_death_primary_cause") == 1), MORTALITY_CAUSES[1])
+             .otherwise(MORTALITY_CAUSES[2]))
+    flags = causes.select("patid", *[f"{k}_death_primary_cause" for k in ("kf", "cv", "hf")])
+    days = followed_from_diagnosis(cohort, end).join(flags, "patid", "left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("_left"), F.count_if("_died").alias("_deaths"),
+        *[F.count_if(F.col("_died") & (cause == c)).alias(c) for c in MORTALITY_CAUSES])
+    earlier = Window.orderBy("day")
+    curve = (days.withColumn("at_risk", F.sum("_left").over(Window.orderBy(F.desc("day")))).filter(F.col("_deaths") > 0)
+             .withColumn("survival", F.product(F.lit(1.0) - F.col("_deaths") / F.col("at_risk")).over(earlier))
+             .withColumn("_before", F.lag("survival", 1, 1.0).over(earlier)))
+    by_cause = [F.struct(F.lit(c).alias("cause"), F.col(c).alias("deaths"),
+                         F.sum(F.col("_before") * F.col(c) / F.col("at_risk")).over(earlier).alias("incidence")) for c in MORTALITY_CAUSES]
+    return (curve.select("day", "at_risk", "survival", F.array(*by_cause).alias("_causes"))
+            .select("day", "at_risk", "survival", F.inline("_causes"))
+            .select("day", "cause", "at_risk", "deaths", "survival", "incidence"))
+
+
 # New CKD cases and person-years at risk, counted day by day at the borders of each year, as plain SQL.
 CKD_INCIDENCE_SQL = f"""
 WITH p AS ({DEMOGRAPHICS_SQL}), c AS ({CKD_COHORT_SQL}),
@@ -150,3 +182,23 @@ SELECT d.first_stage, d.day, n.at_risk, d.deaths, d.cv_deaths,
   product(1 - d.deaths / n.at_risk::DOUBLE) OVER (PARTITION BY d.first_stage ORDER BY d.day) AS survival
 FROM d JOIN n ON d.first_stage = n.first_stage AND d.day = n.day
 """
+
+# Deaths by cause after the first CKD date, those at risk counted anew for each day, as plain SQL.
+CKD_MORTALITY_BY_CAUSE_SQL = f"""
+WITH f AS (
+  SELECT date_diff('day', c.first_ckd_date, LEAST(COALESCE(c.death_date, DATE '9999-01-01'), DATE '{SURVIVAL_END}')) AS day,
+    CASE WHEN c.death_date IS NULL OR c.death_date > DATE '{SURVIVAL_END}' THEN NULL
+         WHEN x.kf_death_primary_cause = 1 THEN 'kidney_failure'
+         WHEN x.cv_death_primary_cause = 1 OR x.hf_death_primary_cause = 1 THEN 'cardiovascular' ELSE 'other' END AS cause
+  FROM ({CKD_COHORT_SQL}) c LEFT JOIN ({DEATH_CAUSES_SQL}) x ON c.patid = x.patid
+  WHERE c.first_ckd_date <= DATE '{SURVIVAL_END}' AND (c.death_date IS NULL OR c.death_date >= c.first_ckd_date)
+),
+d AS (SELECT a.day, COUNT(*) AS deaths, (SELECT COUNT(*) FROM f b WHERE b.day >= a.day) AS at_risk
+      FROM f a WHERE cause IS NOT NULL GROUP BY a.day),
+s AS (SELECT d.*, product(1 - deaths / at_risk::DOUBLE) OVER (ORDER BY day) AS survival FROM d),
+r AS (SELECT s.day, k.cause, s.at_risk, (SELECT COUNT(*) FROM f WHERE f.day = s.day AND f.cause = k.cause) AS deaths, s.survival,
+        COALESCE((SELECT MIN(survival) FROM s e WHERE e.day < s.day), 1) AS before
+      FROM s, (SELECT unnest(['kidney_failure', 'cardiovascular', 'other']) AS cause) k)
+SELECT CAST(day AS INTEGER) AS day, cause, at_risk, deaths, survival,
+  SUM(before * deaths / at_risk) OVER (PARTITION BY cause ORDER BY day) AS incidence FROM r
+"""

@@ -39,7 +39,7 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
 
 
 def classify(name: str, df: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the ``outcome`` column of one table."""
+    """Add the ``outcome`` column of one table; ``patients`` holds each known patid once."""
     outcome = F.lit(ACCEPTED)
     if name in PATIENT_KEYED:
         known = patients.select("patid", F.lit(True).alias("_known"))
@@ -58,17 +58,14 @@ def ingest_extract(spark: SparkSession, root: str, store: Store | None = None,
     root = root.rstrip("/")
     for name in tables:
         check_schema(spark, f"{root}/{name}.parquet", name)
-    patients = spark.read.schema(SCHEMAS["patient"]).parquet(f"{root}/patient.parquet").select("patid")
+    patients = spark.read.schema(SCHEMAS["patient"]).parquet(f"{root}/patient.parquet").select("patid").distinct()
     counts = []
     for name in tables:
         path = f"{root}/{name}.parquet"
         df = spark.read.schema(SCHEMAS[name]).parquet(path)
         fp = fingerprint("ingest", name, folder_state(spark, path), folder_state(spark, f"{root}/patient.parquet"))
-        sorted_out = classify(name, df, patients)
-        accepted = store.write(f"ingest_{name}", fp, sorted_out.filter("outcome = 'accepted'"))
-        rejected = store.write(f"quarantine_{name}", fp, sorted_out.filter("outcome <> 'accepted'"))
-        counts.append(accepted.select("outcome").unionByName(rejected.select("outcome"))
-                      .groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+        staged = store.write(f"ingest_{name}", fp, classify(name, df, patients), partition_by=["outcome"])
+        counts.append(staged.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "outcome", "row_count"))
     out = counts[0]
     for c in counts[1:]:

@@ -84,7 +84,8 @@ def _write(spark, df, path):
 def test_ingest_outcomes_and_schema_check(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     patient = spark.createDataFrame([(1, 20001, 1, 1950, None, D(2000, 1, 1), None, 1, 3),
-                                     (2, 20001, 2, 1960, None, D(2000, 1, 1), None, 1, 3)], SCHEMAS["patient"])
+                                     (2, 20001, 2, 1960, None, D(2000, 1, 1), None, 1, 3),
+                                     (1, 20001, 1, 1950, None, D(2000, 1, 1), None, 1, 3)], SCHEMAS["patient"])  # listed twice
     _write(spark, patient, f"{root}/patient.parquet")
     obs = spark.createDataFrame([
         (1, D(2020, 1, 1), D(2020, 1, 1), 5, 1.0, None),
@@ -97,7 +98,7 @@ def test_ingest_outcomes_and_schema_check(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="ingest-store-"))
     got = sorted(rows(ingest_extract(spark, root, store=store, tables=["patient", "observation"])))
     assert got == [("observation", "accepted", 2), ("observation", "null_date", 2),
-                   ("observation", "unknown_patient", 1), ("patient", "accepted", 2)]
+                   ("observation", "unknown_patient", 1), ("patient", "accepted", 3)]
 
     bad = tempfile.mkdtemp(prefix="ingest-bad-")
     patient.withColumn("patid", F.col("patid").cast("string")).write.parquet(f"{bad}/patient.parquet")
