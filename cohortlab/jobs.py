@@ -569,6 +569,16 @@ def refresh_demographics(spark: SparkSession, root: str, stage: str = "demograph
     return merged
 
 
+def refresh_changed_demographics(spark: SparkSession, root: str, earlier_root: str, stage: str = "demographics_current") -> DataFrame:
+    """Bring the stored demographics of an earlier extract up to date, recomputing only patients whose records changed.
+
+    The earlier extract's demographics are computed and stored first if the
+    table is not there yet.  Practices and codelists must be the same in both.
+    """
+    from cohortlab.plans.refresh import refresh_demographics_table
+    return refresh_demographics_table(_ex(spark, earlier_root), _ex(spark, root), stage)
+
+
 def codelist_load(spark: SparkSession, folders: dict[str, str], version: str) -> DataFrame:
     """Codes table from folders of tab-separated codelists, one folder per code system."""
     from cohortlab.sources.loaders import load_codelists

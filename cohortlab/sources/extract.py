@@ -10,7 +10,7 @@ recomputes from the last stored stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from cohortlab.config import BIOMARKERS, CODELIST_VERSION
 from cohortlab.operators.codes import match_exact
 from cohortlab.sources.schemas import SCHEMAS
-from cohortlab.sources.store import Store, fingerprint, folder_state
+from cohortlab.sources.store import Store, fingerprint, folder_states
 
 # Bump when the logic of a stored stage changes, so old commits stop matching.
-STAGE_LOGIC_VERSION = 1
+STAGE_LOGIC_VERSION = 2
 
 
 def feature_group(feature: Column) -> Column:
@@ -73,6 +73,11 @@ class Extract:
             return self._overrides[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def restricted(self, patients: DataFrame, tables: Sequence[str]) -> Extract:
+        """The same extract with only the given patients' rows in the listed tables."""
+        own = {t: self.table(t).join(patients.select("patid"), "patid", "left_semi") for t in tables}
+        return Extract(self.spark, self.root, self.version, self._store, params=self.params, overrides=self._overrides | own)
+
     def codes(self) -> DataFrame:
         """The codelist release of this run, one row per distinct entry."""
         return (self.table("codes").filter(F.col("version") == self.version)
@@ -113,12 +118,12 @@ class Extract:
 
     def input_files(self, tables: list[str]) -> list:
         out = []
+        new = [t for t in sorted(set(tables)) if t not in self._overrides and t not in self._files]
+        self._files |= folder_states(self.spark, {t: self.path(t) for t in new})
         for t in sorted(set(tables)):
             if t in self._overrides:
                 out.append((t, "override", id(self._overrides[t])))
                 continue
-            if t not in self._files:
-                self._files[t] = folder_state(self.spark, self.path(t))
             out.append((t, self._files[t]))
         return out
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.sources.schemas import EVENT_DATES, PATIENT_KEYED, SCHEMAS
-from cohortlab.sources.store import Store, fingerprint, folder_state
+from cohortlab.sources.store import Store, fingerprint, folder_states
 
 ACCEPTED, NULL_DATE, UNKNOWN_PATIENT = "accepted", "null_date", "unknown_patient"
 INGEST_TABLES = ["patient", "practice", "valid_dates", "observation", "drug_issue", "hes_diagnosis",
@@ -59,11 +59,11 @@ def ingest_extract(spark: SparkSession, root: str, store: Store | None = None,
     for name in tables:
         check_schema(spark, f"{root}/{name}.parquet", name)
     patients = spark.read.schema(SCHEMAS["patient"]).parquet(f"{root}/patient.parquet").select("patid").distinct()
+    states = folder_states(spark, {name: f"{root}/{name}.parquet" for name in {*tables, "patient"}})
     counts = []
     for name in tables:
-        path = f"{root}/{name}.parquet"
-        df = spark.read.schema(SCHEMAS[name]).parquet(path)
-        fp = fingerprint("ingest", name, folder_state(spark, path), folder_state(spark, f"{root}/patient.parquet"))
+        df = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
+        fp = fingerprint("ingest", name, states[name], states["patient"])
         staged = store.write(f"ingest_{name}", fp, classify(name, df, patients), partition_by=["outcome"])
         counts.append(staged.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "outcome", "row_count"))

@@ -19,8 +19,10 @@ import json
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_SUBDIR = "cohortlab_store"
 
@@ -50,16 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return named.rstrip("/")
 
 
-def folder_state(spark: SparkSession, path: str) -> list:
-    """Files, bytes and change time of a dataset, without listing its files in Python.
+def folder_states(spark: SparkSession, paths: dict[str, str]) -> dict[str, list]:
+    """Number of files of each named dataset, and a digest of their names, sizes and times in any order.
 
-    Enough to notice that files were added, removed or replaced by others.
+    Notices files that were added, removed, replaced or written anew, also in
+    subfolders and at the same size.  Spark lists the files, all datasets in one
+    job, and reads none of them.
     """
-    fs, p, _ = _hadoop(spark, path)
-    if not fs.exists(p):
-        return []
-    summary = fs.getContentSummary(p)
-    return [path, summary.getFileCount(), summary.getLength(), fs.getFileStatus(p).getModificationTime()]
+    found: dict[str, list] = {}
+    for name, path in paths.items():
+        fs, p, _ = _hadoop(spark, path)
+        found[name] = [path] if fs.exists(p) else []
+    present = {name: paths[name] for name, state in found.items() if state}
+    if present:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(present.values()))
+        place = lambda path: path.partition("://")[2].partition("/")[2] if "://" in path else path.partition(":")[2] or path
+        name = F.coalesce(*[F.when(F.contains("path", F.lit("/" + place(path).strip("/"))), name) for name, path in present.items()])
+        digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+        for row in files.groupBy(name).agg(F.count(F.lit(1)), digest).collect():
+            found[row[0]] += [row[1], str(row[2])]
+    return found
 
 
 def fingerprint(*parts: object) -> str:
@@ -128,10 +140,11 @@ class Store:
             return None
 
     def write(self, stage: str, fp: str, df: DataFrame, partition_by: list[str] | None = None,
-              fmt: str = "parquet") -> DataFrame:
+              fmt: str = "parquet", details: Callable[[str], dict] | None = None) -> DataFrame:
         """Write ``df`` to a fresh directory, commit it, and return it read back.
 
-        The commit takes the next sequence number after the complete commits
+        ``details`` gives more entries for the commit record, from the folder
+        that has been written.  The commit takes the next sequence number after the complete commits
         already there, which makes it the current version.
         """
         seq = 1 + max((r.get("seq", 0) for r in self._complete_records(stage, fp)), default=0)
@@ -142,10 +155,15 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.save(path)
         rec = {"stage": stage, "fingerprint": fp, "seq": seq, "run": run, "path": path,
-               "format": fmt, "partition_by": partition_by or []}
+               "format": fmt, "partition_by": partition_by or []} | (details(path) if details else {})
         self._write_record(f"{self._stage_dir(stage, fp)}/{run}.commit", rec)
         return self.read(rec, df.schema)
 
+    def folder_names(self, path: str) -> list[str]:
+        """Names of what lies directly in a folder."""
+        fs, p, _ = _hadoop(self.spark, path)
+        return [status.getPath().getName() for status in fs.listStatus(p)]
+
     def _write_record(self, final: str, rec: dict) -> None:
         fs, p, jvm = _hadoop(self.spark, final + ".pending")
         out = fs.create(p, False)

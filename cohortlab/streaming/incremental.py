@@ -8,11 +8,11 @@ count)``.  Those partials are written once per batch id, so a batch replayed
 after a restart finds its own earlier output and writes nothing twice; the
 stream's checkpoint makes Spark resume after the last completed batch.
 
-The stored series is maintained from the partials: after the batches have
-run, every day touched by any partial gets its mean recomputed from all
-partials of that day (sums and counts add up), and the follow-up check is
-applied.  A late row therefore updates the mean of its day, and any order or
-batch split of the same rows gives the same series.
+The stored series holds these sums and counts per day, in buckets by patient.
+Each batch adds its own to the buckets of its patients and leaves the others as
+they are; the table remembers the last batch, so none is added twice.  A late
+row therefore updates the mean of its day, and any order or batch split of the
+same rows gives the same series.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from cohortlab import config as C
 from cohortlab.operators.codes import match_exact, select_codelists
 from cohortlab.operators.followup import within_follow_up
 from cohortlab.plans.biomarkers import apply_limits, harmonise_units
+from cohortlab.sources.buckets import BucketedTable
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.store import Store
 
@@ -44,10 +45,12 @@ def batch_partials(batch: DataFrame, lists: DataFrame, limits: DataFrame | None
 class IncrementalSeries:
     """Keeps the clean daily series of a stream of observation files up to date."""
 
-    def __init__(self, spark: SparkSession, store: Store, codes: DataFrame, name: str = "incremental_series"):
+    def __init__(self, spark: SparkSession, store: Store, codes: DataFrame, name: str = "incremental_series", buckets: int = 64):
         self.spark = spark
         self.store = store
         self.name = name
+        self.buckets = buckets
+        self.table = BucketedTable(store, f"{name}_days", "patid")
         lists = (select_codelists(codes, names=C.BIOMARKERS, systems=["medcode"])
                  .select("code", F.col("feature").alias("biomarker")).distinct())
         self.lists = lists
@@ -56,52 +59,28 @@ class IncrementalSeries:
     def checkpoint(self) -> str:
         return f"{self.store.root}/{self.name}/_stream_checkpoint"
 
-    def _partials_stage(self) -> str:
-        return f"{self.name}_partials"
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fp = f"batch-{batch_id:012d}"
-        if self.store.committed(self._partials_stage(), fp) is not None:
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.table.version():
+            return
+        days = self.store.write(f"{self.name}_partials", f"batch-{batch_id:012d}", batch_partials(batch, self.lists))
+        if not self.table.exists():
+            self.table.create(days, self.buckets, batch_id)
             return
-        self.store.write(self._partials_stage(), fp, batch_partials(batch, self.lists))
+        self.table.change(days, lambda current, new: current.unionByName(new).groupBy(*KEYS).agg(
+            F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count")), batch_id)
 
     def run(self, source_dir: str, files_per_batch: int = 1) -> None:
         """Process every file not yet processed, one or more files per batch, then stop."""
         stream = (self.spark.readStream.schema(SCHEMAS["observation"])
                   .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-        query = (stream.writeStream.foreachBatch(self._write_batch)
+        query = (stream.writeStream.foreachBatch(self._add_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def partials(self) -> DataFrame | None:
-        """Partial aggregates of every completed batch (None before the first)."""
-        committed = self._committed_paths()
-        if not committed:
-            return None
-        return self.spark.read.schema(
-            "patid bigint, biomarker string, date date, value_sum double, value_count bigint"
-        ).parquet(*committed)
-
-    def _committed_paths(self) -> list[str]:
-        fs_root = f"{self.store.root}/{self._partials_stage()}"
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(fs_root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            rec = self.store.committed(self._partials_stage(), st.getPath().getName())
-            if rec is not None:
-                out.append(rec["path"])
-        return sorted(out)
-
     def series(self, valid_dates: DataFrame) -> DataFrame:
-        """The stored clean series: mean per day from all partials, inside follow-up."""
-        parts = self.partials()
-        if parts is None:
+        """The clean series: the mean of each day inside follow-up."""
+        if not self.table.exists():
             return self.spark.createDataFrame([], "patid bigint, biomarker string, date date, testvalue double")
-        daily = parts.groupBy(*KEYS).agg((F.sum("value_sum") / F.sum("value_count")).alias("testvalue"))
-        valid = within_follow_up(daily, valid_dates, "date", "gp").select(*KEYS, "testvalue")
-        return self.store.write(self.name, "series", valid)
+        daily = self.table.read().select(*KEYS, (F.col("value_sum") / F.col("value_count")).alias("testvalue"))
+        return within_follow_up(daily, valid_dates, "date", "gp").select(*KEYS, "testvalue")
