@@ -23,6 +23,7 @@ from cohortlab.plans import disclosure as DC
 from cohortlab.plans import frailty as FR
 from cohortlab.plans import hazard as HZ
 from cohortlab.plans import history as H
+from cohortlab.plans import imputation as I
 from cohortlab.plans import kidney as S
 from cohortlab.plans import kidney_failure as KF
 from cohortlab.plans import outcomes as O
@@ -363,6 +364,13 @@ def risk_score(spark: SparkSession, root: str, model: DataFrame | None = None) -
     return R.masked_risk(inputs, _model(ex, model))
 
 
+def baseline_imputation(spark: SparkSession, root: str, copies: int = I.COPIES, seed: int = 0) -> DataFrame:
+    """Risk inputs with missing baseline readings filled in, ``copies`` times with different plausible values."""
+    ex = _ex(spark, root, match_once=True)
+    inputs = R.build_risk_inputs(SN.risk_spine(ex, C.GRID_11)).withColumn("male", F.col("sex") == "male")
+    return I.impute(inputs, ["patid", "index_date"], I.READINGS, I.PREDICTORS, copies, seed=seed)
+
+
 def diabetes_risk_sensitivity(spark: SparkSession, root: str, model: DataFrame | None = None) -> DataFrame:
     """Change in diabetes patients' ten-year risk when type 2 and the latest calcium-channel blocker date count."""
     ex = _ex(spark, root, match_once=True)
