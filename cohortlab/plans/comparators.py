@@ -1,9 +1,10 @@
 """Matched comparators: patients without CKD of the same sex, region and age as each new CKD patient.
 
 Candidates are dealt by sex, region and block of birth dates, and crowded
-blocks are split into parts.  A case looks into its own block and the two
-beside it, takes its best candidates from every part, and keeps the best of
-those.  No step holds more than one part, and pairs are never listed in full.
+blocks are split into parts, their cases as well as their candidates.  A case
+looks into its own block and the two beside it, takes its best candidates from
+every part, and keeps the best of those.  No step holds more than one part of
+each, and pairs are never listed in full.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cohortlab.plans.demographics import DEMOGRAPHICS_SQL
 
 COMPARATORS = 4
 MAX_DOB_DAYS = 730
-# Candidates that one task compares at a time.
+# Cases and candidates that one task compares at a time.
 PART_ROWS = 500_000
 # Stands for a death or first CKD date that has not come: no real date is as late.
 NEVER = 2**31 - 1
@@ -71,16 +72,19 @@ def matched_comparators(people: DataFrame, cohort: DataFrame, part_rows: int = P
                      day("gp_end_date").alias("end"), F.coalesce(day("death_date"), F.lit(NEVER)).alias("death"),
                      F.coalesce(day("first_ckd_date"), F.lit(NEVER)).alias("ckd"))
              .withColumn("block", block_of(F.col("dob"))))
-    parts = known.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).cast("int").alias("parts"))
-    candidates = known.join(parts, CELL).withColumn("part", F.pmod(F.xxhash64("patid"), F.col("parts")).cast("int"))
+    part_of = lambda count: F.pmod(F.xxhash64("patid"), F.col(count)).cast("int")
+    every_part = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    counted = lambda rows, name: rows.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).cast("int").alias(name))
     own = F.col("block")
     cases = (known.filter(F.col("ckd").between(F.col("start"), F.col("end")))
              .select("patid", "gender", "prac_region", "dob", "start", F.col("ckd").alias("match_day"),
-                     F.explode(F.array(own - 1, own, own + 1)).alias("block"))
-             .join(parts, CELL).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+                     F.explode(F.array(own - 1, own, own + 1)).alias("block")))
+    parts = counted(known, "parts").join(counted(cases, "case_parts"), CELL)
+    cases = cases.join(parts, CELL).withColumn("case_part", part_of("case_parts")).withColumn("part", every_part("parts"))
+    candidates = known.join(parts, CELL).withColumn("part", part_of("parts")).withColumn("case_part", every_part("case_parts"))
     # Both sides come from the same rows; toDF gives one of them columns of its own, which cogroup needs.
     candidates = candidates.toDF(*candidates.columns)
-    best = (cases.groupBy(*CELL, "part").cogroup(candidates.groupBy(*CELL, "part"))
+    best = (cases.groupBy(*CELL, "part", "case_part").cogroup(candidates.groupBy(*CELL, "part", "case_part"))
             .applyInPandas(best_of_part, PAIR_SCHEMA))
     order = Window.partitionBy("case_patid").orderBy("dob_distance", "start_distance", "comparator_patid")
     return (best.withColumn("match_rank", F.row_number().over(order)).filter(F.col("match_rank") <= COMPARATORS)

@@ -148,9 +148,11 @@ def export_snapshot(ex: Extract, name: str, snap: DataFrame, folder: str | None
     """Write a snapshot partitioned by index date (patid as text) and read it back.
 
     With ``folder`` it is written there, to ``<folder>/<name>``, which must not
-    exist yet; otherwise to the session's store.
+    exist yet; otherwise to the session's store.  Rows are gathered by date
+    first, so that a date gets a few files of the advisory partition size, not
+    one from every task.
     """
-    out = snap.withColumn("patid", F.col("patid").cast("string"))
+    out = snap.withColumn("patid", F.col("patid").cast("string")).hint("rebalance", F.col("index_date"))
     if folder is not None:
         path = f"{folder.rstrip('/')}/{name}"
         out.write.partitionBy("index_date").parquet(path)
