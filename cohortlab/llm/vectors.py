@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.buffers import mix
 from cohortlab.llm.components import connected_components, spanning_forest
-from cohortlab.llm.frames import split_buckets, stored, whole_groups
+from cohortlab.llm.frames import stored, whole_groups
 
 #: Nearest pivots that describe a vector, and how many of them two candidates share at least.
 DESCRIBED_BY = 8
@@ -37,7 +38,7 @@ def unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     """Rows of length one in double precision; shorter vectors are padded with zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = pa.concat_arrays(vectors.chunks)
-    flat, ends = vectors.flatten().to_numpy(zero_copy_only=False), vectors.offsets.to_numpy().astype(np.int64)
+    flat, ends = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64), vectors.offsets.to_numpy().astype(np.int64)
     length = np.diff(ends)
     out = np.zeros((len(vectors), width))
     out[np.repeat(np.arange(len(length)), length), np.arange(length.sum()) - np.repeat(ends[:-1] - ends[0], length)] = flat
@@ -115,21 +116,51 @@ def linked_vectors(distinct: DataFrame, cosine: float, width: int, described_by:
     sample = distinct.orderBy(F.xxhash64("node")).limit(2 * count + min(count, SAMPLE)).select("vector").toArrow().column("vector")
     chosen = choose_pivots(unit_vectors(sample, width), count, cosine, described_by, shared) if len(sample) else np.zeros((1, width))
     pivots = distinct.sparkSession.sparkContext.broadcast(chosen)
+    value_type = distinct.schema["vector"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for low in range(0, whole.num_rows, 2048):
                 batch = whole.slice(low, 2048)
                 near = describe(unit_vectors(batch.column("vector"), width), pivots.value, described_by)
-                at = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
-                described = pa.array([row.tobytes() for row in near], pa.binary()).take(at)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(at) for c in ("node", "copies", "vector")), described,
-                                                  pa.array(near.ravel())], ["node", "copies", "vector", "description", "pivot"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([row.tobytes() for row in near], pa.binary()),
+                                                  pa.array(near.tolist(), pa.list_(pa.int32()))],
+                                                 ["node", "copies", "vector", "description", "near"])
+
+    described = stored(distinct.select("node", "copies", "vector").mapInArrow(
+        index, f"node long, copies long, vector {value_type}, description binary, near array<int>"))
+    # There are as many list lengths as pivots.
+    lengths = np.ones(len(chosen), np.int64)
+    for row in described.select(F.explode("near").alias("pivot")).groupBy("pivot").count().collect():
+        lengths[row["pivot"]] = row["count"]
+    parts_of = distinct.sparkSession.sparkContext.broadcast(-(-lengths // BLOCK))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors to the lists of their pivots, and there to every task that compares their part with another one.
+
+        The lowest pivot that a pair shares is never the last of either vector if they must share more, so vectors
+        stay out of the lists of their last pivots.
+        """
+        for whole in batches:
+            for low in range(0, whole.num_rows, 512):
+                batch = whole.slice(low, 512)
+                near = np.sort(np.frombuffer(b"".join(batch.column("description").to_pylist()), np.int32).reshape(batch.num_rows, -1), axis=1)
+                near = near[:, : near.shape[1] - min(shared, near.shape[1]) + 1]
+                row, pivot = np.repeat(np.arange(len(near)), near.shape[1]), near.ravel()
+                parts = parts_of.value[pivot]
+                part = (mix(batch.column("node").to_numpy().view(np.uint64))[row] % parts.astype(np.uint64)).astype(np.int64)
+                row, pivot, part = (np.repeat(c, parts) for c in (row, pivot, part))
+                other = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+                at = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(at) for c in ("node", "copies", "vector", "description")),
+                     *(pa.array(c.astype(np.int32)) for c in (part, pivot, np.minimum(part, other), np.maximum(part, other)))],
+                    ["node", "copies", "vector", "description", "part", "pivot", "part_i", "part_j"])
 
-    posted = stored(distinct.select("node", "copies", "vector").mapInArrow(
-        index, "node long, copies long, vector array<double>, description binary, pivot int"))
     keys = ["pivot", "part_i", "part_j"]
-    dealt = split_buckets(posted, ["pivot"], "node", BLOCK).repartition(*keys).sortWithinPartitions(*keys)
+    dealt = described.select("node", "copies", "vector", "description").mapInArrow(
+        post, f"node long, copies long, vector {value_type}, description binary, part int, pivot int, part_i int, part_j int"
+    ).repartition(*keys).sortWithinPartitions(*keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
@@ -174,7 +205,9 @@ def near_duplicates(rows: DataFrame, row_id: str = "vec_id", vector: str = "embe
     """
     usable = (F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
               & F.exists("vector", lambda x: x != 0))
-    given = rows.select(F.col(row_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    # Single precision stays so until vectors are compared; it takes half the room.
+    kept = "array<float>" if rows.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    given = rows.select(F.col(row_id).alias("id"), F.col(vector).cast(kept).alias("vector"))
     good = given.withColumn("usable", F.coalesce(usable, F.lit(False)))
     distinct = good.filter("usable").groupBy("vector").agg(F.min("id").alias("smallest"), F.count("*").alias("copies"))
     # The vector's hash names a node, so that ids may be null or repeat.
