@@ -1,8 +1,9 @@
 """Find personal data: plain forms by rule, other ways to write them with a trained character tagger.
 
 Rules find e-mail and IP addresses, payment card and international phone numbers. A bidirectional LSTM with CRF
-transitions is trained on spans that they label, some rewritten into forms that the rules don't know, such as phone
-numbers without their country code. It reads the texts in overlapping windows, whose tags are put together before
+transitions is trained on spans that they label, half of them rewritten into forms that the rules don't know: phone
+numbers as they are dialled at home, spelled-out mail addresses, addresses and numbers with other signs in between. It
+reads the texts in overlapping windows, whose tags are put together before
 spans are made of them.
 """
 
@@ -28,8 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
 #: Characters that are read together, and how many of them two neighbouring windows share.
 WINDOW, OVERLAP = 192, 64
-HIDDEN = 12
-TRAINING_STEPS = 250
+HIDDEN = 16
+TRAINING_STEPS = 350
 TRAINING_CHARS = 96
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,6 +40,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _GROUPS = re.compile(r"[0-9(][0-9 ().-]{8,}")
+#: The at sign in a spelled-out mail address.
+_AT = re.compile(r"[(\[]at[)\]]")
+_OTHER_EMAIL = re.compile(r"[^\s@(\[]+ ?(?:@|[(\[]at[)\]]) ?[^\s@.(\[]+(?:(?:\.| ?[(\[]dot[)\]] ?)[^\s@.(\[]+)+")
+_OTHER_IP = re.compile(r"([0-9]{1,3})(?: ?\[?\.\]? ?([0-9]{1,3}))(?: ?\[?\.\]? ?([0-9]{1,3}))(?: ?\[?\.\]? ?([0-9]{1,3}))")
 #: What every kind of data holds, and the context that is cut out with it for training.
 _MARK = re.compile(r"[0-9]{3}|@")
 _BEFORE, _AFTER = 30, 60
@@ -79,15 +84,31 @@ def plausible(kind: int, text: str) -> bool:
     """Whether a span that the tagger found has what its kind can't do without."""
     digits = _digits(text)
     if kind == 0:
-        return re.fullmatch(r"\S+ ?@ ?\S+\.\S+", text) is not None
+        return _OTHER_EMAIL.fullmatch(text) is not None
     if kind == 1:
-        parts = re.findall(r"[0-9]+", text)
-        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+        parts = _OTHER_IP.fullmatch(text)
+        return parts is not None and all(int(p) <= 255 for p in parts.groups())
     if kind == 2:
-        return 12 <= len(digits) <= 19 and luhn(digits)
+        return 12 <= len(digits) <= 19 and luhn(digits) and re.search(r"[^0-9 ./_-]", text) is None
     return 9 <= len(digits) <= 15 and len(re.findall(r"[0-9]+", text)) >= 3 and re.search(r"[^0-9 ().+-]", text) is None
 
 
+def rewritten(kind: int, text: str, way: int) -> str:
+    """Data in its plain form, written in one of two other ways."""
+    if kind == 0:
+        name, _, host = text.partition("@")
+        return [f"{name} [at] {host.replace('.', ' [dot] ')}", f"{name}(at){host}"][way]
+    if kind == 1:
+        return text.replace(".", ["[.]", " . "][way])
+    if kind == 2:
+        digits = _digits(text)
+        return ["./"[way].join(digits[k: k + 4] for k in range(0, len(digits), 4))][0]
+    code, _, rest = text[1:].partition(" ")
+    if not rest:
+        return text
+    return [rest if code == "1" or rest[0] == "0" else f"0{rest}", f"00{code} {rest}"][way]
+
+
 def _symbol_table() -> np.ndarray:
     """Symbols of the first 128 code points: signs on their own, others by class. 0 is padding, 1 any other letter."""
     table, free = np.ones(128, np.int64), iter(range(7, _SYMBOLS))
@@ -162,14 +183,18 @@ def training_pieces(docs: DataFrame, sample: int = SAMPLE) -> list[str]:
 def fit_tagger(pieces: list[str], seed: int = 0, steps: int = TRAINING_STEPS) -> Tagger | None:
     """Train on pieces of text that the rules label; None if there is nothing to learn from.
 
-    Every second phone number that starts with +1 loses its country code, so that the tagger learns that form too.
+    In half of the pieces, by their hash, the first span is written in another way, so that the tagger learns those
+    forms too.
     """
     x, y = np.zeros((TRAINING_CHARS, len(pieces)), np.int64), np.zeros((TRAINING_CHARS, len(pieces)), np.int64)
     for k, piece in enumerate(pieces):
         spans = rule_spans(piece)
-        if k % 2 and (phone := next((s for s in spans if s[1] == 3 and piece.startswith("+1 ", s[0])), None)):
-            piece = piece[:phone[0]] + piece[phone[0] + 3:]
-            spans = [(phone[0], 3, phone[2] - 3)] + [s for s in rule_spans(piece) if s[2] <= phone[0] or s[0] >= phone[2] - 3]
+        draw = xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass"))
+        if draw & 1 and spans:
+            start, kind, end = spans[0]
+            other = rewritten(kind, piece[start: end], draw >> 1 & 1)
+            piece, end = piece[:start] + other + piece[end:], start + len(other)
+            spans = [(start, kind, end)] + [s for s in rule_spans(piece) if s[2] <= start or s[0] >= end]
         own = symbols(piece[:TRAINING_CHARS])
         x[:len(own), k] = own
         for start, kind, end in spans:
@@ -181,14 +206,14 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
     """Plausible spans that the tagger finds in whole texts.
 
     Each character's tag is taken from the window in which it is farther from
-    the edge. All kinds need a digit or an at sign, so windows without one can't
-    hold a span and are not read.
+    the edge. All kinds need a digit or an at sign, spelled out or not, so windows
+    without one can't hold a span and are not read.
     """
     step = WINDOW - OVERLAP
     tags, windows = [np.zeros(len(t), np.int8) for t in texts], []
     for k, text in enumerate(texts):
         own = symbols(text)
-        marks = np.flatnonzero((own == 2) | (own == _TABLE[64]))
+        marks = np.r_[np.flatnonzero((own == 2) | (own == _TABLE[64])), [m.start() for m in _AT.finditer(text)]].astype(np.int64)
         # A mark is in the window that starts at or before it, and perhaps in the overlap with the one before.
         starts = np.unique(np.concatenate([marks // step, np.maximum(marks - OVERLAP, 0) // step])) * step
         for start in starts.tolist():
@@ -234,7 +259,7 @@ def find_personal_data(docs: DataFrame, seed: int = 0, sample: int = SAMPLE) ->
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 texts = pc.fill_null(part.column("text"), "").to_pylist()
-                marked = [k for k, t in enumerate(texts) if "@" in t or _DIGIT.search(t)]
+                marked = [k for k, t in enumerate(texts) if "@" in t or _DIGIT.search(t) or _AT.search(t)]
                 found: list[list] = [[] for _ in texts]
                 more = tagged_spans([texts[k] for k in marked], tagger) if tagger else [[] for _ in marked]
                 for k, tagged in zip(marked, more):

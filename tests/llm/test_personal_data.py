@@ -62,6 +62,30 @@ def test_tagger_finds_other_forms_and_leaves_clean_text(spark):
     assert sum(found[k].n_phone for k, _ in rows) == 120
 
 
+def test_tagger_finds_held_out_rewrites_of_every_kind():
+    """Trained on made-up plain forms; nine of ten rewritten ones in new text are found, and clean text stays clean."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("aeinrst", k=rng.randrange(2, 8)))
+    words = lambda n: " ".join(word() for _ in range(n))
+
+    def card():
+        digits = "4" + "".join(rng.choices("0123456789", k=14))
+        return next(digits + c for c in "0123456789" if personal_data.luhn(digits + c))
+    plain = [lambda: f"{word()}.{word()}@{word()}.example.com", lambda: ".".join(str(rng.randrange(256)) for _ in range(4)), card,
+             lambda: f"+{rng.choice([1, 33, 44, 49])} {rng.randrange(20, 999)} {rng.randrange(1000, 9999)} {rng.randrange(1000, 9999)}"]
+    clean = lambda: f"{words(20)} {rng.randrange(1000, 2100)} {words(3)} {rng.randrange(100, 99999)} {words(20)}"
+    pieces = [f"{words(5)} {plain[k % 4]()} {words(8)}" for k in range(1200)] + [clean()[90:190] for _ in range(1200)]
+    tagger = personal_data.fit_tagger(pieces)
+    for kind in range(4):
+        for way in range(2):
+            held = [(words(rng.randrange(1, 60)) + " ", personal_data.rewritten(kind, plain[kind](), way)) for _ in range(40)]
+            found = personal_data.tagged_spans([f"{before}{data} {words(9)}" for before, data in held], tagger)
+            # Where a name in plain words starts can't always be told, so a span of the kind that overlaps the data counts.
+            hit = [any(k == kind and end > len(b) and start < len(b) + len(d) for start, k, end in f) for (b, d), f in zip(held, found)]
+            assert np.mean(hit) >= .9, (kind, way)
+    assert sum(map(len, personal_data.tagged_spans([clean() for _ in range(300)], tagger))) <= 3
+
+
 def test_tagger_learns_from_rare_numbers_among_prices_and_copies(spark):
     rng = random.Random(13)
     words = lambda n: " ".join("".join(rng.choices("aeinrst", k=rng.randrange(2, 8))) for _ in range(n))
