@@ -427,7 +427,7 @@ def prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _prevalence(ex: Extract) -> DataFrame:
     return ex.stage("prevalence_counts", lambda: Q.prevalence(
-        ex.spark, D.demographics(ex), K.ckd_cohort(ex), Q.baseline_coverage(ex, C.GRID_11), C.GRID_11),
+        D.demographics(ex), K.ckd_cohort(ex), C.GRID_11, Q.baseline_coverage(ex, C.GRID_11)),
         K.CKD_COHORT_INPUTS)
 
 
@@ -437,7 +437,7 @@ def diabetes_prevalence_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _diabetes_prevalence(ex: Extract) -> DataFrame:
-    return Q.diabetes_prevalence(ex.spark, ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
+    return Q.diabetes_prevalence(ex.table("diabetes_cohort"), K.diabetes_ckd_cohort(ex), C.GRID_11)
 
 
 def stage_counts_release(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,47 @@ def _inline_grid(agg: DataFrame, keys: Sequence[str], structs: list[Column],
     return out
 
 
+def _around_dates(events: DataFrame, keys: Sequence[str], date_col: str, grid: Sequence[_dt.date]) -> DataFrame:
+    """Per group the first event and, for each index date i, the last one by then (`_pre{i}`) and the next one (`_post{i}`)."""
+    d = F.col(date_col)
+    aggs = [F.min(d).alias("_first")]
+    for i, g in enumerate(grid):
+        aggs.append(F.max(F.when(d <= date_lit(g), d)).alias(f"_pre{i}"))
+        aggs.append(F.min(F.when(d > date_lit(g), d)).alias(f"_post{i}"))
+    return events.filter(d.isNotNull()).groupBy(*keys).agg(*aggs)
+
+
+def patient_histories(events: DataFrame, kind: str, names: Sequence[str], date_col: str, grid: Sequence[_dt.date],
+                      out: str, key: str = "patid") -> DataFrame:
+    """What :func:`grid_history` gives for all kinds of events, as one short row per patient: key and ``out``.
+
+    ``out`` is an array with an entry for each of ``names``, NULL without an
+    event: `first`, the date of the first one, and `latest` and `next`, arrays
+    with the last one by each index date and the first one after it.  Joined by
+    patient, it spares a wide table with many rows per patient its shuffles; see
+    :func:`history_columns`.
+    """
+    at_dates = lambda prefix: F.array(*[F.col(f"_{prefix}{i}") for i in range(len(grid))])
+    entry = F.struct(F.col("_first").alias("first"), at_dates("pre").alias("latest"), at_dates("post").alias("next"))
+    by_name = (_around_dates(events.filter(F.col(kind).isin(list(names))), [key, kind], date_col, grid)
+               .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(kind, entry))).alias("_by_name")))
+    return by_name.select(key, F.array(*[F.col("_by_name")[n] for n in names]).alias(out))
+
+
+def history_columns(histories: str, names: Sequence[str], place: str, with_flag: bool = True, index_col: str = "index_date") -> list[Column]:
+    """One column per name and measure from :func:`patient_histories`, on a row whose index date is number ``place`` of the grid."""
+    columns = []
+    for k, name in enumerate(names):
+        own = F.col(histories)[k]
+        latest = own["latest"][F.col(place)]
+        columns += [F.when(own["first"] <= F.col(index_col), own["first"]).alias(f"pre_index_date_earliest_{name}"),
+                    latest.alias(f"pre_index_date_latest_{name}")]
+        if with_flag:
+            columns.append(latest.isNotNull().cast("int").alias(f"pre_index_date_{name}"))
+        columns.append(own["next"][F.col(place)].alias(f"post_index_date_first_{name}"))
+    return columns
+
+
 def grid_history(events: DataFrame, keys: Sequence[str], date_col: str, grid: Sequence[_dt.date],
                  with_flag: bool = True, index_col: str = "index_date") -> DataFrame:
     """Earliest and latest event on or before each index date, and first after.
@@ -38,12 +79,7 @@ def grid_history(events: DataFrame, keys: Sequence[str], date_col: str, grid: Se
     ``pre_index_date_earliest``, ``pre_index_date_latest``, optionally
     ``pre_index_date_flag`` (0/1, never NULL) and ``post_index_date_first``.
     """
-    d = F.col(date_col)
-    aggs = [F.min(d).alias("_first")]
-    for i, g in enumerate(grid):
-        aggs.append(F.max(F.when(d <= date_lit(g), d)).alias(f"_pre{i}"))
-        aggs.append(F.min(F.when(d > date_lit(g), d)).alias(f"_post{i}"))
-    agg = events.filter(d.isNotNull()).groupBy(*keys).agg(*aggs)
+    agg = _around_dates(events, keys, date_col, grid)
     structs = []
     for i, g in enumerate(grid):
         fields = [
@@ -136,19 +172,27 @@ def grid_presence(rows: DataFrame, keys: Sequence[str], date_col: str, flags: di
                   grid: Sequence[_dt.date], lo: int, hi: int, index_col: str = "index_date") -> DataFrame:
     """Whether each flagged kind of row occurs within ``lo <= date - index <= hi``.
 
+    One row per group and index date where any flag holds, with a boolean column
+    per flag; see :func:`presence_by_date`.
+    """
+    agg = presence_by_date(rows, keys, date_col, flags, grid, lo, hi)
+    structs = [F.struct(date_lit(g).alias(index_col), *[F.col(name)[i].alias(name) for name in flags],
+                        F.greatest(*[F.col(name)[i] for name in flags], F.lit(False)).alias("_has"))
+               for i, g in enumerate(grid)]
+    return _inline_grid(agg, keys, structs, keep_if="_has")
+
+
+def presence_by_date(rows: DataFrame, keys: Sequence[str], date_col: str, flags: dict[str, Column],
+                     grid: Sequence[_dt.date], lo: int, hi: int) -> DataFrame:
+    """Whether each flagged kind of row occurs within ``lo <= date - index <= hi``: one row per group, an array by date per flag.
+
     ``flags`` maps an output name to a row predicate.  One integer hash
-    aggregate per group (one ``max`` per flag and date, combined map-side)
-    gives one row per group and index date where any flag holds, with a
-    boolean column per flag.
+    aggregate (one ``max`` per flag and date, combined map-side) does it all.
     """
     d = F.col(date_col)
     aggs = []
     for i, g in enumerate(grid):
         inwin = d.isNotNull() & F.datediff(d, date_lit(g)).between(lo, hi)
         aggs += [F.max(F.when(inwin & pred, F.lit(1))).alias(f"_{name}{i}") for name, pred in flags.items()]
-    agg = rows.groupBy(*keys).agg(*aggs)
-    structs = [F.struct(date_lit(g).alias(index_col),
-                        *[F.col(f"_{name}{i}").isNotNull().alias(name) for name in flags],
-                        F.coalesce(*[F.col(f"_{name}{i}") for name in flags]).isNotNull().alias("_has"))
-               for i, g in enumerate(grid)]
-    return _inline_grid(agg, keys, structs, keep_if="_has")
+    found = lambda name: F.array(*[F.col(f"_{name}{i}").isNotNull() for i in range(len(grid))])
+    return rows.groupBy(*keys).agg(*aggs).select(*keys, *[found(name).alias(name) for name in flags])

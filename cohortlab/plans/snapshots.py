@@ -1,12 +1,10 @@
 """Final per-index-date analysis tables and the counts that go with them.
 
 A snapshot is one wide row per cohort patient active on an index date.
-Every feature is computed long (patient, index date, feature) from events
-restricted to the cohort's patients, pivoted to wide with one conditional
-aggregate per output column, and left-joined to the active spine on
-``(patid, index_date)``.  All wide parts come out of an aggregate on those
-keys, so each join side is shuffled exactly once.  The export is written
-partitioned by ``index_date``.
+Features with few columns are computed per patient and index date and
+left-joined to the active rows on both.  The histories of conditions and drugs,
+hundreds of columns, travel as one short row per patient and become columns
+only after the last join.  The export is written partitioned by ``index_date``.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import config as C
-from cohortlab.operators.grid import grid_history, grid_mean_after, grid_nearest
+from cohortlab.functions.expressions import date_lit
+from cohortlab.operators.grid import grid_history, grid_mean_after, grid_nearest, history_columns, patient_histories
 from cohortlab.operators.pivot import pivot_wide
 from cohortlab.plans import biomarkers as B
 from cohortlab.plans import history as H
@@ -75,29 +74,34 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
     base_conditions = [c for c in (C.SHARED_CONDITIONS + (C.NONDM_EXTRA_CONDITIONS if "fh_diabetes_negative"
                                                          in study.conditions else C.DM_EXTRA_CONDITIONS))]
     events = restrict(H.comorbidity_events(ex, base_conditions, stage_name=f"{study.name}_comorbidity_events"), ids)
-    comorb_long = grid_history(events, ["patid", "condition"], "date", grid, with_flag=True)
-    comorb = wide_history(comorb_long, "condition", study.conditions, with_flag=True)
+    comorb = patient_histories(events, "condition", study.conditions, "date", grid, "_conditions")
 
     meds_ev = restrict(H.medication_events(ex, study.drug_groups), ids)
     med_names = list(study.drug_groups)
     if extra_medications is not None:
         meds_ev = meds_ev.unionByName(restrict(extra_medications, ids))
         med_names += C.DM_DRUG_CLASSES + [C.INSULIN_GROUP]
-    meds_long = grid_history(meds_ev, ["patid", "drug_group"], "issuedate", grid, with_flag=False)
-    meds = wide_history(meds_long, "drug_group", med_names, with_flag=False)
-    bp = R.bp_treatment_from_history(meds_long)
+    meds = patient_histories(meds_ev, "drug_group", med_names, "issuedate", grid, "_drugs")
+    bp_long = grid_history(meds_ev.filter(F.col("drug_group").isin(C.BP_DRUG_GROUPS)), ["patid", "drug_group"], "issuedate", grid,
+                           with_flag=False)
+    bp = R.bp_treatment_from_history(bp_long)
 
     smoke_ev = restrict(SM.smoking_events(ex), ids)
     smoking = (SM.status_at_dates(smoke_ev, grid)
                .join(SM.intensity_at_dates(smoke_ev, grid), KEYS, "full"))
 
     spine = active
-    for part in (base, height, stages, comorb, meds, smoking,
-                 bp.select(*KEYS, "earliest_bp_med", "latest_bp_med", "bp_meds")):
+    for part in (base, height, stages):
         spine = spine.join(part, KEYS, "left")
-    fill = {f"pre_index_date_{c}": 0 for c in study.conditions}
-    fill["bp_meds"] = 0
-    spine = spine.fillna(fill)
+    before = spine.columns
+    for part in (smoking, bp.select(*KEYS, "earliest_bp_med", "latest_bp_med", "bp_meds")):
+        spine = spine.join(part, KEYS, "left")
+    after = [c for c in spine.columns if c not in before]
+    spine = (spine.fillna({"bp_meds": 0})
+             .withColumn("_place", F.array_position(F.array(*[date_lit(g) for g in grid]), F.col("index_date")).cast("int") - 1)
+             .join(comorb, "patid", "left").join(meds, "patid", "left")
+             .select(*before, *history_columns("_conditions", study.conditions, "_place"),
+                     *history_columns("_drugs", med_names, "_place", with_flag=False), *after))
 
     per_patient = []
     if include_causes:

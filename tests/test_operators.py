@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cohortlab import config as C
 from cohortlab.functions.expressions import ckd_epi_2021
 from cohortlab.operators.codes import match_exact, match_prefix, select_codelists
-from cohortlab.operators.grid import grid_history, grid_latest, grid_mean_after, grid_nearest, grid_presence
+from cohortlab.operators.grid import (grid_history, grid_latest, grid_mean_after, grid_nearest, grid_presence, history_columns,
+                                      patient_histories)
 from cohortlab.operators.sequences import modal_value, state_episodes
 from cohortlab.plans.kidney import albuminuria_from_readings, gate_early_stages, onsets_from_candidates
 
@@ -195,3 +196,24 @@ def test_onsets_blank_later_milder_stage_and_gate(spark):
     assert gated[1]["stage_2"] == D(2018, 6, 1)      # later of onset and albuminuria
     assert 2 not in gated                              # stage 1 without albuminuria: no stage left
     assert gated[3]["stage_2"] == D(2020, 1, 1)
+
+
+def test_histories_in_one_row_equal_those_per_date(spark):
+    grid = [dt.date(2020, 1, 1), dt.date(2021, 1, 1), dt.date(2022, 1, 1)]
+    day = lambda *d: dt.date(*d)
+    events = spark.createDataFrame(
+        [(1, "a", day(2020, 1, 1)), (1, "a", day(2021, 6, 1)), (1, "a", day(2021, 6, 1)), (1, "b", day(2023, 1, 1)), (1, "other", day(2019, 1, 1)),
+         (2, "b", None), (2, None, day(2020, 5, 5)), (3, "b", day(2019, 12, 31)), (3, "b", day(2022, 1, 2))], "patid long, kind string, date date")
+    names = ["a", "b", "never"]
+    rows = spark.createDataFrame([(p, k, g) for p in (1, 2, 3, 4) for k, g in enumerate(grid)], "patid long, place int, index_date date")
+    got = {(r["patid"], r["index_date"]): r for r in rows.join(patient_histories(events, "kind", names, "date", grid, "own"), "patid", "left")
+           .select("patid", "index_date", *history_columns("own", names, "place")).collect()}
+    assert len(got) == 12
+    expected = {(r["patid"], r["index_date"], r["kind"]): r for r in grid_history(events, ["patid", "kind"], "date", grid).collect()}
+    for (patient, date), row in got.items():
+        for name in names:
+            own = expected.get((patient, date, name))
+            assert row[f"pre_index_date_{name}"] == (own["pre_index_date_flag"] if own else 0)
+            for column, measure in (("pre_index_date_earliest_", "pre_index_date_earliest"), ("pre_index_date_latest_", "pre_index_date_latest"),
+                                    ("post_index_date_first_", "post_index_date_first")):
+                assert row[column + name] == (own[measure] if own else None), (patient, date, name, measure)
