@@ -90,30 +90,29 @@ def snapshot(ex: Extract, cohort: DataFrame, study: C.Study, grid: Sequence[_dt.
     smoking = (SM.status_at_dates(smoke_ev, grid)
                .join(SM.intensity_at_dates(smoke_ev, grid), KEYS, "full"))
 
+    per_patient = [death_causes(ex).drop("death_date")]
+    if include_causes:
+        per_patient.insert(0, restrict(causes_per_patient(
+            ex.table("patient"), ex.gp_records("conditions"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
+            ex.codes(), ex.table("valid_dates"), lengths=ex.code_lengths()), ids))
+    if townsend is not None:
+        per_patient.append(townsend.select("patid", "tds_2011"))
+
     spine = active
     for part in (base, height, stages):
         spine = spine.join(part, KEYS, "left")
     before = spine.columns
     for part in (smoking, bp.select(*KEYS, "earliest_bp_med", "latest_bp_med", "bp_meds")):
         spine = spine.join(part, KEYS, "left")
+    spine = spine.fillna({"bp_meds": 0})
+    for part in per_patient:
+        spine = spine.join(part, "patid", "left")
     after = [c for c in spine.columns if c not in before]
-    spine = (spine.fillna({"bp_meds": 0})
-             .withColumn("_place", F.array_position(F.array(*[date_lit(g) for g in grid]), F.col("index_date")).cast("int") - 1)
+    spine = (spine.withColumn("_place", F.array_position(F.array(*[date_lit(g) for g in grid]), F.col("index_date")).cast("int") - 1)
              .join(comorb, "patid", "left").join(meds, "patid", "left")
              .select(*before, *history_columns("_conditions", study.conditions, "_place"),
                      *history_columns("_drugs", med_names, "_place", with_flag=False), *after))
 
-    per_patient = []
-    if include_causes:
-        per_patient.append(restrict(causes_per_patient(
-            ex.table("patient"), ex.gp_records("conditions"), ex.table("hes_diagnosis"), ex.table("hes_procedure"),
-            ex.codes(), ex.table("valid_dates"), lengths=ex.code_lengths()), ids))
-    per_patient.append(death_causes(ex).drop("death_date"))
-    if townsend is not None:
-        per_patient.append(townsend.select("patid", "tds_2011"))
-    for part in per_patient:
-        spine = spine.join(part, "patid", "left")
-
     if with_risk:
         # The score is row-wise arithmetic on the spine's own columns, so its
         # inputs are added as columns (and dropped again) rather than scored
