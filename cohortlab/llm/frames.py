@@ -87,19 +87,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], row_id: str, amount: str, buckets: int) -> DataFrame:
+def running_totals(rows: DataFrame, group: Sequence[str], row_id: str, amount: str, buckets: int,
+                   ties: Sequence[str] = ()) -> DataFrame:
     """Add `before`: the sum of `amount` over the group's rows that come earlier in a fixed order.
 
     The order is by a hash bucket of `row_id`, then by `row_id`. Totals per
     bucket are summed first, so that a group of any size is spread over
     `buckets` tasks and only one small row per bucket meets in one place. Rows
-    that share `row_id` are ordered by `amount`. Group columns hold no nulls.
+    that share `row_id` are ordered by `amount`, then by the columns `ties`.
+    Group columns hold no nulls.
     """
     dealt = rows.withColumn("total_bucket", F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int"))
     sums = dealt.groupBy(*group, "total_bucket").agg(F.sum(amount).alias("bucket_sum"))
     by_bucket = Window.partitionBy(*group).orderBy("total_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(*group, "total_bucket", F.coalesce(F.sum("bucket_sum").over(by_bucket), F.lit(0)).alias("bucket_start"))
-    within = Window.partitionBy(*group, "total_bucket").orderBy(row_id, amount).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group, "total_bucket").orderBy(row_id, amount, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (dealt.withColumn("before", F.coalesce(F.sum(amount).over(within), F.lit(0)))
             .join(starts, [*group, "total_bucket"])
             .withColumn("before", F.col("before") + F.col("bucket_start"))

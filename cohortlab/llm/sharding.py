@@ -30,12 +30,14 @@ def shuffle_into_shards(rows: DataFrame, row_id: str, shards: int, seed: int = 0
     Row numbers run from 0 without gaps, in a fixed order of `row_id`, so a
     rerun gives every row the same place. The places of a shard are gapless
     from 0 and shard sizes differ by one row at most. Rows with the same
-    `row_id`, null included, get numbers of their own. An empty table gives an
+    `row_id`, null included, get numbers of their own, in the order of their
+    other columns (maps aside, which have no order). An empty table gives an
     empty result.
     """
     total = rows.count()
+    others = [c for c, kind in rows.dtypes if c != row_id and "map<" not in kind]
     numbered = running_totals(rows.withColumn("one_row", F.lit(1).cast("long")), [], row_id, "one_row",
-                              max(1, total // ROWS_PER_BUCKET)).drop("one_row")
+                              max(1, total // ROWS_PER_BUCKET), others).drop("one_row")
 
     @F.pandas_udf("shard int, slot long")
     def place(numbers: pd.Series) -> pd.DataFrame:

@@ -30,6 +30,13 @@ def test_shards(spark):
     assert sharding.shuffle_into_shards(docs.drop("shard").limit(0), "doc_id", 8).count() == 0
 
 
+def test_rows_with_one_id_keep_their_places(spark):
+    docs = spark.createDataFrame([(k % 3 or None, f"text {k}") for k in range(60)], "doc_id long, text string")
+    places = [{r.text: (r.shard, r.slot) for r in sharding.shuffle_into_shards(rows, "doc_id", 8).collect()}
+              for rows in (docs, docs.orderBy(docs.text.desc()), docs.repartition(7))]
+    assert places[0] == places[1] == places[2]
+
+
 def test_highest_quotients():
     rng = np.random.default_rng(6)
     for _ in range(50):
