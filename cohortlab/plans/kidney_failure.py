@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.joins import per_patient
 from cohortlab.plans.biomarkers import BASELINE_BIOMARKERS_SQL
 from cohortlab.plans.cohorts import ACTIVE_AT_SQL, CKD_COHORT_SQL
 from cohortlab.plans.kidney import CODED_STAGE5_SQL
@@ -40,8 +41,9 @@ def kidney_failure_risk(active: DataFrame, gender: DataFrame, baselines: DataFra
     wide = baselines.groupBy("patid", "index_date").agg(
         reading("egfr").alias("egfr"), F.coalesce(reading("acr"), reading("acr_from_separate")).alias("acr"))
     inputs = (active.select("patid", "index_date", "index_date_age")
-              .join(wide.filter((F.col("egfr") < model.egfr_below) & (F.col("acr") > 0)), ["patid", "index_date"])
-              .join(gender.select("patid", "gender"), "patid").join(coded_stage5.select("patid", "stage5_code_date"), "patid", "left")
+              .join(per_patient(wide.filter((F.col("egfr") < model.egfr_below) & (F.col("acr") > 0))), ["patid", "index_date"])
+              .join(per_patient(gender.select("patid", "gender")), "patid")
+              .join(per_patient(coded_stage5.select("patid", "stage5_code_date")), "patid", "left")
               .filter(F.col("stage5_code_date").isNull() | (F.col("stage5_code_date") > F.col("index_date"))))
     term = lambda value, weights: F.lit(weights[0]) * (value - F.lit(weights[1]))
     x = (term(F.col("index_date_age") / 10, model.age_per_10) + term(F.when(F.col("gender") == 1, 1.0).when(F.col("gender") == 2, 0.0), model.male)
