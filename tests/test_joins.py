@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -10,6 +11,9 @@ from cohortlab import config as C
 from cohortlab.operators.followup import within_follow_up
 from cohortlab.plans.cohorts import stage_distribution
 from cohortlab.plans.kidney import stage_at_dates
+from cohortlab.plans.quality import prevalence
+
+DAY = dt.date(2010, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +42,9 @@ def test_follow_up_dates_are_not_broadcast(stored, capsys):
     kept = within_follow_up(stored.select("patid", "date"), stored, "date")
     assert "SortMergeJoin" in (p := plan(kept, capsys)) and "Broadcast" not in p
     assert kept.count() == 50
+
+
+def test_cases_are_not_broadcast_for_prevalence_counts(stored, capsys):
+    counts = prevalence(stored.drop("first_ckd_date"), stored, [DAY])
+    assert "SortMergeJoin" in (p := plan(counts, capsys)) and "Broadcast" not in p
+    assert [(r.ckd_count, r.total_count) for r in counts.collect()] == [(50, 50)]
