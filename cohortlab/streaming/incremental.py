@@ -9,10 +9,12 @@ after a restart finds its own earlier output and writes nothing twice; the
 stream's checkpoint makes Spark resume after the last completed batch.
 
 The stored series holds these sums and counts per day, in buckets by patient.
-Each batch adds its own to the buckets of its patients and leaves the others as
-they are; the table remembers the last batch, so none is added twice.  A late
-row therefore updates the mean of its day, and any order or batch split of the
-same rows gives the same series.
+When the files that have arrived are processed, the partials of all new batches
+are added to the buckets of their patients at once, so that many small batches
+don't rewrite the series many times.  The table remembers the last batch in it:
+none is added twice, and partials that a stopped run left behind are added by
+the next one.  A late row therefore updates the mean of its day, and any order or
+batch split of the same rows gives the same series.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.store import Store
 
 KEYS = ["patid", "biomarker", "date"]
+PARTIALS = "patid bigint, biomarker string, date date, value_sum double, value_count bigint"
 
 
 def batch_partials(batch: DataFrame, lists: DataFrame, limits: DataFrame | None = None,
@@ -59,24 +62,37 @@ class IncrementalSeries:
     def checkpoint(self) -> str:
         return f"{self.store.root}/{self.name}/_stream_checkpoint"
 
-    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.version():
-            return
-        days = self.store.write(f"{self.name}_partials", f"batch-{batch_id:012d}", batch_partials(batch, self.lists))
-        if not self.table.exists():
-            self.table.create(days, self.buckets, batch_id)
+    def _partials(self, batch_id: int) -> dict | None:
+        return self.store.committed(f"{self.name}_partials", f"batch-{batch_id:012d}")
+
+    def _keep_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._partials(batch_id) is None:
+            self.store.write(f"{self.name}_partials", f"batch-{batch_id:012d}", batch_partials(batch, self.lists))
+
+    def _add_batches(self) -> None:
+        """Add the partials of every batch that is not in the stored series yet."""
+        last, folders = self.table.version(), []
+        while (record := self._partials(last + 1)) is not None:
+            folders.append(record["path"])
+            last += 1
+        if not folders:
             return
-        self.table.change(days, lambda current, new: current.unionByName(new).groupBy(*KEYS).agg(
-            F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count")), batch_id)
+        days = self.spark.read.schema(PARTIALS).parquet(*folders)
+        summed = lambda rows: rows.groupBy(*KEYS).agg(F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count"))
+        if self.table.exists():
+            self.table.change(days, lambda current, new: summed(current.unionByName(new)), last)
+        else:
+            self.table.create(summed(days), self.buckets, last)
 
     def run(self, source_dir: str, files_per_batch: int = 1) -> None:
-        """Process every file not yet processed, one or more files per batch, then stop."""
+        """Process every file not yet processed, one or more files per batch, and bring the stored series up to date."""
         stream = (self.spark.readStream.schema(SCHEMAS["observation"])
                   .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-        query = (stream.writeStream.foreachBatch(self._add_batch)
+        query = (stream.writeStream.foreachBatch(self._keep_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        self._add_batches()
 
     def series(self, valid_dates: DataFrame) -> DataFrame:
         """The clean series: the mean of each day inside follow-up."""

@@ -157,3 +157,26 @@ def test_streaming_series_matches_batch_and_survives_restart(spark):
     again.run(src)
     ok, why = same_rows(rows(again.series(valid)), rows(want), places=9)
     assert ok, why
+
+
+def test_many_small_batches_rewrite_the_series_once_and_none_is_lost(spark, monkeypatch):
+    codes = spark.createDataFrame([("2024-06-01", "sbp", "medcode", "10", None)],
+                                  "version string, feature string, system string, code string, category string")
+    valid = spark.createDataFrame([(1, D(1950, 1, 1), D(2024, 1, 1))], SCHEMAS["valid_dates"])
+    src = tempfile.mkdtemp(prefix="arrivals-")
+    store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    arrive = lambda *values: [spark.createDataFrame([(1, D(2020, 1, 1), D(2020, 1, 1), 10, v, None)], SCHEMAS["observation"])
+                              .coalesce(1).write.mode("append").parquet(src) for v in values]
+    series = lambda: IncrementalSeries(spark, store, codes, name="s", buckets=2)
+    arrive(100.0, 110.0, 120.0)
+    (first := series()).run(src, files_per_batch=1)
+    assert len(store._complete_records("s_days", "buckets")) == 1
+    assert rows(first.series(valid)) == [(1, "sbp", D(2020, 1, 1), 110.0)]
+    # This run stops after its batches, before they are in the stored series; the next one adds them.
+    arrive(130.0, 140.0)
+    stopped = series()
+    monkeypatch.setattr(stopped, "_add_batches", lambda: None)
+    stopped.run(src, files_per_batch=1)
+    (last := series()).run(src, files_per_batch=1)
+    assert len(store._complete_records("s_days", "buckets")) == 2
+    assert rows(last.series(valid)) == [(1, "sbp", D(2020, 1, 1), 120.0)]
