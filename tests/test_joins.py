@@ -8,8 +8,10 @@ import tempfile
 import pytest
 
 from cohortlab import config as C
+from cohortlab.operators import joins
 from cohortlab.operators.followup import within_follow_up
 from cohortlab.plans.cohorts import stage_distribution
+from cohortlab.plans.history import prescription_events
 from cohortlab.plans.kidney import stage_at_dates
 from cohortlab.plans.quality import prevalence
 
@@ -48,3 +50,12 @@ def test_cases_are_not_broadcast_for_prevalence_counts(stored, capsys):
     counts = prevalence(stored.drop("first_ckd_date"), stored, [DAY])
     assert "SortMergeJoin" in (p := plan(counts, capsys)) and "Broadcast" not in p
     assert [(r.ckd_count, r.total_count) for r in counts.collect()] == [(50, 50)]
+
+
+def test_prescriptions_get_more_partitions_when_there_are_more_of_them(spark, stored, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 5)
+    codes = spark.createDataFrame([("beta_blockers", "prodcode", "7", None)], "feature string, system string, code string, category string")
+    issues = stored.selectExpr("patid", "date AS issuedate", "7L AS prodcodeid")
+    events = prescription_events(issues, codes, stored, ["beta_blockers"])
+    assert events.rdd.getNumPartitions() == 10
+    assert events.count() == 50
