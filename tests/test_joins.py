@@ -10,6 +10,7 @@ import pytest
 from cohortlab import config as C
 from cohortlab.operators import joins
 from cohortlab.operators.followup import within_follow_up
+from cohortlab.plans.biomarkers import clean_series
 from cohortlab.plans.cohorts import stage_distribution
 from cohortlab.plans.history import prescription_events
 from cohortlab.plans.kidney import stage_at_dates
@@ -59,3 +60,13 @@ def test_prescriptions_get_more_partitions_when_there_are_more_of_them(spark, st
     events = prescription_events(issues, codes, stored, ["beta_blockers"])
     assert events.rdd.getNumPartitions() == 10
     assert events.count() == 50
+
+
+def test_readings_are_shuffled_once_into_partitions_of_bounded_size(spark, stored, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 5)
+    codes = spark.createDataFrame([("sbp", "medcode", "7", None)], "feature string, system string, code string, category string")
+    readings = stored.selectExpr("patid", "date AS obsdate", "7L AS medcodeid", "120D AS testvalue", "1 AS numunitid")
+    series = clean_series(readings, codes, stored)
+    assert plan(series, capsys).count("Exchange hashpartitioning(patid") == 2  # readings and follow-up dates
+    assert series.rdd.getNumPartitions() == 10
+    assert [tuple(r)[1:] for r in series.distinct().orderBy("patid").collect()] == [("sbp", DAY, 120.0)] * 50
