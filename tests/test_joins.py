@@ -10,11 +10,13 @@ import pytest
 from cohortlab import config as C
 from cohortlab.operators import joins
 from cohortlab.operators.followup import within_follow_up
+from cohortlab.operators.grid import grid_history
 from cohortlab.plans.biomarkers import clean_series
 from cohortlab.plans.cohorts import stage_distribution
 from cohortlab.plans.history import prescription_events
 from cohortlab.plans.kidney import stage_at_dates
 from cohortlab.plans.quality import prevalence
+from cohortlab.plans.risk import bp_treatment_from_history
 
 DAY = dt.date(2010, 1, 1)
 
@@ -70,3 +72,12 @@ def test_readings_are_shuffled_once_into_partitions_of_bounded_size(spark, store
     assert plan(series, capsys).count("Exchange hashpartitioning(patid") == 2  # readings and follow-up dates
     assert series.rdd.getNumPartitions() == 10
     assert [tuple(r)[1:] for r in series.distinct().orderBy("patid").collect()] == [("sbp", DAY, 120.0)] * 50
+
+
+def test_blood_pressure_treatment_keeps_the_partitions_of_its_prescriptions(spark, stored, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 5)
+    codes = spark.createDataFrame([("beta_blockers", "prodcode", "7", None)], "feature string, system string, code string, category string")
+    events = prescription_events(stored.selectExpr("patid", "date AS issuedate", "7L AS prodcodeid"), codes, stored, ["beta_blockers"])
+    treated = bp_treatment_from_history(grid_history(events, ["patid", "drug_group"], "issuedate", [DAY], with_flag=False))
+    assert treated.rdd.getNumPartitions() == 10
+    assert {tuple(r)[1:] for r in treated.collect()} == {(DAY, DAY, DAY, 0)}
