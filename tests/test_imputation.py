@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlab.plans.imputation import impute
+from cohortlab.sources.store import Store
 
 SCHEMA = "patid long, sbp double, bmi double, none double, age double"
 
@@ -40,5 +41,13 @@ def test_fills_follow_the_known_relation_and_reruns_agree(spark, made):
     assert all(again[k].sbp == pytest.approx(r.sbp, abs=1e-5) and again[k].bmi == pytest.approx(r.bmi, abs=1e-5) for k, r in found.items())
 
 
+def test_only_the_inputs_are_stored_however_many_rounds_there_are(spark, made, monkeypatch):
+    stored, write = [], Store.write
+    monkeypatch.setattr(Store, "write", lambda self, stage, *rest, **named: stored.append(stage) or write(self, stage, *rest, **named))
+    filled = impute(spark.createDataFrame(made[0][:100], SCHEMA), ["patid"], ["sbp", "bmi"], ["age"], copies=2, rounds=3)
+    assert filled.filter("sbp IS NOT NULL AND bmi IS NOT NULL").count() == 200
+    assert stored == ["imputation_inputs"]
+
+
 def test_no_rows(spark):
     assert impute(spark.createDataFrame([], SCHEMA), ["patid"], ["sbp"], ["age"]).collect() == []
