@@ -13,10 +13,13 @@ from cohortlab.operators.followup import within_follow_up
 from cohortlab.operators.grid import grid_history
 from cohortlab.plans.biomarkers import clean_series
 from cohortlab.plans.cohorts import stage_distribution
+from cohortlab.plans.demographics import impute_birth_dates
 from cohortlab.plans.history import prescription_events
-from cohortlab.plans.kidney import stage_at_dates
+from cohortlab.plans.kidney import coded_stage5, stage_at_dates
 from cohortlab.plans.quality import prevalence
 from cohortlab.plans.risk import bp_treatment_from_history
+from cohortlab.sources.extract import Extract
+from cohortlab.sources.schemas import SCHEMAS
 
 DAY = dt.date(2010, 1, 1)
 
@@ -81,3 +84,16 @@ def test_blood_pressure_treatment_keeps_the_partitions_of_its_prescriptions(spar
     treated = bp_treatment_from_history(grid_history(events, ["patid", "drug_group"], "issuedate", [DAY], with_flag=False))
     assert treated.rdd.getNumPartitions() == 10
     assert {tuple(r)[1:] for r in treated.collect()} == {(DAY, DAY, DAY, 0)}
+
+
+def test_birth_dates_are_found_without_sorting_observations(stored, capsys):
+    patients = stored.selectExpr("patid", "2000 AS yob", "1 AS mob", "regstartdate")
+    born = impute_birth_dates(patients, stored.selectExpr("patid", "date AS obsdate"), stored)
+    assert "ShuffledHashJoin" in (p := plan(born, capsys)) and "Broadcast" not in p
+    assert [r.dob for r in born.collect()] == [dt.date(2000, 1, 15)] * 50
+
+
+def test_coded_stage_5_is_stored_for_its_later_uses(spark):
+    tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in ("observation", "codes", "valid_dates", "hes_diagnosis", "hes_procedure")}
+    files = coded_stage5(Extract(spark, "/no-tables", overrides=tables)).inputFiles()
+    assert files and all("/coded_stage5/" in f for f in files)
