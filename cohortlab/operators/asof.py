@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.operators.joins import per_patient
+
 
 def nearest_readings(series: DataFrame, dates: DataFrame, names: Sequence[str], lo: int, hi: int,
                      prefer_high: Sequence[str] = (), key: str = "patid", kind: str = "biomarker") -> DataFrame:
@@ -24,11 +26,14 @@ def nearest_readings(series: DataFrame, dates: DataFrame, names: Sequence[str],
 
     Readings and dates are merged in one order per patient and kind, in which
     each date sees the last reading before it and the first one after it, so
-    they are never paired up.  Readings of a day are reduced to one before the
-    shuffle, which bounds the rows of a patient by the days of a lifetime.
+    they are never paired up.  Readings are shuffled once, by patient; only those
+    between a patient's first and last date, give or take the window, go on, and
+    those of a day are reduced to one.
     """
     high = F.col(kind).isin(list(prefer_high))
+    span = dates.groupBy(key).agg(F.date_add(F.min("index_date"), lo).alias("_from"), F.date_add(F.max("index_date"), hi).alias("_to"))
     days = (series.filter(F.col(kind).isin(list(names)) & F.col("date").isNotNull() & F.col("value").isNotNull())
+            .join(per_patient(span), key).filter(F.col("date").between(F.col("_from"), F.col("_to")))
             .groupBy(key, kind, "date").agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
             .select(key, kind, F.col("date").alias("_at"), F.lit(None).cast("date").alias("index_date"),
                     F.struct("date", F.when(high, F.col("_high")).otherwise(F.col("_low")).alias("value")).alias("_reading")))

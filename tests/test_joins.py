@@ -9,6 +9,7 @@ import pytest
 
 from cohortlab import config as C
 from cohortlab.operators import joins
+from cohortlab.operators.asof import nearest_readings
 from cohortlab.operators.followup import within_follow_up
 from cohortlab.operators.grid import grid_history
 from cohortlab.plans.biomarkers import clean_series
@@ -97,3 +98,11 @@ def test_coded_stage_5_is_stored_for_its_later_uses(spark):
     tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in ("observation", "codes", "valid_dates", "hes_diagnosis", "hes_procedure")}
     files = coded_stage5(Extract(spark, "/no-tables", overrides=tables)).inputFiles()
     assert files and all("/coded_stage5/" in f for f in files)
+
+
+def test_readings_far_from_a_patients_dates_are_left_out_before_they_are_shuffled_by_day(stored, capsys):
+    series = stored.selectExpr("patid", "'sbp' AS biomarker", "explode(array(date, date - 9, date - 999)) AS date", "120D AS value")
+    nearest = nearest_readings(series, stored.selectExpr("patid", "date + 1 AS index_date"), ["sbp"], -30, 0)
+    shuffles = [line for line in plan(nearest, capsys).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(" date#" in line for line in shuffles)
+    assert [(r.date, r.datediff) for r in nearest.collect()] == [(DAY, -1)] * 50
